@@ -16,7 +16,7 @@ def parse_day(raw: Column) -> Column:
     ignored, so no time-zone conversion can move a post to another day.
     """
     head = F.substring(raw, 1, 10)
-    return F.when(head.rlike(_ISO_DAY), F.try_to_date(head, F.lit("yyyy-MM-dd")))
+    return F.when(head.rlike(_ISO_DAY), F.try_to_date(head, "yyyy-MM-dd"))
 
 
 def day_feature(day: Column) -> Column:

@@ -61,24 +61,34 @@ def collect_bounded_values(df: DataFrame, max_entries: int) -> list:
 
 
 def inline_lookup(df: DataFrame, key: str, value: str, value_type: str,
-                  max_entries: int = DEFAULT_MAX_ENTRIES) -> InlineLookup:
-    """Hold a two-column table with unique, non-null keys inside the plan.
+                  max_entries: int = DEFAULT_MAX_ENTRIES, combine=None) -> InlineLookup:
+    """Hold a two-column table inside the plan.
 
-    The table is bucketed by Spark itself; only the finished buckets, at most
-    ``max_entries`` entries in all, reach the driver.
+    One bounded read brings at most ``max_entries`` rows, each with Spark's
+    hash of its key, to the driver; the buckets are then laid out with the
+    same hash Spark uses for lookups.  Null keys are ignored.  Keys must be
+    unique unless ``combine(old, new)`` says how to merge repeats.
     """
-    n = df.limit(max_entries + 1).count()
-    if n > max_entries:
-        raise LookupTooLarge(f"lookup table has more than {max_entries} rows")
-    n_buckets = max(1, math.ceil(n / ENTRIES_PER_BUCKET))
     rows = (
-        df.select(InlineLookup.bucket_of(F.col(key), n_buckets).alias("b"),
-                  F.struct(F.col(key).alias("k"), F.col(value).alias("v")).alias("e"))
-        .groupBy("b")
-        .agg(F.map_from_entries(F.collect_list("e")).alias("m"))
+        df.where(F.col(key).isNotNull())
+        .select(F.col(key), F.col(value), F.xxhash64(F.col(key)).alias("_h"))
+        .limit(max_entries + 1)
         .collect()
     )
+    if len(rows) > max_entries:
+        raise LookupTooLarge(f"lookup table has more than {max_entries} rows")
+    merged: dict = {}
+    hashes: dict = {}
+    for k, v, h in rows:
+        v = list(v) if isinstance(v, (list, tuple)) else v
+        if k in merged:
+            if combine is None:
+                raise ValueError(f"repeated lookup key {k!r}")
+            v = combine(merged[k], v)
+        merged[k] = v
+        hashes[k] = h
+    n_buckets = max(1, math.ceil(len(merged) / ENTRIES_PER_BUCKET))
     buckets: list[dict] = [{} for _ in range(n_buckets)]
-    for r in rows:
-        buckets[r["b"]] = {k: (list(v) if isinstance(v, (list, tuple)) else v) for k, v in r["m"].items()}
+    for k, v in merged.items():
+        buckets[hashes[k] % n_buckets][k] = v
     return InlineLookup(buckets, value_type)

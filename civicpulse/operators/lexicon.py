@@ -8,18 +8,21 @@ from pyspark.sql import functions as F
 from civicpulse.functions.lookup import DEFAULT_MAX_ENTRIES, InlineLookup, inline_lookup
 
 
+def cleaned_tokens(lexicon: DataFrame) -> DataFrame:
+    """Lexicon rows with trimmed, lower-cased tokens; null polarities and empty tokens dropped."""
+    return (
+        lexicon.select(F.lower(F.trim(F.col("token"))).alias("token"), F.col("polarity").cast("int").alias("polarity"))
+        .where(F.col("polarity").isNotNull() & F.col("token").isNotNull() & (F.col("token") != ""))
+    )
+
+
 def clean_lexicon(lexicon: DataFrame) -> DataFrame:
     """One polarity per token: trimmed, lower-cased, non-empty, smallest on conflict.
 
     Rows with a null polarity or an empty token are ignored; the language
     column is ignored, so a token listed for two languages counts once.
     """
-    return (
-        lexicon.select(F.lower(F.trim(F.col("token"))).alias("token"), F.col("polarity"))
-        .where(F.col("polarity").isNotNull() & F.col("token").isNotNull() & (F.col("token") != ""))
-        .groupBy("token")
-        .agg(F.min("polarity").cast("int").alias("polarity"))
-    )
+    return cleaned_tokens(lexicon).groupBy("token").agg(F.min("polarity").alias("polarity"))
 
 
 def contraction_table(contractions: DataFrame, lang: str | None = "de") -> DataFrame:
@@ -30,7 +33,7 @@ def contraction_table(contractions: DataFrame, lang: str | None = "de") -> DataF
 
 def lexicon_lookup(lexicon: DataFrame, max_entries: int = DEFAULT_MAX_ENTRIES) -> InlineLookup:
     """The cleaned lexicon as an in-plan lookup from lower-cased token to polarity."""
-    return inline_lookup(clean_lexicon(lexicon), "token", "polarity", "int", max_entries)
+    return inline_lookup(cleaned_tokens(lexicon), "token", "polarity", "int", max_entries, combine=min)
 
 
 def contraction_lookup(contractions: DataFrame, lang: str | None = "de",
