@@ -19,12 +19,14 @@ SENTENCE_PATTERN = r"[^.!?\s](?:[^.!?]*[^.!?\s])?[.!?]*"
 # leading '@' or '#', or any single other non-space character.
 TOKEN_PATTERN = r"[@#]?[\p{L}\p{N}_]+|[^\s\p{L}\p{N}_]"
 
-_EMPTY_STRINGS = F.array().cast("array<string>")
+
+def _empty_strings() -> Column:
+    return F.array().cast("array<string>")
 
 
 def extract_all(text: Column, pattern: str) -> Column:
     """All maximal matches of ``pattern`` in ``text``, left to right; [] for null."""
-    return F.coalesce(F.regexp_extract_all(text, F.lit(pattern), 0), _EMPTY_STRINGS)
+    return F.coalesce(F.regexp_extract_all(text, F.lit(pattern), 0), _empty_strings())
 
 
 def sentences(text: Column, pattern: str = SENTENCE_PATTERN) -> Column:

@@ -112,6 +112,8 @@ def spread(df: DataFrame) -> DataFrame:
     A large input already has many file splits and is left alone (no
     shuffle); a few big row groups would otherwise leave cores idle.
     """
+    if df.isStreaming:
+        return df
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < slots:
         return df.repartition(slots)

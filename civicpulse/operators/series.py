@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as Ty
 
 from civicpulse.functions.dates import day_feature, iso_day
 from civicpulse.operators.scoring import UNSCORED
@@ -68,35 +67,31 @@ def series_arrays(daily: DataFrame, group_cols=("party",)) -> DataFrame:
     )
 
 
-def _shortest_decimal(values):
-    import numpy as np
-    import pandas as pd
+def shortest_decimal(x: Column) -> Column:
+    """A double as its shortest round-trip decimal, always with a digit after the point.
 
-    def fmt(v):
-        if v is None or (isinstance(v, float) and np.isnan(v)):
-            return None
-        s = np.format_float_positional(float(v), unique=True, trim="-")
-        return s if "." in s else s + ".0"
-
-    return pd.Series([fmt(v) for v in values])
+    Spark prints very small or large doubles in scientific notation; those
+    are rewritten as plain decimals from the same shortest digits.
+    """
+    text = x.cast("string")
+    plain = F.regexp_replace(x.try_cast("decimal(38,18)").cast("string"), "0+$", "")
+    plain = F.when(plain.endswith("."), F.concat(plain, F.lit("0"))).otherwise(plain)
+    return F.when(text.contains("E") & plain.isNotNull(), plain).otherwise(text)
 
 
 def preview(daily: DataFrame, n: int = 10) -> DataFrame:
     """The first ``n`` daily rows by party then date as labelled text blocks.
 
     The ordering is a top-n (each task keeps its n smallest rows), so only
-    ``n`` rows per task move; the number formatting runs on those ``n`` rows.
+    ``n`` rows per task move.
     """
-    from pyspark.sql.functions import pandas_udf
-
-    shortest = pandas_udf(_shortest_decimal, Ty.StringType())
     top = daily.orderBy("party", "date").limit(n)
     w = Window.orderBy("party", "date")
     ranked = top.select("party", "date", "sentiment", F.row_number().over(w).cast("int").alias("rank"))
     block = F.concat(
         F.lit("party: "), F.col("party"), F.lit("\n"),
         F.lit("date: "), iso_day(F.col("date")), F.lit("\n"),
-        F.lit("sentiment: "), shortest(F.col("sentiment")), F.lit("\n"),
+        F.lit("sentiment: "), shortest_decimal(F.col("sentiment")), F.lit("\n"),
     )
     return ranked.select("rank", block.alias("block"))
 

@@ -41,11 +41,13 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the checkpoint folder for a job's written output."""
-    base = checkpoint_dir(spark)
-    if base is None:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for intermediate output")
-    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    """A fresh folder for a job's written output.
+
+    It lies under the checkpoint folder, or under the warehouse folder when
+    the session names no checkpoint folder; both are shared by the cluster.
+    """
+    base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
+    return f"{base.rstrip('/')}/civicpulse-output/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def reuse(df: DataFrame) -> DataFrame:
