@@ -140,17 +140,20 @@ def mean_squared_error(m: dict[str, Column], w: Column, b: Column) -> Column:
 
 
 def candidates(train: dict[str, Column], valid: dict[str, Column]) -> Column:
-    """All grid candidates fitted on ``train`` and scored on ``valid``, as an array."""
-    out = []
-    for i, (r, fi, a) in enumerate(GRID):
-        ok, w, b = fit_line(train, r, fi, a)
-        vrmse = F.sqrt(mean_squared_error(valid, w, b))
-        out.append(F.struct(
-            F.lit(i).alias("grid_index"), F.lit(r).alias("reg_param"), F.lit(fi).alias("fit_intercept"),
-            F.lit(a).alias("elastic_net"), ok.alias("ok"), w.alias("slope"), b.alias("intercept"),
-            vrmse.alias("validation_rmse"),
-        ))
-    return F.array(*out)
+    """All grid candidates fitted on ``train`` and scored on ``valid``, as an array.
+
+    One lambda over the constant grid keeps the generated code small; it runs
+    on one row per group.
+    """
+    def one(g: Column) -> Column:
+        ok, w, b = fit_line(train, g["reg_param"], g["fit_intercept"], g["elastic_net"])
+        return F.struct(
+            g["grid_index"].alias("grid_index"), g["reg_param"].alias("reg_param"),
+            g["fit_intercept"].alias("fit_intercept"), g["elastic_net"].alias("elastic_net"),
+            ok.alias("ok"), w.alias("slope"), b.alias("intercept"),
+            F.sqrt(mean_squared_error(valid, w, b)).alias("validation_rmse"),
+        )
+    return F.transform(grid_column(), one)
 
 
 def tune(moments: DataFrame, group_col: str = "party") -> DataFrame:
