@@ -459,9 +459,13 @@ def score_json_lines(spark: SparkSession, folder: str, strict: bool = False) ->
 def ingest_post_lines(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the typed posts and the quarantine; return the typed posts."""
     target = out or scratch_path(spark, "ingest")
-    good, bad = I.ingest(post_lines(spark, folder))
-    good.write.mode("errorifexists").parquet(f"{target}/posts")
-    bad.write.mode("errorifexists").parquet(f"{target}/quarantine")
+    lines = post_lines(spark, folder).persist()
+    try:
+        good, bad = I.ingest(lines)
+        good.write.mode("errorifexists").parquet(f"{target}/posts")
+        bad.write.mode("errorifexists").parquet(f"{target}/quarantine")
+    finally:
+        lines.unpersist()
     return spark.read.parquet(f"{target}/posts")
 
 

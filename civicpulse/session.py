@@ -53,10 +53,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def reuse(df: DataFrame) -> DataFrame:
     """Materialise a small intermediate result that several outputs read.
 
-    With a checkpoint folder the result is written there and its lineage cut,
-    so a lost executor does not re-run the work before it; without one it is
-    persisted (lost blocks are then recomputed from lineage).
+    With a checkpoint folder the result is written there once as a Parquet
+    table and read back, which cuts its lineage: a lost executor does not
+    re-run the work before it, and the work runs once (``checkpoint()`` would
+    compute it twice unless cached).  Without a checkpoint folder it is
+    persisted, and lost blocks are recomputed from lineage.
     """
-    if checkpoint_dir(df.sparkSession) is not None:
-        return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    base = checkpoint_dir(spark)
+    if base is not None:
+        path = f"{base.rstrip('/')}/civicpulse-reuse/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return spark.read.parquet(path)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
