@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import HashingTF, SQLTransformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,10 +45,28 @@ def training_rows(labelled: DataFrame, text_col: str = "text", label_col: str =
                        F.col(label_col).cast("double").alias("label"))
 
 
+MAX_CLASSES = 1000
+
+
+def label_stage(labels: list[float]) -> SQLTransformer:
+    """Map naive Bayes' class index (labels in ascending order) back to the label value."""
+    values = ", ".join(f"CAST({v!r} AS DOUBLE)" for v in labels)
+    return SQLTransformer(statement=(
+        f"SELECT *, element_at(array({values}), CAST(prediction AS INT) + 1) AS class_label FROM __THIS__"))
+
+
 def fit_sentence_model(training: DataFrame, path: str | None = None,
                        num_features: int = DEFAULT_FEATURES) -> PipelineModel:
-    """Fit on (words, label) rows and save the pipeline to ``path`` when given."""
-    model = sentence_pipeline(num_features).fit(training)
+    """Fit on (words, label) rows and save the pipeline to ``path`` when given.
+
+    Naive Bayes numbers the classes present in ascending label order; a last
+    stage maps that number back to the label, so labels need not be 0..k-1.
+    """
+    labels = sorted(r[0] for r in training.select("label").distinct().limit(MAX_CLASSES + 1).collect())
+    if len(labels) > MAX_CLASSES:
+        raise ValueError(f"more than {MAX_CLASSES} classes")
+    fitted = sentence_pipeline(num_features).fit(training)
+    model = PipelineModel(stages=[*fitted.stages, label_stage(labels)])
     if path:
         model.write().overwrite().save(path)
     return model
@@ -63,5 +81,5 @@ def classify(model: PipelineModel, rows: DataFrame, text_col: str = "sentence",
     """Add the predicted class of ``text_col`` as an integer column."""
     staged = rows.withColumn("words", model_words(F.col(text_col), contractions))
     scored = model.transform(staged)
-    keep = [c for c in rows.columns] + [F.col("prediction").cast("int").alias(out_col)]
+    keep = [c for c in rows.columns] + [F.col("class_label").cast("int").alias(out_col)]
     return scored.select(*keep)
