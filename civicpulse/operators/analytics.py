@@ -184,3 +184,32 @@ def lexicon_coverage(posts: DataFrame, scorer: LexiconScorer) -> DataFrame:
         F.count(F.lit(1)).alias("n_posts"), F.sum("t").cast("long").alias("n_tokens"),
         F.sum("m").cast("long").alias("n_matched"))
     return agg.withColumn("share", F.try_divide(F.col("n_matched").cast("double"), F.col("n_tokens").cast("double")))
+
+
+def engagement_weighted(scored: DataFrame) -> DataFrame:
+    """Per party and day: post scores weighted by 1 + likes + retweets.
+
+    A post nobody saw counts once; a widely shared one counts as often as it
+    was liked and shared.  Missing counts are taken as 0.
+    """
+    w = (F.lit(1) + F.coalesce(F.col("likes_count"), F.lit(0)) + F.coalesce(F.col("retweets_count"), F.lit(0))) \
+        .cast("double")
+    return scored.groupBy("party", "date").agg(
+        (F.sum(w * F.col("sentiment")) / F.sum(w)).alias("sentiment"),
+        F.count(F.lit(1)).alias("n_posts"),
+        F.sum(w).cast("long").alias("weight"),
+    )
+
+
+def clean_handles(mentions: Column) -> Column:
+    """Distinct mentioned handles, lower-cased and trimmed, without '@' and empties."""
+    handles = F.transform(F.coalesce(mentions, F.array().cast("array<string>")),
+                          lambda t: F.regexp_replace(F.lower(F.trim(t)), "^@", ""))
+    return F.array_distinct(F.filter(handles, lambda t: t.isNotNull() & (t != "")))
+
+
+def mention_daily(scored: DataFrame) -> DataFrame:
+    """Mean score of the posts mentioning each account, per account and day."""
+    rows = scored.select("date", "sentiment", F.explode(clean_handles(F.col("mentions"))).alias("account"))
+    return rows.groupBy("account", "date").agg(F.avg("sentiment").alias("sentiment"),
+                                               F.count(F.lit(1)).alias("n_posts"))

@@ -399,6 +399,14 @@ def most_negative_posts(spark: SparkSession, folder: str, k: int = 10) -> DataFr
     return A.most_negative(rows, k)
 
 
+def engagement_weighted_reputation(spark: SparkSession, folder: str) -> DataFrame:
+    return A.engagement_weighted(scored_posts(spark, folder, extra_cols=("likes_count", "retweets_count")))
+
+
+def mention_daily_reputation(spark: SparkSession, folder: str) -> DataFrame:
+    return A.mention_daily(scored_posts(spark, folder, keep_null_party=True, extra_cols=("mentions",)))
+
+
 def hashtag_daily_reputation(spark: SparkSession, folder: str) -> DataFrame:
     return A.tag_daily(scored_posts(spark, folder, keep_null_party=True, extra_cols=("hashtags",)))
 

@@ -73,7 +73,8 @@ post AS (
   FROM base LEFT JOIN roll USING (post_row)
 ),
 scored AS (
-  SELECT id, partei AS party, day AS date, weighted AS sentiment, mean, longest, user_id, hashtags, ingested_at, tweet
+  SELECT id, partei AS party, day AS date, weighted AS sentiment, mean, longest, user_id, hashtags, ingested_at, tweet,
+         likes_count, retweets_count
   FROM post WHERE partei IS NOT NULL AND day IS NOT NULL
 )"""
 
@@ -300,6 +301,20 @@ c AS (SELECT party, tag, count(*) AS est_count FROM t GROUP BY ALL),
 r AS (SELECT *, row_number() OVER (PARTITION BY party ORDER BY est_count DESC, tag) AS rank FROM c)
 SELECT party, CAST(rank AS INTEGER) AS rank, tag, est_count FROM r WHERE rank <= 10"""
 
+ENGAGEMENT_WEIGHTED_REPUTATION = f"""WITH {SCORING_CTE},
+w AS (SELECT party, date, sentiment, CAST(1 + coalesce(likes_count, 0) + coalesce(retweets_count, 0) AS DOUBLE) AS w
+      FROM scored)
+SELECT party, date, sum(w * sentiment) / sum(w) AS sentiment, count(*) AS n_posts, CAST(sum(w) AS BIGINT) AS weight
+FROM w GROUP BY party, date"""
+
+_HANDLES = ("list_distinct(list_filter(list_transform(coalesce(mentions, []), "
+            "lambda t: regexp_replace(lower(trim(t)), '^@', '')), lambda t: t <> ''))")
+
+MENTION_DAILY_REPUTATION = f"""WITH {SCORING_CTE},
+kept AS (SELECT day AS date, weighted AS sentiment, mentions FROM post WHERE day IS NOT NULL),
+m AS (SELECT date, sentiment, unnest({_HANDLES}) AS account FROM kept)
+SELECT account, date, avg(sentiment) AS sentiment, count(*) AS n_posts FROM m GROUP BY account, date"""
+
 QUERIES = {
     "score_stored_posts": SCORE_STORED_POSTS,
     "daily_mean": DAILY_MEAN,
@@ -339,6 +354,8 @@ QUERIES = {
     "merge_post_recrawls": MERGE_POST_RECRAWLS,
     "party_name_audit": PARTY_NAME_AUDIT,
     "approx_top_hashtags": APPROX_TOP_HASHTAGS,
+    "engagement_weighted_reputation": ENGAGEMENT_WEIGHTED_REPUTATION,
+    "mention_daily_reputation": MENTION_DAILY_REPUTATION,
 }
 
 

@@ -78,3 +78,19 @@ def test_late_impact(spark):
 def test_top_k_keeps_whole_result_for_small_groups(spark):
     df = spark.range(5).select(F.lit("g").alias("g"), F.col("id"))
     assert A.top_k(df, ["g"], [F.col("id")], 10).count() == 5
+
+
+def test_engagement_weights(spark):
+    d = dt.date(2021, 4, 1)
+    df = spark.createDataFrame([("A", d, 4.0, 2, 1), ("A", d, 0.0, None, None), ("A", d, -1.0, 0, 0)],
+                               "party string, date date, sentiment double, likes_count long, retweets_count long")
+    r = A.engagement_weighted(df).first()
+    assert (r["sentiment"], r["n_posts"], r["weight"]) == ((16.0 + 0.0 - 1.0) / 6.0, 3, 6)
+
+
+def test_mentions_are_cleaned_and_counted_once(spark):
+    d = dt.date(2021, 4, 1)
+    df = spark.createDataFrame([(d, 1.0, ["@Anna", "anna", " "]), (d, 3.0, ["anna", "bob"]), (d, 2.0, None)],
+                               "date date, sentiment double, mentions array<string>")
+    got = {r["account"]: (r["sentiment"], r["n_posts"]) for r in A.mention_daily(df).collect()}
+    assert got == {"anna": (2.0, 2), "bob": (3.0, 1)}
