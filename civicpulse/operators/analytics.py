@@ -177,9 +177,17 @@ def party_name_audit(posts: DataFrame, parties: DataFrame) -> DataFrame:
 def lexicon_coverage(posts: DataFrame, scorer: LexiconScorer) -> DataFrame:
     """Per language: posts, tokens after expansion, tokens the lexicon scores, share."""
     words = F.flatten(F.transform(scorer.sentences(F.col("tweet")), lambda s: scorer.words(s)))
-    per_post = spread(posts.select("language", "tweet")).select(
-        "language", words.alias("_w")).select(
-        "language", F.size("_w").alias("t"), T.matched_count(F.col("_w"), scorer.lexicon).alias("m"))
+    staged = spread(posts.select("language", "tweet")).select("language", words.alias("_w"))
+    if scorer.inline:
+        per_post = staged.select("language", F.size("_w").alias("t"),
+                                 T.matched_count(F.col("_w"), scorer.lexicon).alias("m"))
+    else:
+        rows = staged.withColumn("_row", F.monotonically_increasing_id())
+        exploded = rows.select("_row", "language", F.explode_outer("_w").alias("_word"))
+        lex = scorer.lexicon_table.select(F.col("token").alias("_token"), F.lit(1).alias("_hit"))
+        joined = exploded.join(lex, F.lower(F.col("_word")) == F.col("_token"), "left")
+        per_post = joined.groupBy("_row").agg(
+            F.first("language").alias("language"), F.count("_word").alias("t"), F.count("_hit").alias("m"))
     agg = per_post.groupBy("language").agg(
         F.count(F.lit(1)).alias("n_posts"), F.sum("t").cast("long").alias("n_tokens"),
         F.sum("m").cast("long").alias("n_matched"))

@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 from civicpulse.functions import text as T
 from civicpulse.functions.dates import parse_day
-from civicpulse.functions.lookup import InlineLookup
-from civicpulse.operators.lexicon import contraction_lookup, lexicon_lookup
+from civicpulse.functions.lookup import DEFAULT_MAX_ENTRIES, InlineLookup, LookupTooLarge
+from civicpulse.operators.lexicon import clean_lexicon, contraction_lookup, lexicon_lookup
 
 UNSCORED = -1.0
 
@@ -36,18 +36,33 @@ BAND_LABELS = ["VERY_NEGATIVE", "NEGATIVE", "NEUTRAL", "POSITIVE", "VERY_POSITIV
 
 @dataclass
 class LexiconScorer:
-    """Sentence classes from a token polarity table."""
+    """Sentence classes from a token polarity table.
 
-    lexicon: InlineLookup
+    A lexicon of up to ``max_entries`` rows is held inside the plan
+    (``lexicon``) and scoring stays within each post's row.  A larger one is
+    kept as a table (``lexicon_table``) and joined to the words instead; the
+    join strategy is then left to Spark's adaptive execution.
+    """
+
+    lexicon: InlineLookup | None
     contractions: InlineLookup | None = None
     sentence_pattern: str = T.SENTENCE_PATTERN
     token_pattern: str = T.TOKEN_PATTERN
+    lexicon_table: DataFrame | None = None
 
     @classmethod
     def from_tables(cls, lexicon: DataFrame, contractions: DataFrame | None = None,
-                    lang: str | None = "de", **patterns) -> "LexiconScorer":
+                    lang: str | None = "de", max_entries: int = DEFAULT_MAX_ENTRIES,
+                    **patterns) -> "LexiconScorer":
         contr = None if contractions is None else contraction_lookup(contractions, lang)
-        return cls(lexicon_lookup(lexicon), contr, **patterns)
+        try:
+            return cls(lexicon_lookup(lexicon, max_entries), contr, **patterns)
+        except LookupTooLarge:
+            return cls(None, contr, lexicon_table=clean_lexicon(lexicon), **patterns)
+
+    @property
+    def inline(self) -> bool:
+        return self.lexicon is not None
 
     def sentences(self, text: Column) -> Column:
         return T.sentences(text, self.sentence_pattern)
@@ -120,13 +135,66 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+def _joined_sentences(df: DataFrame, scorer: LexiconScorer, text_col: str, carry: list[str]) -> DataFrame:
+    """Sentence classes through a join with a lexicon table; one row per sentence.
+
+    Posts without sentences keep one row with a null ``sentence_idx``.  Words
+    are summed per sentence with partial aggregation, so only sentence rows
+    cross the shuffle; a hot word is spread by adaptive skew handling.
+    """
+    rows = df.withColumn("_row", F.monotonically_increasing_id())
+    sents = rows.select("_row", *carry, F.posexplode_outer(scorer.sentences(F.col(text_col))).alias("sentence_idx", "sentence"))
+    words = sents.select("_row", *carry, "sentence_idx", "sentence",
+                         F.explode_outer(scorer.words(F.col("sentence"))).alias("_word"))
+    lex = scorer.lexicon_table.select(F.col("token").alias("_token"), F.col("polarity").alias("_pol"))
+    joined = words.join(lex, F.lower(F.col("_word")) == F.col("_token"), "left")
+    per_sentence = joined.groupBy("_row", "sentence_idx").agg(
+        *[F.first(c).alias(c) for c in carry],
+        F.first("sentence").alias("sentence"),
+        F.sum(F.coalesce(F.col("_pol"), F.lit(0))).cast("long").alias("_sum"),
+    )
+    return per_sentence.select(
+        "_row", *carry, F.col("sentence_idx").cast("int").alias("sentence_idx"), "sentence",
+        T.utf16_length(F.col("sentence")).alias("n_chars"),
+        F.when(F.col("sentence_idx").isNotNull(), T.class_from_polarity(F.col("_sum"))).alias("sentiment_class"),
+    )
+
+
+def _with_scores_joined(df: DataFrame, scorer: LexiconScorer, text_col: str,
+                        rollups: tuple[str, ...]) -> DataFrame:
+    carry = [c for c in df.columns if c != text_col]
+    sents = _joined_sentences(df, scorer, text_col, carry)
+    has = F.col("sentence_idx").isNotNull()
+    c, n = F.col("sentiment_class").cast("long"), F.col("n_chars").cast("long")
+    per_post = sents.groupBy("_row").agg(
+        *[F.first(col).alias(col) for col in carry],
+        F.count_if(has).cast("int").alias("n_sentences"),
+        F.sum(F.when(has, c * n)).alias("_num"),
+        F.sum(F.when(has, n)).alias("_den"),
+        F.sum(F.when(has, c)).alias("_csum"),
+        F.max_by(c, F.when(has, F.struct(n.alias("n"), (-F.col("sentence_idx")).alias("i")))).alias("_longest"),
+    )
+    extra = {
+        "weighted": F.coalesce(F.try_divide(F.col("_num").cast("double"), F.col("_den").cast("double")),
+                               F.lit(UNSCORED)),
+        "mean": F.coalesce(F.try_divide(F.col("_csum").cast("double"), F.col("n_sentences").cast("double")),
+                           F.lit(UNSCORED)),
+        "longest": F.coalesce(F.col("_longest"), F.lit(-1)).cast("int"),
+    }
+    return per_post.withColumns({r: extra[r] for r in rollups}).select(*carry, "n_sentences", *rollups)
+
+
 def with_scores(df: DataFrame, scorer: LexiconScorer, text_col: str = "tweet",
                 rollups: tuple[str, ...] = ("weighted",), keep_sentences: bool = False) -> DataFrame:
     """Add ``n_sentences`` and the requested roll-ups (weighted, mean, longest).
 
     The scored-sentence array is computed once per row (Spark does not merge
-    the two projections because the array is not cheap to recompute).
+    the two projections because the array is not cheap to recompute).  With
+    a lexicon table instead of an in-plan lexicon, the text column is
+    dropped and the scores come from a word-level join.
     """
+    if not scorer.inline:
+        return _with_scores_joined(df, scorer, text_col, rollups)
     ss = "_scored_sentences"
     staged = df.withColumn(ss, scorer.scored_sentences(F.col(text_col)))
     extra = {"n_sentences": F.size(ss).cast("int")}
@@ -153,8 +221,10 @@ def posts_with_days(posts: DataFrame, keep_null_party: bool = False) -> DataFram
 def score_stored_posts(posts: DataFrame, scorer: LexiconScorer, keep_null_party: bool = False,
                        extra_cols: tuple[str, ...] = (), rollups: tuple[str, ...] = ("weighted",)) -> DataFrame:
     """One scored post per kept row of posts: id, party, date, sentiment (+ extras)."""
-    base = posts_with_days(posts.select("id", "partei", "created_at", "tweet", *extra_cols), keep_null_party)
-    scored = with_scores(spread(base), scorer, "tweet", rollups)
+    extras = [c for c in dict.fromkeys(extra_cols) if c not in ("id", "partei", "created_at")]
+    picked = posts.select("id", "partei", "created_at", F.col("tweet").alias("_text"), *extras)
+    base = posts_with_days(picked, keep_null_party).drop("created_at", "partei")
+    scored = with_scores(spread(base), scorer, "_text", rollups)
     cols = [F.col("id"), F.col("party"), F.col("date"), F.col("weighted").alias("sentiment")]
     cols += [F.col(r) for r in rollups if r != "weighted"]
     cols += [F.col(c) for c in extra_cols]
@@ -163,6 +233,9 @@ def score_stored_posts(posts: DataFrame, scorer: LexiconScorer, keep_null_party:
 
 def sentence_rows(df: DataFrame, scorer: LexiconScorer, text_col: str, keys: list[str]) -> DataFrame:
     """One row per sentence: keys, sentence_idx, sentence, n_chars, sentiment_class."""
+    if not scorer.inline:
+        rows = _joined_sentences(spread(df.select(*keys, text_col)), scorer, text_col, list(keys))
+        return rows.where(F.col("sentence_idx").isNotNull()).drop("_row")
     exploded = spread(df).select(*keys, F.posexplode(scorer.scored_sentences(F.col(text_col))).alias("sentence_idx", "s"))
     return exploded.select(
         *keys,

@@ -94,3 +94,15 @@ def test_mentions_are_cleaned_and_counted_once(spark):
                                "date date, sentiment double, mentions array<string>")
     got = {r["account"]: (r["sentiment"], r["n_posts"]) for r in A.mention_daily(df).collect()}
     assert got == {"anna": (2.0, 2), "bob": (3.0, 1)}
+
+
+def test_lexicon_coverage_same_for_joined_lexicon(spark, sf0001):
+    from civicpulse.operators.scoring import LexiconScorer
+    from civicpulse.plans import jobs as J
+    from civicpulse.sources.posts import read_table
+
+    lex, contr = read_table(spark, sf0001, "lexicon"), read_table(spark, sf0001, "contractions")
+    posts = J.posts(spark, sf0001)
+    a = A.lexicon_coverage(posts, LexiconScorer.from_tables(lex, contr))
+    b = A.lexicon_coverage(posts, LexiconScorer.from_tables(lex, contr, max_entries=5))
+    assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str)

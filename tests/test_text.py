@@ -104,3 +104,25 @@ def test_large_lexicon_lookup_is_exact(spark):
     for i in (0, 1, 2, 3999, 4999):
         assert one(spark, sc.lexicon.get(F.lit(f"wort{i}"))) == (i % 5) - 2
     assert one(spark, sc.lexicon.get(F.lit("fehlt"))) is None
+
+
+def test_joined_lexicon_path_matches_inline_path(spark, sf0001):
+    from civicpulse.operators.scoring import score_stored_posts, sentence_rows
+    from civicpulse.plans import jobs as J
+    from civicpulse.sources.posts import read_table
+
+    lex, contr = read_table(spark, sf0001, "lexicon"), read_table(spark, sf0001, "contractions")
+    inline = LexiconScorer.from_tables(lex, contr)
+    joined = LexiconScorer.from_tables(lex, contr, max_entries=10)
+    assert inline.inline and not joined.inline
+    posts = J.posts(spark, sf0001)
+    cols = ("user_id", "tweet")
+    a = score_stored_posts(posts, inline, extra_cols=cols, rollups=("weighted", "mean", "longest"))
+    b = score_stored_posts(posts, joined, extra_cols=cols, rollups=("weighted", "mean", "longest"))
+    assert a.columns == b.columns
+    norm = lambda df: sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in df.collect())
+    assert norm(a) == norm(b)
+    keys = ["id"]
+    sa = sentence_rows(posts.select("id", "tweet"), inline, "tweet", keys)
+    sb = sentence_rows(posts.select("id", "tweet"), joined, "tweet", keys)
+    assert norm(sa) == norm(sb.select(*sa.columns))
