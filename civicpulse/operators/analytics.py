@@ -84,17 +84,28 @@ def top_k(df: DataFrame, group_cols, order_cols, k: int) -> DataFrame:
     return df.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
 
 
-def most_negative(scored: DataFrame, k: int = 10) -> DataFrame:
+def most_negative(scored: DataFrame, k: int = 10, texts: DataFrame | None = None) -> DataFrame:
     """Each party's ``k`` lowest-scoring posts that have sentences.
 
     One row per (party, id) first: the copy with the latest ``ingested_at``.
+    The ranking moves only (party, id, score, time); the text of the at most
+    ``k`` winners per party is then looked up in ``texts`` (rows of id,
+    ingested_at, party, tweet), so post texts never cross a shuffle.
+    Without ``texts`` the scored rows must carry ``tweet`` themselves.
     """
     latest = scored.groupBy("party", "id").agg(
-        F.max_by(F.struct("sentiment", "tweet"), F.col("ingested_at")).alias("p"))
-    rows = latest.select("party", "id", F.col("p.sentiment").alias("sentiment"), F.col("p.tweet").alias("text"))
+        F.max_by(F.struct("sentiment", "ingested_at"), F.col("ingested_at")).alias("p"))
+    rows = latest.select("party", "id", F.col("p.sentiment").alias("sentiment"),
+                         F.col("p.ingested_at").alias("ingested_at"))
     rows = rows.where(F.col("sentiment") != F.lit(UNSCORED))
-    return top_k(rows, ["party"], [F.col("sentiment").asc(), F.col("id").asc()], k).select(
-        "party", "rank", "id", "sentiment", "text")
+    winners = top_k(rows, ["party"], [F.col("sentiment").asc(), F.col("id").asc()], k)
+    source = (texts if texts is not None else scored).select(
+        "id", "ingested_at", "party", F.col("tweet").alias("text"))
+    # Copies with equal id and ingested_at are identical, so any matching copy gives the text.
+    found = winners.join(source, ["party", "id", "ingested_at"], "left")
+    return found.groupBy("party", "rank").agg(
+        F.first("id").alias("id"), F.first("sentiment").alias("sentiment"), F.first("text").alias("text")
+    ).select("party", "rank", "id", "sentiment", "text")
 
 
 def clean_tags(hashtags: Column) -> Column:

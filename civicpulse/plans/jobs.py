@@ -395,8 +395,9 @@ def band_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
 def most_negative_posts(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     p = posts(spark, folder)
-    rows = score_stored_posts(p, scorer(spark, folder), extra_cols=("ingested_at", "tweet"))
-    return A.most_negative(rows, k)
+    rows = score_stored_posts(p, scorer(spark, folder), extra_cols=("ingested_at",))
+    texts = p.select("id", "ingested_at", F.col("partei").alias("party"), "tweet")
+    return A.most_negative(rows, k, texts)
 
 
 def engagement_weighted_reputation(spark: SparkSession, folder: str) -> DataFrame:
@@ -466,8 +467,16 @@ def score_json_lines(spark: SparkSession, folder: str, strict: bool = False) ->
 
 def ingest_post_lines(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the typed posts and the quarantine; return the typed posts."""
-    target = out or scratch_path(spark, "ingest")
-    lines = post_lines(spark, folder).persist()
+    return ingest_lines(post_lines(spark, folder), out or scratch_path(spark, "ingest"))
+
+
+def ingest_lines(lines: DataFrame, target: str) -> DataFrame:
+    """Write the typed posts to ``target/posts`` and the rest to ``target/quarantine``.
+
+    The lines are persisted for the two writes, so each is parsed once.
+    """
+    spark = lines.sparkSession
+    lines = lines.persist()
     try:
         good, bad = I.ingest(lines)
         good.write.mode("errorifexists").parquet(f"{target}/posts")

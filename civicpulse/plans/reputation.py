@@ -111,7 +111,7 @@ def trend_job(scored: DataFrame, requested: DataFrame | None, strict: bool = Fal
     model = reuse(group_trends(daily, "party", seed, with_series=write_documents is not None))
     if requested is not None:
         cov = coverage(requested, model.select("party", "n_posts"), strict=strict)
-        missing = [r["party"] for r in cov.where(~F.col("has_posts")).collect()]
+        missing = [r["party"] for r in cov.where(~F.col("has_posts")).limit(1000).collect()]
         if missing:
             log.warning("requested parties without scored posts: %s", ", ".join(sorted(missing)))
     if write_documents is not None:
