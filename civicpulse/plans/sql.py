@@ -27,11 +27,13 @@ lex AS (
 contr AS (SELECT token, expansion FROM contractions WHERE lang = 'de')"""
 
 # Every post row numbered, its day, its sentences with classes, and its roll-ups.
-SCORING_CTE = LEXICON_CTE + f""",
-base AS (
-  SELECT row_number() OVER () AS post_row, *, {_DAY.format(c='created_at')} AS day
-  FROM posts
-),
+_BASE_FROM_POSTS = f"SELECT row_number() OVER () AS post_row, *, {_DAY.format(c='created_at')} AS day FROM posts"
+
+
+def scoring_cte(base_select: str) -> str:
+    """Sentences, classes and roll-ups for the rows of ``base_select`` (needs post_row and tweet)."""
+    return LEXICON_CTE + f""",
+base AS ({base_select}),
 sent AS (
   SELECT post_row, unnest(s) AS sentence, generate_subscripts(s, 1) - 1 AS sentence_idx
   FROM (SELECT post_row, regexp_extract_all(coalesce(tweet, ''), '{SENTENCE_RE}') AS s FROM base)
@@ -71,7 +73,10 @@ post AS (
          CAST(coalesce(roll.longest, -1) AS INTEGER) AS longest,
          coalesce(roll.n_words, 0) AS n_words, coalesce(roll.n_matched, 0) AS n_matched
   FROM base LEFT JOIN roll USING (post_row)
-),
+)"""
+
+
+SCORING_CTE = scoring_cte(_BASE_FROM_POSTS) + """,
 scored AS (
   SELECT id, partei AS party, day AS date, weighted AS sentiment, mean, longest, user_id, hashtags, ingested_at, tweet,
          likes_count, retweets_count
@@ -315,6 +320,72 @@ kept AS (SELECT day AS date, weighted AS sentiment, mentions FROM post WHERE day
 m AS (SELECT date, sentiment, unnest({_HANDLES}) AS account FROM kept)
 SELECT account, date, avg(sentiment) AS sentiment, count(*) AS n_posts FROM m GROUP BY account, date"""
 
+# Crawl lines: validity, kinds of the fields used, and the first rejection reason.
+_J = "try(json_type(value, '$.{f}'))"
+_JS = "CASE WHEN " + _J + " = 'VARCHAR' THEN try(json_extract_string(value, '$.{f}')) END"
+_JI = "CASE WHEN " + _J + " IN ('BIGINT', 'UBIGINT') THEN try_cast(try(json_extract_string(value, '$.{f}')) AS BIGINT) END"
+
+LINES_CTE = f"""
+l0 AS (
+  SELECT file, line_no, value,
+         coalesce(regexp_full_match(value, '[ \t\n\r\f\x0B]*'), true) AS blank,
+         coalesce(json_valid(value), false) AS valid,
+         try(json_type(value)) AS jt,
+         try(json_keys(value)) AS keys
+  FROM post_lines
+),
+l1 AS (
+  SELECT *, {_JS.format(f='date')} AS date_text, {_J.format(f='id')} AS id_type
+  FROM l0
+),
+lines AS (
+  SELECT *, {_DAY.format(c='date_text')} AS day,
+         CASE WHEN blank THEN 'blank'
+              WHEN NOT valid OR (jt = 'OBJECT' AND len(keys) <> len(list_distinct(keys))) THEN 'malformed'
+              WHEN jt <> 'OBJECT' THEN 'not_object'
+              WHEN NOT list_contains(keys, 'id') THEN 'no_id'
+              WHEN {_DAY.format(c='date_text')} IS NULL THEN 'bad_date' END AS reason,
+         coalesce({_JS.format(f='tweet')}, '') AS tweet_d,
+         coalesce({_JS.format(f='partei')}, 'Parteilos') AS partei_d
+  FROM l1
+)"""
+
+_OBJECTS = "NOT blank AND valid AND jt = 'OBJECT' AND len(keys) = len(list_distinct(keys))"
+
+JSON_PARSE_LENIENT = f"""WITH {LINES_CTE}
+SELECT file, line_no, list_sort(list_distinct(keys)) AS keys, CAST(len(list_distinct(keys)) AS INTEGER) AS n_keys
+FROM lines WHERE {_OBJECTS}"""
+
+FILTER_HAS_ID = f"""WITH {LINES_CTE}
+SELECT file, line_no,
+       CASE WHEN id_type = 'NULL' THEN 'null' WHEN id_type = 'VARCHAR' THEN 'string'
+            WHEN id_type IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') THEN 'number' ELSE 'other' END AS id_kind
+FROM lines WHERE {_OBJECTS} AND list_contains(keys, 'id')"""
+
+FIELD_DEFAULTS = f"""WITH {LINES_CTE}
+SELECT file, line_no, tweet_d AS tweet, partei_d AS partei, date_text AS date
+FROM lines WHERE {_OBJECTS} AND list_contains(keys, 'id')"""
+
+INVALID_POST_LINES = f"""WITH {LINES_CTE}
+SELECT file, reason, count(*) AS n_lines, min(line_no) AS first_line_no
+FROM lines WHERE reason IS NOT NULL GROUP BY file, reason"""
+
+_HASHTAGS = ("coalesce(list_transform(list_filter(try(json_extract(value, '$.hashtags[*]')), "
+             "lambda x: json_type(x) = 'VARCHAR'), lambda x: json_extract_string(x, '$')), [])")
+
+INGEST_POST_LINES = f"""WITH {LINES_CTE}
+SELECT file, line_no, {_JI.format(f='id')} AS id, {_JS.format(f='created_at')} AS created_at, day AS date,
+       tweet_d AS tweet, partei_d AS partei, {_JI.format(f='user_id')} AS user_id,
+       CASE WHEN {_J.format(f='hashtags')} = 'ARRAY' THEN {_HASHTAGS} ELSE [] END AS hashtags
+FROM lines WHERE reason IS NULL"""
+
+SCORE_JSON_LINES = (
+    f"WITH {LINES_CTE},\n"
+    + scoring_cte("SELECT row_number() OVER () AS post_row, file, line_no, partei_d AS party, day AS date, "
+                  "tweet_d AS tweet FROM lines WHERE reason IS NULL")
+    + "\nSELECT file, line_no, party, date, weighted AS sentiment FROM post"
+)
+
 QUERIES = {
     "score_stored_posts": SCORE_STORED_POSTS,
     "daily_mean": DAILY_MEAN,
@@ -356,6 +427,12 @@ QUERIES = {
     "approx_top_hashtags": APPROX_TOP_HASHTAGS,
     "engagement_weighted_reputation": ENGAGEMENT_WEIGHTED_REPUTATION,
     "mention_daily_reputation": MENTION_DAILY_REPUTATION,
+    "json_parse_lenient": JSON_PARSE_LENIENT,
+    "filter_has_id": FILTER_HAS_ID,
+    "field_defaults": FIELD_DEFAULTS,
+    "invalid_post_lines": INVALID_POST_LINES,
+    "ingest_post_lines": INGEST_POST_LINES,
+    "score_json_lines": SCORE_JSON_LINES,
 }
 
 
