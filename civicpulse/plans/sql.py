@@ -30,9 +30,12 @@ contr AS (SELECT token, expansion FROM contractions WHERE lang = 'de')"""
 _BASE_FROM_POSTS = f"SELECT row_number() OVER () AS post_row, *, {_DAY.format(c='created_at')} AS day FROM posts"
 
 
-def scoring_cte(base_select: str) -> str:
-    """Sentences, classes and roll-ups for the rows of ``base_select`` (needs post_row and tweet)."""
-    return LEXICON_CTE + f""",
+def scoring_cte(base_select: str, lexicon_cte: str = LEXICON_CTE) -> str:
+    """Sentences, classes and roll-ups for the rows of ``base_select`` (needs post_row and tweet).
+
+    ``lexicon_cte`` defines ``lex(token, polarity)`` and ``contr(token, expansion)``.
+    """
+    return lexicon_cte + f""",
 base AS ({base_select}),
 sent AS (
   SELECT post_row, unnest(s) AS sentence, generate_subscripts(s, 1) - 1 AS sentence_idx
