@@ -31,6 +31,7 @@ class InlineLookup:
     """A constant ``key -> value`` table with hashed lookups on string keys."""
 
     def __init__(self, buckets: list[dict], value_type: str):
+        self.buckets = buckets
         self.n_buckets = len(buckets)
         self.size = sum(len(b) for b in buckets)
         self.value_type = value_type
@@ -51,6 +52,30 @@ class InlineLookup:
     def contains(self, key: Column) -> Column:
         return self.get(key).isNotNull()
 
+    def entries(self) -> dict:
+        """All entries as a dict (the table is small by construction)."""
+        out: dict = {}
+        for b in self.buckets:
+            out.update(b)
+        return out
+
+
+def lookup_from_dict(spark, entries: dict, value_type: str) -> InlineLookup:
+    """An in-plan lookup from a table written in code (string keys).
+
+    Spark's own key hashes are taken from one constant expression, so the
+    buckets match the lookups exactly.
+    """
+    keys = list(entries)
+    if not keys:
+        return InlineLookup([{}], value_type)
+    hashes = spark.range(1).select(*[F.xxhash64(F.lit(k)).alias(f"h{i}") for i, k in enumerate(keys)]).first()
+    n_buckets = max(1, math.ceil(len(keys) / ENTRIES_PER_BUCKET))
+    buckets: list[dict] = [{} for _ in range(n_buckets)]
+    for i, k in enumerate(keys):
+        buckets[hashes[i] % n_buckets][k] = entries[k]
+    return InlineLookup(buckets, value_type)
+
 
 def collect_bounded_values(df: DataFrame, max_entries: int) -> list:
     """The single column of a small table, refusing more than ``max_entries`` rows."""

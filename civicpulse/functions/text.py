@@ -71,6 +71,20 @@ def polarity_sum(words: Column, lexicon) -> Column:
     )
 
 
+def token_polarity_sum(toks: Column, lexicon, contraction_polarity=None) -> Column:
+    """Sum of polarities over raw tokens, contractions counted through their expansion.
+
+    ``contraction_polarity`` maps a contracted token to the summed polarity of
+    the words it stands for, so no expanded array is built per sentence.
+    """
+    def one(t: Column) -> Column:
+        own = F.coalesce(lexicon.get(F.lower(t)), F.lit(0))
+        if contraction_polarity is None:
+            return own.cast("long")
+        return F.coalesce(contraction_polarity.get(t), own).cast("long")
+    return F.aggregate(toks, F.lit(0).cast("long"), lambda acc, t: acc + one(t))
+
+
 def matched_count(words: Column, lexicon) -> Column:
     """Number of words whose lower-cased form is in the lexicon."""
     return F.size(F.filter(words, lambda t: lexicon.get(F.lower(t)).isNotNull()))

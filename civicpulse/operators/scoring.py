@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from civicpulse.functions import text as T
 from civicpulse.functions.dates import parse_day
-from civicpulse.functions.lookup import DEFAULT_MAX_ENTRIES, InlineLookup, LookupTooLarge
+from civicpulse.functions.lookup import DEFAULT_MAX_ENTRIES, InlineLookup, LookupTooLarge, lookup_from_dict
 from civicpulse.operators.lexicon import clean_lexicon, contraction_lookup, lexicon_lookup
 
 UNSCORED = -1.0
@@ -49,6 +49,16 @@ class LexiconScorer:
     sentence_pattern: str = T.SENTENCE_PATTERN
     token_pattern: str = T.TOKEN_PATTERN
     lexicon_table: DataFrame | None = None
+    contraction_polarity: InlineLookup | None = None
+
+    def __post_init__(self):
+        if self.lexicon is not None and self.contractions is not None and self.contraction_polarity is None:
+            from pyspark.sql import SparkSession
+
+            lex = self.lexicon.entries()
+            summed = {tok: int(sum(lex.get(w.lower(), 0) for w in words))
+                      for tok, words in self.contractions.entries().items()}
+            self.contraction_polarity = lookup_from_dict(SparkSession.getActiveSession(), summed, "int")
 
     @classmethod
     def from_tables(cls, lexicon: DataFrame, contractions: DataFrame | None = None,
@@ -75,7 +85,8 @@ class LexiconScorer:
         return T.expand_tokens(self.raw_tokens(sentence), self.contractions)
 
     def sentence_class(self, sentence: Column) -> Column:
-        return T.class_from_polarity(T.polarity_sum(self.words(sentence), self.lexicon))
+        total = T.token_polarity_sum(self.raw_tokens(sentence), self.lexicon, self.contraction_polarity)
+        return T.class_from_polarity(total)
 
     def scored_sentences(self, text: Column) -> Column:
         """array<struct<sentence, n_chars, sentiment_class>> in text order."""

@@ -106,7 +106,7 @@ def trend_job(scored: DataFrame, requested: DataFrame | None, strict: bool = Fal
     ``requested`` limits and checks the parties; None reports every party.
     """
     if requested is not None:
-        scored = scored.join(requested.select("party"), "party", "left_semi")
+        scored = keep_parties(scored, requested, col="party")
     daily = S.daily_mean(scored)
     model = reuse(group_trends(daily, "party", seed, with_series=write_documents is not None))
     if requested is not None:

@@ -126,3 +126,13 @@ def test_joined_lexicon_path_matches_inline_path(spark, sf0001):
     sa = sentence_rows(posts.select("id", "tweet"), inline, "tweet", keys)
     sb = sentence_rows(posts.select("id", "tweet"), joined, "tweet", keys)
     assert norm(sa) == norm(sb.select(*sa.columns))
+
+
+def test_lookup_from_code_matches_lookup_from_table(spark):
+    from civicpulse.functions.lookup import inline_lookup, lookup_from_dict
+
+    entries = {f"w{i}": i for i in range(50)}
+    a = lookup_from_dict(spark, entries, "int")
+    b = inline_lookup(spark.createDataFrame(list(entries.items()), "k string, v int"), "k", "v", "int")
+    for k in ("w0", "w7", "w49", "x"):
+        assert one(spark, a.get(F.lit(k))) == one(spark, b.get(F.lit(k))) == entries.get(k)
