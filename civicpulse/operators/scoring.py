@@ -132,14 +132,23 @@ def band(score: Column) -> Column:
 
 # --- DataFrame steps ----------------------------------------------------------------------
 
+_SHUFFLING_NODES = ("Join", "Aggregate", "Window", "Repartition", "Sort ", "Deduplicate", "Distinct")
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin a small input over all task slots before text work.
 
-    A large input already has many file splits and is left alone (no
-    shuffle); a few big row groups would otherwise leave cores idle.
+    Only plain scans are considered: a large input already has many file
+    splits and is left alone (no shuffle), while a few big row groups would
+    otherwise leave cores idle.  Plans that already shuffle are parallel
+    enough and are not inspected, since counting their partitions would run
+    their shuffles early.
     """
     if df.isStreaming:
         return df
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    if any(node in plan for node in _SHUFFLING_NODES):
+        return df
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < slots:
         return df.repartition(slots)
