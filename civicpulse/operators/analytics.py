@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 
 from civicpulse.functions import text as T
 from civicpulse.operators.scoring import UNSCORED, LexiconScorer, band, spread
+from civicpulse.session import reuse
+
+# Largest row count of a small side that is broadcast after it was counted.
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def account_daily(scored: DataFrame) -> DataFrame:
@@ -98,9 +102,14 @@ def most_negative(scored: DataFrame, k: int = 10, texts: DataFrame | None = None
     rows = latest.select("party", "id", F.col("p.sentiment").alias("sentiment"),
                          F.col("p.ingested_at").alias("ingested_at"))
     rows = rows.where(F.col("sentiment") != F.lit(UNSCORED))
-    winners = top_k(rows, ["party"], [F.col("sentiment").asc(), F.col("id").asc()], k)
+    winners = reuse(top_k(rows, ["party"], [F.col("sentiment").asc(), F.col("id").asc()], k))
     source = (texts if texts is not None else scored).select(
         "id", "ingested_at", "party", F.col("tweet").alias("text"))
+    # The winners are written once and counted: under the bound they are
+    # broadcast, so the texts are matched where they are read and never
+    # shuffled; above it the join strategy is left to adaptive execution.
+    if winners.count() <= MAX_BROADCAST_ROWS:
+        winners = F.broadcast(winners)
     # Copies with equal id and ingested_at are identical, so any matching copy gives the text.
     found = winners.join(source, ["party", "id", "ingested_at"], "left")
     return found.groupBy("party", "rank").agg(

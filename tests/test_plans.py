@@ -40,10 +40,15 @@ def test_scoring_shuffles_only_partial_aggregates(spark, sf0001, scored_tracked)
 
 
 def test_top_k_is_limited_before_the_shuffle(spark, sf0001):
-    text = plan(J.most_negative_posts(spark, sf0001))
+    text = plan(A.top_tags(J.posts(spark, sf0001)))
     assert "WindowGroupLimit" in text
 
 
+def test_top_texts_are_joined_without_shuffling_texts(spark, sf0001):
+    text = plan(J.most_negative_posts(spark, sf0001))
+    assert "BroadcastHashJoin" in text
+
+
 def test_lookup_tables_are_constants_in_the_plan(scored_tracked):
     text = plan(scored_tracked)
     assert "BroadcastExchange" not in text and "Join" not in text
