@@ -68,7 +68,7 @@ def fit_sentence_model(training: DataFrame, path: str | None = None,
     fitted = sentence_pipeline(num_features).fit(training)
     model = PipelineModel(stages=[*fitted.stages, label_stage(labels)])
     if path:
-        model.write().overwrite().save(path)
+        model.write().save(path)
     return model
 
 

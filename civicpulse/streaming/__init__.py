@@ -1,6 +1,8 @@
 """Structured Streaming versions of scoring, daily means and crawl ingestion.
 
 Each job keeps its progress in a checkpoint folder, so a stopped job resumes
-where it stopped, and writes its output so that a replayed micro-batch
-replaces, rather than repeats, what it wrote before.
+where it stopped.  Scored posts go to Spark's file sink, which commits each
+micro-batch exactly once; the foreach-batch jobs write every attempt at a
+batch to a fresh folder and their readers use one attempt per batch, so a
+replayed batch is never counted twice and nothing is overwritten.
 """

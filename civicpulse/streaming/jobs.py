@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,6 +20,27 @@ def _trigger(writer, available_now: bool, interval: str | None):
     return writer.trigger(processingTime=interval or "1 minute")
 
 
+def batch_folder(table: str, batch_id: int) -> str:
+    """A fresh folder for one attempt at one micro-batch.
+
+    A replayed batch writes a new attempt instead of replacing the old one;
+    all finished attempts of a batch hold the same rows, and readers use one.
+    """
+    return f"{table.rstrip('/')}/batch={batch_id:09d}/attempt={uuid.uuid4().hex}"
+
+
+def read_batches(spark: SparkSession, table: str) -> DataFrame:
+    """All rows written by a micro-batch job into ``table``, one attempt per batch.
+
+    Only committed attempts have visible files, so a failed attempt adds
+    nothing; of several committed attempts the smallest name is used.
+    """
+    rows = spark.read.option("basePath", table).parquet(f"{table.rstrip('/')}/batch=*/attempt=*")
+    rows = rows.withColumn("_batch", F.col("batch")).withColumn("_attempt", F.col("attempt").cast("string"))
+    chosen = rows.groupBy("_batch").agg(F.min("_attempt").alias("_attempt"))
+    return rows.join(chosen, ["_batch", "_attempt"]).drop("_batch", "_attempt", "batch", "attempt")
+
+
 def posts_stream(spark: SparkSession, source: str, fmt: str = "parquet", fields=None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     schema = POSTS_SCHEMA if fields is None else schema_of(fields)
@@ -59,8 +82,7 @@ def start_daily_means(spark: SparkSession, source: str, store: str, checkpoint:
         F.sum("sentiment").alias("total"), F.count(F.lit(1)).alias("n_posts"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")) \
-            .write.mode("overwrite").parquet(f"{store.rstrip('/')}/batch={batch_id:09d}")
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.parquet(batch_folder(store, batch_id))
 
     writer = (sums.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))
@@ -69,7 +91,7 @@ def start_daily_means(spark: SparkSession, source: str, store: str, checkpoint:
 
 def read_daily_means(spark: SparkSession, store: str) -> DataFrame:
     """The current daily means: each (party, date)'s row from the newest batch."""
-    rows = spark.read.parquet(f"{store.rstrip('/')}/batch=*")
+    rows = read_batches(spark, store)
     latest = rows.groupBy("party", "date").agg(
         F.max_by(F.struct("total", "n_posts"), F.col("batch_id")).alias("r"))
     return latest.select("party", "date", (F.col("r.total") / F.col("r.n_posts")).alias("sentiment"),
@@ -82,8 +104,8 @@ def start_line_ingest(spark: SparkSession, source: str, accepted: str, quarantin
     """Ingest crawl files as they arrive into the posts and quarantine tables.
 
     A file is read whole within one micro-batch, so line numbers are rebuilt
-    per batch.  Each batch writes its own folder in both tables, replaced if
-    the batch is replayed, so no line is written twice after a restart.
+    per batch.  Each batch writes its own folder in both tables, and readers
+    use one attempt per batch, so no line appears twice after a restart.
     """
     raw = raw_lines(spark, source, glob, stream=True)
     if max_files_per_trigger:
@@ -98,15 +120,10 @@ def start_line_ingest(spark: SparkSession, source: str, accepted: str, quarantin
         try:
             lines = number_lines(batch, root)
             good, bad = I.ingest(lines)
-            good.write.mode("overwrite").parquet(f"{accepted.rstrip('/')}/batch={batch_id:09d}")
-            bad.write.mode("overwrite").parquet(f"{quarantine.rstrip('/')}/batch={batch_id:09d}")
+            good.write.parquet(batch_folder(accepted, batch_id))
+            bad.write.parquet(batch_folder(quarantine, batch_id))
         finally:
             batch.unpersist()
 
     writer = raw.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()
-
-
-def read_batches(spark: SparkSession, table: str) -> DataFrame:
-    """All rows written by a foreachBatch job into ``table``."""
-    return spark.read.parquet(f"{table.rstrip('/')}/batch=*")

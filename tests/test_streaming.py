@@ -70,3 +70,13 @@ def test_line_ingest_stream_matches_batch(spark, scratch):
     assert sorted(map(tuple, SJ.read_batches(spark, f"{out}/posts").collect())) == sorted(map(tuple, good.collect()))
     assert sorted(map(tuple, SJ.read_batches(spark, f"{out}/quarantine").collect())) == sorted(
         map(tuple, bad.collect()))
+
+
+def test_replayed_batch_is_read_once(spark, scratch):
+    table = os.path.join(scratch, "t")
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    for _ in range(2):  # the same batch written twice, as after a restart
+        rows.write.parquet(SJ.batch_folder(table, 0))
+    rows.where("k = 1").write.parquet(SJ.batch_folder(table, 1))
+    got = sorted(map(tuple, SJ.read_batches(spark, table).collect()))
+    assert got == [(1, "a"), (1, "a"), (2, "b")]
