@@ -389,6 +389,102 @@ SCORE_JSON_LINES = (
     + "\nSELECT file, line_no, party, date, weighted AS sentiment FROM post"
 )
 
+EXPAND_CONTRACTIONS = f"""WITH {SCORING_CTE},
+ex AS (
+  SELECT tok.post_row, tok.sentence_idx, tok.token_idx,
+         CASE WHEN contr.token IS NULL THEN [tok.token] ELSE contr.expansion END AS ws,
+         contr.token IS NOT NULL AS hit
+  FROM tok LEFT JOIN contr ON tok.token = contr.token
+),
+per AS (
+  SELECT post_row, sentence_idx, flatten(list(ws ORDER BY token_idx)) AS tokens, count(*) FILTER (WHERE hit) AS n
+  FROM ex GROUP BY post_row, sentence_idx
+)
+SELECT base.id, CAST(sent.sentence_idx AS INTEGER) AS sentence_idx,
+       coalesce(per.tokens, []) AS tokens, CAST(coalesce(per.n, 0) AS INTEGER) AS n_expanded
+FROM sent JOIN base USING (post_row) LEFT JOIN per USING (post_row, sentence_idx)"""
+
+SENTENCE_TABLE = f"""WITH {SCORING_CTE}
+SELECT base.id,
+       CASE WHEN base.partei IS NOT NULL AND base.day IS NOT NULL THEN base.partei END AS party,
+       CASE WHEN base.partei IS NOT NULL AND base.day IS NOT NULL THEN base.day END AS date,
+       CAST(cls.sentence_idx AS INTEGER) AS sentence_idx, cls.sentence, cls.n_chars, cls.sentiment_class
+FROM cls JOIN base USING (post_row)"""
+
+TRAINING_FRAME = (f"WITH {SCORING_CTE}{DAILY_CTE}\n"
+                  "SELECT party, (date - DATE '1970-01-01') / 1000e0 AS features, date AS dateformats, "
+                  "sentiment AS label, [(date - DATE '1970-01-01') / 1000e0] AS transformed_features FROM daily")
+
+SERIES_ARRAYS = (f"WITH {SCORING_CTE}{DAILY_CTE}\n"
+                 "SELECT party, list((date - DATE '1970-01-01') / 1000e0 ORDER BY date) AS features, "
+                 "list(sentiment ORDER BY date) AS sentiments FROM daily GROUP BY party")
+
+PREVIEW = (f"WITH {SCORING_CTE}{DAILY_CTE},\n"
+           "top AS (SELECT *, row_number() OVER (ORDER BY party, date) AS rank FROM daily)\n"
+           "SELECT CAST(rank AS INTEGER) AS rank, 'party: ' || party || chr(10) || 'date: ' || strftime(date, '%Y-%m-%d') "
+           "|| chr(10) || 'sentiment: ' || CAST(sentiment AS VARCHAR) || chr(10) AS block FROM top WHERE rank <= 10")
+
+_TRACKED_TREND = (
+    f"WITH {SCORING_CTE}{TRACKED_CTE},\n"
+    "daily AS (SELECT party, date, avg(sentiment) AS sentiment, count(*) AS n_posts FROM scored "
+    "WHERE party IN (SELECT party FROM tracked) GROUP BY party, date)"
+    f"{TREND_CTE}"
+)
+
+PACK_SERIES = _TRACKED_TREND + """,
+docs AS (
+  SELECT 'labels' AS kind, d.party, list(strftime(d.date, '%Y-%m-%d') ORDER BY d.date) AS dates,
+         list(d.y ORDER BY d.date) AS "values"
+  FROM d GROUP BY d.party
+  UNION ALL
+  SELECT 'predictions', d.party, list(strftime(d.date, '%Y-%m-%d') ORDER BY d.date),
+         list(r.slope * d.x + r.intercept ORDER BY d.date)
+  FROM d JOIN report r ON r.party = d.party GROUP BY d.party
+)
+SELECT kind, party, dates, "values" FROM docs"""
+
+UNION_SERIES = PACK_SERIES
+
+FORECAST_REPUTATION = _TRACKED_TREND + """
+SELECT r.party, CAST(g.day AS DATE) AS date, r.slope * ((CAST(g.day AS DATE) - DATE '1970-01-01') / 1000e0) + r.intercept AS prediction,
+       d.party IS NOT NULL AS observed
+FROM report r CROSS JOIN generate_series(DATE '2021-01-01', DATE '2021-12-31', INTERVAL 1 DAY) AS g(day)
+LEFT JOIN daily d ON d.party = r.party AND d.date = CAST(g.day AS DATE)"""
+
+PARTY_COVERAGE = f"""WITH {SCORING_CTE}{TRACKED_CTE}
+SELECT t.party, count(s.party) AS n_posts, count(s.party) > 0 AS has_posts
+FROM tracked t LEFT JOIN scored s ON s.party = t.party GROUP BY t.party"""
+
+ACCOUNT_TREND = (
+    f"WITH {SCORING_CTE},\n"
+    "daily AS (SELECT CAST(user_id AS VARCHAR) AS party, day AS date, avg(weighted) AS sentiment, count(*) AS n_posts "
+    "FROM post WHERE day IS NOT NULL GROUP BY 1, 2)"
+    f"{TREND_CTE}\n"
+    "SELECT CAST(party AS BIGINT) AS user_id, grid_index, slope, rmse, increased, n_days FROM report"
+)
+
+HASHTAG_TREND = (
+    f"WITH {SCORING_CTE},\n"
+    "kept AS (SELECT day AS date, weighted AS sentiment, hashtags FROM post WHERE day IS NOT NULL),\n"
+    f"tags AS (SELECT date, sentiment, unnest({_TAGS}) AS tag FROM kept),\n"
+    "daily AS (SELECT tag AS party, date, avg(sentiment) AS sentiment, count(*) AS n_posts FROM tags GROUP BY 1, 2)"
+    f"{TREND_CTE}\n"
+    "SELECT party AS tag, grid_index, slope, rmse, increased, n_days FROM report"
+)
+
+PARTY_REPUTATION_FROM_FILES = (
+    f"WITH {LINES_CTE},\n"
+    + scoring_cte("SELECT row_number() OVER () AS post_row, file, line_no, partei_d AS party, day AS date, "
+                  "tweet_d AS tweet FROM lines WHERE reason IS NULL")
+    + f"{TRACKED_CTE},\n"
+    "daily AS (SELECT party, date, avg(weighted) AS sentiment, count(*) AS n_posts FROM post "
+    "WHERE party IN (SELECT party FROM tracked) GROUP BY party, date)"
+    f"{TREND_CTE}\nSELECT {REPORT_COLUMNS} FROM report"
+)
+
+WRITE_RESULT_DOCUMENTS = PACK_SERIES
+UPSERT_RESULT_DOCUMENTS = PACK_SERIES
+
 QUERIES = {
     "score_stored_posts": SCORE_STORED_POSTS,
     "daily_mean": DAILY_MEAN,
@@ -436,6 +532,19 @@ QUERIES = {
     "invalid_post_lines": INVALID_POST_LINES,
     "ingest_post_lines": INGEST_POST_LINES,
     "score_json_lines": SCORE_JSON_LINES,
+    "expand_contractions": EXPAND_CONTRACTIONS,
+    "sentence_table": SENTENCE_TABLE,
+    "training_frame": TRAINING_FRAME,
+    "series_arrays": SERIES_ARRAYS,
+    "preview": PREVIEW,
+    "pack_series": PACK_SERIES,
+    "union_series": UNION_SERIES,
+    "forecast_reputation": FORECAST_REPUTATION,
+    "party_coverage": PARTY_COVERAGE,
+    "account_trend": ACCOUNT_TREND,
+    "hashtag_trend": HASHTAG_TREND,
+    "write_result_documents": WRITE_RESULT_DOCUMENTS,
+    "upsert_result_documents": UPSERT_RESULT_DOCUMENTS,
 }
 
 
