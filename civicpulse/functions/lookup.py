@@ -52,6 +52,10 @@ class InlineLookup:
     def contains(self, key: Column) -> Column:
         return self.get(key).isNotNull()
 
+    def map_values(self, fn, value_type: str) -> "InlineLookup":
+        """The same keys in the same buckets, with each value replaced by ``fn(value)``."""
+        return InlineLookup([{k: fn(v) for k, v in b.items()} for b in self.buckets], value_type)
+
     def entries(self) -> dict:
         """All entries as a dict (the table is small by construction)."""
         out: dict = {}

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from civicpulse.functions import text as T
 from civicpulse.functions.dates import parse_day
-from civicpulse.functions.lookup import DEFAULT_MAX_ENTRIES, InlineLookup, LookupTooLarge, lookup_from_dict
+from civicpulse.functions.lookup import DEFAULT_MAX_ENTRIES, InlineLookup, LookupTooLarge
 from civicpulse.operators.lexicon import clean_lexicon, contraction_lookup, lexicon_lookup
 
 UNSCORED = -1.0
@@ -53,12 +53,11 @@ class LexiconScorer:
 
     def __post_init__(self):
         if self.lexicon is not None and self.contractions is not None and self.contraction_polarity is None:
-            from pyspark.sql import SparkSession
-
+            # Each contraction's polarity is the sum over the words it stands for,
+            # held in the same buckets as the contraction table itself.
             lex = self.lexicon.entries()
-            summed = {tok: int(sum(lex.get(w.lower(), 0) for w in words))
-                      for tok, words in self.contractions.entries().items()}
-            self.contraction_polarity = lookup_from_dict(SparkSession.getActiveSession(), summed, "int")
+            self.contraction_polarity = self.contractions.map_values(
+                lambda words: int(sum(lex.get(w.lower(), 0) for w in words)), "int")
 
     @classmethod
     def from_tables(cls, lexicon: DataFrame, contractions: DataFrame | None = None,
