@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicpulse.functions import text as T
+from civicpulse.operators.scoring import spread
 
 DEFAULT_FEATURES = 1 << 18
 
@@ -83,3 +84,21 @@ def classify(model: PipelineModel, rows: DataFrame, text_col: str = "sentence",
     scored = model.transform(staged)
     keep = [c for c in rows.columns] + [F.col("class_label").cast("int").alias(out_col)]
     return scored.select(*keep)
+
+
+def model_scored_posts(base: DataFrame, model: PipelineModel, contr=None, keys=("party", "date")) -> DataFrame:
+    """Weighted post scores with classes from ``model``; -1 for posts without sentences.
+
+    Sentences are classified one row each (the model is applied in bulk by
+    MLlib), then rolled up per post; only sentence rows cross the shuffle.
+    """
+    rows = spread(base).withColumn("_post", F.monotonically_increasing_id())
+    sents = rows.select("_post", *keys, F.posexplode_outer(T.sentences(F.col("tweet"))).alias("sentence_idx", "sentence"))
+    classed = classify(model, sents.fillna({"sentence": ""}).withColumn(
+        "_has", F.col("sentence_idx").isNotNull()), "sentence", contr)
+    n = T.utf16_length(F.col("sentence"))
+    c = F.when(F.col("_has"), F.col("sentiment_class"))
+    per_post = classed.groupBy("_post", *keys).agg(
+        F.sum(c * F.when(F.col("_has"), n)).alias("num"), F.sum(F.when(F.col("_has"), n)).alias("den"))
+    return per_post.select(*keys, F.coalesce(F.try_divide(F.col("num").cast("double"), F.col("den").cast("double")),
+                                             F.lit(-1.0)).alias("sentiment"))

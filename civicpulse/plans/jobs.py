@@ -147,26 +147,12 @@ def party_reputation_model(spark: SparkSession, folder: str) -> DataFrame:
     requested = R.tracked_parties(read_table(spark, folder, "parties"))
     base = posts_with_days(R.keep_parties(posts(spark, folder), requested).select(
         "id", "partei", "created_at", "tweet"))
-    scored = model_scored_posts(base, model, contr)
+    scored = MD.model_scored_posts(base, model, contr)
     out = scratch_path(spark, "documents")
     report = R.trend_job(scored, requested, write_documents=D.collection_writer(f"{out}/labels", f"{out}/predictions"))
     return report.select("party", "grid_index", "slope", "rmse", "increased", "n_days")
 
 
-def model_scored_posts(base: DataFrame, model, contr, keys=("party", "date")) -> DataFrame:
-    """Weighted post scores with classes from ``model``; -1 for posts without sentences."""
-    rows = spread(base).withColumn("_post", F.monotonically_increasing_id())
-    sents = rows.select("_post", *keys, F.posexplode_outer(T.sentences(F.col("tweet"))).alias("sentence_idx", "sentence"))
-    classed = MD.classify(model, sents.fillna({"sentence": ""}).withColumn(
-        "_has", F.col("sentence_idx").isNotNull()), "sentence", contr)
-    n = T.utf16_length(F.col("sentence"))
-    c = F.when(F.col("_has"), F.col("sentiment_class"))
-    per_post = classed.groupBy("_post", *keys).agg(
-        F.sum(c * F.when(F.col("_has"), n)).alias("num"), F.sum(F.when(F.col("_has"), n)).alias("den"))
-    return per_post.select(*keys, F.coalesce(F.try_divide(F.col("num").cast("double"), F.col("den").cast("double")),
-                                             F.lit(-1.0)).alias("sentiment"))
-
-
 def sentence_class_model(spark: SparkSession, folder: str) -> DataFrame:
     """Train on labelled sentences, save the model, classify every post sentence."""
     contr = contraction_lookup(read_table(spark, folder, "contractions"), "de")

@@ -31,3 +31,12 @@ def test_model_laws_on_labelled_sentences(spark, sf001, scratch):
     again = MD.classify(model, variants, "sentence").select("sentence_id", F.col("sentiment_class").alias("c2"))
     same = pred.join(again, "sentence_id").where(F.col("sentiment_class") != F.col("c2")).count()
     assert same == 0
+
+
+def test_model_job_keeps_rows_and_days_of_the_lexicon_job(spark, sf0001):
+    from civicpulse.plans import jobs as J
+
+    lexicon_rows = {r["party"]: r["n_days"] for r in J.party_reputation(spark, sf0001).collect()}
+    model_rows = {r["party"]: r for r in J.party_reputation_model(spark, sf0001).collect()}
+    assert {p: r["n_days"] for p, r in model_rows.items()} == lexicon_rows
+    assert all(isinstance(r["increased"], bool) and r["rmse"] >= 0 for r in model_rows.values())

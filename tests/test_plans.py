@@ -1,7 +1,6 @@
 """Plan shapes that matter at scale."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from civicpulse.operators import analytics as A
 from civicpulse.operators import series as S
