@@ -172,7 +172,10 @@ def score_stored_posts_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sentence_table(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Write every post sentence with its class, party and date; return the written table."""
+    """Write every post sentence with its class, party and date; return the written table.
+
+    Sentences of rows the scoring job drops keep a null party and date.
+    """
     p = posts(spark, folder).select("id", "partei", "created_at", "tweet")
     keyed = p.withColumns({
         "party": F.when(parse_day(F.col("created_at")).isNotNull(), F.col("partei")),
@@ -180,8 +183,10 @@ def sentence_table(spark: SparkSession, folder: str, out: str | None = None) ->
     })
     rows = sentence_rows(keyed, scorer(spark, folder), "tweet", ["id", "party", "date"])
     target = out or scratch_path(spark, "sentences")
-    rows.write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
+    # Partitioned by day, so later jobs over a date range read only those days.
+    rows.write.mode("errorifexists").partitionBy("date").parquet(target)
+    stored = spark.read.parquet(target).withColumn("date", F.col("date").cast("date"))
+    return stored.select(*rows.columns)
 
 
 def split_sentences(spark: SparkSession, folder: str) -> DataFrame:
