@@ -137,3 +137,28 @@ def test_validation_rmse_matches_direct_computation(spark):
         assert approx(c["validation_rmse"], mse ** 0.5, 1e-7)
     assert moments["n_days"] == len(values)
     assert sum(1 for c in cands if c["chosen"]) == 1
+
+
+def test_random_series_match_mllib(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import LinearRegression
+
+    @settings(max_examples=5, deadline=None)
+    @given(st.lists(st.floats(min_value=-1.0, max_value=4.0, allow_nan=False), min_size=3, max_size=40)
+           .filter(lambda v: max(v) - min(v) > 1e-3))
+    def check(values):
+        daily = daily_frame(spark, {"P": values})
+        ours = grid_by_index(spark, {"P": values})
+        frame = VectorAssembler(inputCols=["x"], outputCol="features").transform(
+            daily.select((F.unix_date("date") / 1000.0).alias("x"), F.col("sentiment").alias("label")))
+        xs = [r["x"] for r in frame.select("x").collect()]
+        for gi, (reg, fi, a) in enumerate(TR.GRID):
+            m = LinearRegression(regParam=reg, elasticNetParam=a, fitIntercept=fi).fit(frame)
+            mine = ours[("P", gi)]
+            for x in (xs[0], xs[-1]):
+                theirs = m.coefficients[0] * x + m.intercept
+                assert abs(mine["slope"] * x + mine["intercept"] - theirs) < 1e-5, (gi, values)
+
+    check()
