@@ -18,6 +18,26 @@ RECOMMENDED_CONF = {
 }
 
 
+def scale_conf(input_bytes: int, target_partition_bytes: int = 256 << 20,
+               max_shuffle_partitions: int = 20_000) -> dict:
+    """Settings sized to an input of ``input_bytes``.
+
+    Scoring is a projection, so its memory per task is one post's sentence
+    array; the split size only sets the number of scan tasks.  The shuffles
+    carry partial aggregates, far smaller than the input, so the initial
+    shuffle partition count is set for the largest one (per-account or
+    per-tag days) and adaptive execution coalesces the rest.
+    """
+    partitions = max(200, min(max_shuffle_partitions, input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes // 2),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes // 2),
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "civicpulse", conf: dict | None = None) -> SparkSession:
     builder = SparkSession.builder.appName(app_name)
     if master:
