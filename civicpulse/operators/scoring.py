@@ -224,25 +224,35 @@ def with_scores(df: DataFrame, scorer: LexiconScorer, text_col: str = "tweet",
     return out if keep_sentences else out.drop(ss)
 
 
-def posts_with_days(posts: DataFrame, keep_null_party: bool = False) -> DataFrame:
+def posts_with_days(posts: DataFrame, keep_null_party: bool = False, strict: bool = False) -> DataFrame:
     """Stored posts with ``party`` (partei as stored) and ``date`` (from created_at).
 
     Rows whose created_at does not start with a real day are dropped, and so
-    are rows without a party unless ``keep_null_party``.
+    are rows without a party unless ``keep_null_party``.  With ``strict`` such
+    rows fail the job instead, naming the post id.
     """
     out = posts.withColumns({"party": F.col("partei"), "date": parse_day(F.col("created_at"))})
     cond = F.col("date").isNotNull()
     if not keep_null_party:
         cond = cond & F.col("party").isNotNull()
+    if strict:
+        msg = F.concat(F.lit("stored post without a party or a readable day: id "),
+                       F.coalesce(F.col("id").cast("string"), F.lit("null")))
+        return out.where(F.when(~cond, F.raise_error(msg)).isNull())
     return out.where(cond)
 
 
 def score_stored_posts(posts: DataFrame, scorer: LexiconScorer, keep_null_party: bool = False,
-                       extra_cols: tuple[str, ...] = (), rollups: tuple[str, ...] = ("weighted",)) -> DataFrame:
-    """One scored post per kept row of posts: id, party, date, sentiment (+ extras)."""
+                       extra_cols: tuple[str, ...] = (), rollups: tuple[str, ...] = ("weighted",),
+                       strict: bool = False) -> DataFrame:
+    """One scored post per kept row of posts: id, party, date, sentiment (+ extras).
+
+    ``strict`` fails on rows without a party or a readable day instead of
+    dropping them.
+    """
     extras = [c for c in dict.fromkeys(extra_cols) if c not in ("id", "partei", "created_at")]
     picked = posts.select("id", "partei", "created_at", F.col("tweet").alias("_text"), *extras)
-    base = posts_with_days(picked, keep_null_party).drop("created_at", "partei")
+    base = posts_with_days(picked, keep_null_party, strict).drop("created_at", "partei")
     scored = with_scores(spread(base), scorer, "_text", rollups)
     cols = [F.col("id"), F.col("party"), F.col("date"), F.col("weighted").alias("sentiment")]
     cols += [F.col(r) for r in rollups if r != "weighted"]

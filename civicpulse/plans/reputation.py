@@ -87,32 +87,36 @@ def report_columns(model: DataFrame, group_col: str = "party") -> DataFrame:
 
 def party_reputation(posts: DataFrame, parties: DataFrame, scorer: LexiconScorer,
                      strict: bool = False, seed: int = TR.DEFAULT_SEED,
-                     write_documents=None) -> DataFrame:
+                     write_documents=None, drop_unscored: bool = False) -> DataFrame:
     """The whole job over stored posts, for the tracked parties.
 
     ``write_documents``, when given, is called with the labels and the
     predictions documents (two DataFrames) before the report is returned.
-    Requested parties without posts are logged (or raise with ``strict``).
+    Requested parties without posts are logged; with ``strict`` they fail the
+    job, and so does a tracked party's post without a readable day.
+    ``drop_unscored`` leaves posts without sentences (score -1) out of the
+    daily means instead of counting them.
     """
     requested = tracked_parties(parties)
-    scored = score_stored_posts(keep_parties(posts, requested), scorer)
-    return trend_job(scored, requested, strict=strict, seed=seed, write_documents=write_documents)
+    scored = score_stored_posts(keep_parties(posts, requested), scorer, strict=strict)
+    return trend_job(scored, requested, strict=strict, seed=seed, write_documents=write_documents,
+                     drop_unscored=drop_unscored)
 
 
 def trend_job(scored: DataFrame, requested: DataFrame | None, strict: bool = False,
-              seed: int = TR.DEFAULT_SEED, write_documents=None) -> DataFrame:
+              seed: int = TR.DEFAULT_SEED, write_documents=None, drop_unscored: bool = False) -> DataFrame:
     """Scored posts (party, date, sentiment) to the per-party report.
 
     ``requested`` limits and checks the parties; None reports every party.
     """
     if requested is not None:
         scored = keep_parties(scored, requested, col="party")
-    daily = S.daily_mean(scored)
+    daily = S.daily_mean(scored, drop_unscored=drop_unscored)
     model = reuse(group_trends(daily, "party", seed, with_series=write_documents is not None))
     if requested is not None:
         cov = coverage(requested, model.select("party", "n_posts"), strict=strict)
         missing = [r["party"] for r in cov.where(~F.col("has_posts")).limit(1000).collect()]
-        if missing:
+        if missing:  # reported here; strict mode has already failed in coverage()
             log.warning("requested parties without scored posts: %s", ", ".join(sorted(missing)))
     if write_documents is not None:
         docs = S.pack_documents(model)

@@ -46,3 +46,29 @@ def test_tweets_view_returns_every_stored_row(spark, sf0001):
     register_tweets_view(posts)
     assert spark.sql("SELECT count(*) FROM tweets").first()[0] == read_table(spark, sf0001, "posts").count()
     assert J.sql_view(spark, sf0001).columns == ["id", "created_at", "tweet", "partei", "user_id", "ingested_at"]
+
+
+def test_strict_scoring_fails_on_undatable_stored_posts(spark):
+    import datetime as dt
+
+    from civicpulse.operators.scoring import LexiconScorer, score_stored_posts
+    from tests.helpers import lexicon, make_posts
+
+    sc = LexiconScorer.from_tables(lexicon(spark, [("gut", 1)]))
+    rows = [{"id": 1, "partei": "A", "created_at": "2021-03-01 10:00:00 CET", "tweet": "Gut.",
+             "ingested_at": dt.datetime(2021, 3, 1)},
+            {"id": 2, "partei": "A", "created_at": "01.03.2021 10:00", "tweet": "Gut.",
+             "ingested_at": dt.datetime(2021, 3, 1)}]
+    posts = make_posts(spark, rows)
+    assert score_stored_posts(posts, sc).count() == 1
+    with pytest.raises(Exception, match="readable day: id 2"):
+        score_stored_posts(posts, sc, strict=True).collect()
+
+
+def test_drop_unscored_changes_only_the_means(spark, sf0001):
+    posts = J.posts(spark, sf0001)
+    parties = read_table(spark, sf0001, "parties")
+    sc = J.scorer(spark, sf0001)
+    a = {r["party"]: r for r in R.party_reputation(posts, parties, sc).collect()}
+    b = {r["party"]: r for r in R.party_reputation(posts, parties, sc, drop_unscored=True).collect()}
+    assert set(b) <= set(a)
