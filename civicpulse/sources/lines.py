@@ -22,15 +22,18 @@ def qualified(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(p).toString()
 
 
-def raw_lines(spark: SparkSession, root: str, glob: str = "*.jsonl", stream: bool = False) -> DataFrame:
-    """Lines under ``root`` (recursively) with their file path and block start."""
-    reader = spark.readStream if stream else spark.read
-    df = (
-        reader.format("text")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", glob)
-        .load(root)
-    )
+def raw_lines(spark: SparkSession, root: str, glob: str = "*.jsonl", stream: bool = False,
+              max_files_per_trigger: int | None = None) -> DataFrame:
+    """Lines under ``root`` (recursively) with their file path and block start.
+
+    With ``stream`` the folder is read as a stream of arriving files, at most
+    ``max_files_per_trigger`` files per micro-batch when given.
+    """
+    reader = (spark.readStream if stream else spark.read).format("text") \
+        .option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
+    if stream and max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    df = reader.load(root)
     return df.select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
@@ -42,7 +45,9 @@ def number_lines(raw: DataFrame, root_uri: str) -> DataFrame:
     """(file, line_no, value) from raw lines; ``file`` is relative to ``root_uri``.
 
     ``raw`` must come straight from a scan (path, block, value), so that each
-    task's rows are in file order.
+    task's rows are in file order.  The lines are read twice (once to count
+    each block, once to number its lines), which is cheaper than shuffling
+    them to number them in one pass.
     """
     with_rid = raw.withColumn("_rid", F.monotonically_increasing_id())
     blocks = with_rid.groupBy("path", "block").agg(

@@ -107,12 +107,7 @@ def start_line_ingest(spark: SparkSession, source: str, accepted: str, quarantin
     per batch.  Each batch writes its own folder in both tables, and readers
     use one attempt per batch, so no line appears twice after a restart.
     """
-    raw = raw_lines(spark, source, glob, stream=True)
-    if max_files_per_trigger:
-        raw = (spark.readStream.format("text").option("recursiveFileLookup", "true")
-               .option("pathGlobFilter", glob).option("maxFilesPerTrigger", max_files_per_trigger)
-               .load(source).select(F.col("_metadata.file_path").alias("path"),
-                                    F.col("_metadata.file_block_start").alias("block"), F.col("value")))
+    raw = raw_lines(spark, source, glob, stream=True, max_files_per_trigger=max_files_per_trigger)
     root = qualified(spark, source)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
