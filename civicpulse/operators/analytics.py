@@ -241,3 +241,24 @@ def mention_daily(scored: DataFrame) -> DataFrame:
     rows = scored.select("date", "sentiment", F.explode(clean_handles(F.col("mentions"))).alias("account"))
     return rows.groupBy("account", "date").agg(F.avg("sentiment").alias("sentiment"),
                                                F.count(F.lit(1)).alias("n_posts"))
+
+
+def share_of_voice(scored: DataFrame) -> DataFrame:
+    """Per party and day: the party's share of the day's scored posts and its net sentiment.
+
+    Net sentiment is (positive - negative posts) / posts, with positive meaning
+    a score of 3 or more and negative a score above 0 and below 2 (the
+    POSITIVE/VERY_POSITIVE and NEGATIVE/VERY_NEGATIVE bands).  The day total
+    is a window over one day's parties, which the party list bounds.
+    """
+    s = F.col("sentiment")
+    per = scored.groupBy("party", "date").agg(
+        F.count(F.lit(1)).alias("n_posts"),
+        F.count_if(s >= 3).alias("n_positive"),
+        F.count_if((s > 0) & (s < 2)).alias("n_negative"),
+    )
+    day_total = F.sum("n_posts").over(Window.partitionBy("date"))
+    return per.select(
+        "party", "date", "n_posts", (F.col("n_posts") / day_total).alias("share"),
+        ((F.col("n_positive") - F.col("n_negative")) / F.col("n_posts")).alias("net_sentiment"),
+    )

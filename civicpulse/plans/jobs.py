@@ -444,6 +444,11 @@ def engagement_weighted_reputation(spark: SparkSession, folder: str) -> DataFram
     return A.engagement_weighted(scored_posts(spark, folder, extra_cols=("likes_count", "retweets_count")))
 
 
+def share_of_voice(spark: SparkSession, folder: str) -> DataFrame:
+    """Each party's share of the day's scored posts and its net sentiment."""
+    return A.share_of_voice(scored_posts(spark, folder))
+
+
 def mention_daily_reputation(spark: SparkSession, folder: str) -> DataFrame:
     """Mean score of posts mentioning each account, per account and day."""
     return A.mention_daily(scored_posts(spark, folder, keep_null_party=True, extra_cols=("mentions",)))

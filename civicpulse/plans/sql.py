@@ -485,6 +485,14 @@ PARTY_REPUTATION_FROM_FILES = (
 WRITE_RESULT_DOCUMENTS = PACK_SERIES
 UPSERT_RESULT_DOCUMENTS = PACK_SERIES
 
+SHARE_OF_VOICE = f"""WITH {SCORING_CTE},
+per AS (SELECT party, date, count(*) AS n_posts, count(*) FILTER (WHERE sentiment >= 3) AS n_positive,
+               count(*) FILTER (WHERE sentiment > 0 AND sentiment < 2) AS n_negative
+        FROM scored GROUP BY party, date)
+SELECT party, date, n_posts, n_posts / sum(n_posts) OVER (PARTITION BY date) AS share,
+       (n_positive - n_negative) / n_posts AS net_sentiment
+FROM per"""
+
 QUERIES = {
     "score_stored_posts": SCORE_STORED_POSTS,
     "daily_mean": DAILY_MEAN,
@@ -545,6 +553,7 @@ QUERIES = {
     "hashtag_trend": HASHTAG_TREND,
     "write_result_documents": WRITE_RESULT_DOCUMENTS,
     "upsert_result_documents": UPSERT_RESULT_DOCUMENTS,
+    "share_of_voice": SHARE_OF_VOICE,
 }
 
 

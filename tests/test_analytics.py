@@ -106,3 +106,11 @@ def test_lexicon_coverage_same_for_joined_lexicon(spark, sf0001):
     a = A.lexicon_coverage(posts, LexiconScorer.from_tables(lex, contr))
     b = A.lexicon_coverage(posts, LexiconScorer.from_tables(lex, contr, max_entries=5))
     assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str)
+
+
+def test_share_of_voice(spark):
+    d = dt.date(2021, 4, 1)
+    df = spark.createDataFrame([("A", d, 3.5), ("A", d, 1.0), ("A", d, -1.0), ("B", d, 0.0)],
+                               "party string, date date, sentiment double")
+    got = {r["party"]: (r["n_posts"], r["share"], r["net_sentiment"]) for r in A.share_of_voice(df).collect()}
+    assert got == {"A": (3, 0.75, 0.0), "B": (1, 0.25, 0.0)}
