@@ -1,4 +1,4 @@
-"""Structured Streaming versions of scoring, daily means and crawl ingestion.
+"""Structured Streaming versions of scoring, daily means, the tuned trend and crawl ingestion.
 
 Each job keeps its progress in a checkpoint folder, so a stopped job resumes
 where it stopped.  Scored posts go to Spark's file sink, which commits each

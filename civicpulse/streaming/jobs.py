@@ -89,6 +89,41 @@ def start_daily_means(spark: SparkSession, source: str, store: str, checkpoint:
     return _trigger(writer, available_now, interval).start()
 
 
+def start_trend(spark: SparkSession, source: str, store: str, reports: str, checkpoint: str,
+                scorer: LexiconScorer, fmt: str = "parquet", available_now: bool = True,
+                interval: str | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Keep the tuned trend of every party current as posts arrive.
+
+    Each micro-batch updates the daily sums as :func:`start_daily_means`
+    does, then refits every party's line from the whole daily store (one row
+    per party and day, so the refit stays small) and writes the report as a
+    new version of ``reports``; :func:`read_trend` gives the newest.
+    """
+    from civicpulse.plans.reputation import group_trends, report_columns
+    from civicpulse.sinks.store import VersionedStore
+
+    stream = posts_stream(spark, source, fmt, SCORING_FIELDS, max_files_per_trigger)
+    scored = score_stored_posts(stream, scorer)
+    sums = scored.groupBy("party", "date").agg(
+        F.sum("sentiment").alias("total"), F.count(F.lit(1)).alias("n_posts"))
+    versions = VersionedStore(spark, reports)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.parquet(batch_folder(store, batch_id))
+        versions.write(report_columns(group_trends(read_daily_means(spark, store))))
+
+    writer = (sums.writeStream.outputMode("update").foreachBatch(write_batch)
+              .option("checkpointLocation", checkpoint))
+    return _trigger(writer, available_now, interval).start()
+
+
+def read_trend(spark: SparkSession, reports: str) -> DataFrame:
+    """The newest trend report written by :func:`start_trend`."""
+    from civicpulse.sinks.store import VersionedStore
+
+    return VersionedStore(spark, reports).read()
+
+
 def read_daily_means(spark: SparkSession, store: str) -> DataFrame:
     """The current daily means: each (party, date)'s row from the newest batch."""
     rows = read_batches(spark, store)

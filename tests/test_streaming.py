@@ -80,3 +80,18 @@ def test_replayed_batch_is_read_once(spark, scratch):
     rows.where("k = 1").write.parquet(SJ.batch_folder(table, 1))
     got = sorted(map(tuple, SJ.read_batches(spark, table).collect()))
     assert got == [(1, "a"), (1, "a"), (2, "b")]
+
+
+def test_trend_stream_ends_at_the_batch_report(spark, scratch):
+    from civicpulse.plans.reputation import trend_job
+
+    sc = LexiconScorer.from_tables(lexicon(spark, [("gut", 1), ("schlecht", -1)]))
+    src, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    batches = [post_rows(40, 0), post_rows(25, 40), post_rows(10, 3)]
+    for rows in batches:
+        land(spark, src, rows)
+        SJ.start_trend(spark, src, f"{out}/store", f"{out}/reports", f"{out}/cp", sc,
+                       max_files_per_trigger=1).awaitTermination()
+    norm = lambda df: sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in df.collect())
+    batch = trend_job(score_stored_posts(make_posts(spark, sum(batches, [])), sc), requested=None)
+    assert norm(SJ.read_trend(spark, f"{out}/reports")) == norm(batch)
