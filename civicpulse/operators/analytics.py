@@ -262,3 +262,26 @@ def share_of_voice(scored: DataFrame) -> DataFrame:
         "party", "date", "n_posts", (F.col("n_posts") / day_total).alias("share"),
         ((F.col("n_positive") - F.col("n_negative")) / F.col("n_posts")).alias("net_sentiment"),
     )
+
+
+def reply_threads(scored: DataFrame, posts: DataFrame) -> DataFrame:
+    """Per conversation thread with replies: the root post's party and how replies score.
+
+    A reply is a scored row whose conversation_id differs from its own id.
+    The root party is the partei of the thread's first post (the row whose id
+    is the conversation id), from its latest copy; null when the root is not
+    stored.  Both sides are aggregated per thread before they are joined, and
+    every aggregate is partial, so a thread with a huge number of replies
+    costs one partial row per task.
+    """
+    replies = scored.where(F.col("conversation_id") != F.col("id").cast("string"))
+    per_thread = replies.groupBy("conversation_id").agg(
+        F.count(F.lit(1)).alias("n_replies"),
+        F.avg("sentiment").alias("reply_sentiment"),
+        F.min("date").alias("first_reply_date"),
+        F.max("date").alias("last_reply_date"),
+    )
+    roots = posts.where(F.col("conversation_id") == F.col("id").cast("string")).groupBy("conversation_id").agg(
+        F.max_by("partei", "ingested_at").alias("root_party"))
+    return per_thread.join(roots, "conversation_id", "left").select(
+        "conversation_id", "root_party", "n_replies", "reply_sentiment", "first_reply_date", "last_reply_date")

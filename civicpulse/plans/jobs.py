@@ -449,6 +449,13 @@ def share_of_voice(spark: SparkSession, folder: str) -> DataFrame:
     return A.share_of_voice(scored_posts(spark, folder))
 
 
+def reply_thread_reputation(spark: SparkSession, folder: str) -> DataFrame:
+    """How replies to each conversation thread score, with the party of the thread's root post."""
+    p = posts(spark, folder)
+    scored = score_stored_posts(p, scorer(spark, folder), keep_null_party=True, extra_cols=("conversation_id",))
+    return A.reply_threads(scored, p.select("id", "conversation_id", "partei", "ingested_at"))
+
+
 def mention_daily_reputation(spark: SparkSession, folder: str) -> DataFrame:
     """Mean score of posts mentioning each account, per account and day."""
     return A.mention_daily(scored_posts(spark, folder, keep_null_party=True, extra_cols=("mentions",)))

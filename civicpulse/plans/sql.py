@@ -493,6 +493,17 @@ SELECT party, date, n_posts, n_posts / sum(n_posts) OVER (PARTITION BY date) AS
        (n_positive - n_negative) / n_posts AS net_sentiment
 FROM per"""
 
+REPLY_THREAD_REPUTATION = f"""WITH {SCORING_CTE},
+kept AS (SELECT id, conversation_id, day AS date, weighted AS sentiment FROM post WHERE day IS NOT NULL),
+per AS (SELECT conversation_id, count(*) AS n_replies, avg(sentiment) AS reply_sentiment,
+               min(date) AS first_reply_date, max(date) AS last_reply_date
+        FROM kept WHERE conversation_id <> CAST(id AS VARCHAR) GROUP BY conversation_id),
+roots AS (SELECT conversation_id, arg_max(partei, ingested_at) AS root_party
+          FROM posts WHERE conversation_id = CAST(id AS VARCHAR) GROUP BY conversation_id)
+SELECT per.conversation_id, roots.root_party, per.n_replies, per.reply_sentiment, per.first_reply_date,
+       per.last_reply_date
+FROM per LEFT JOIN roots USING (conversation_id)"""
+
 QUERIES = {
     "score_stored_posts": SCORE_STORED_POSTS,
     "daily_mean": DAILY_MEAN,
@@ -554,6 +565,7 @@ QUERIES = {
     "write_result_documents": WRITE_RESULT_DOCUMENTS,
     "upsert_result_documents": UPSERT_RESULT_DOCUMENTS,
     "share_of_voice": SHARE_OF_VOICE,
+    "reply_thread_reputation": REPLY_THREAD_REPUTATION,
 }
 
 

@@ -114,3 +114,16 @@ def test_share_of_voice(spark):
                                "party string, date date, sentiment double")
     got = {r["party"]: (r["n_posts"], r["share"], r["net_sentiment"]) for r in A.share_of_voice(df).collect()}
     assert got == {"A": (3, 0.75, 0.0), "B": (1, 0.25, 0.0)}
+
+
+def test_reply_threads(spark):
+    t = dt.datetime(2021, 4, 1)
+    d = dt.date(2021, 4, 1)
+    scored = spark.createDataFrame(
+        [(1, "1", d, 3.0), (2, "1", d, 1.0), (3, "1", dt.date(2021, 4, 3), 2.0), (5, "9", d, -1.0)],
+        "id long, conversation_id string, date date, sentiment double")
+    posts = spark.createDataFrame(
+        [(1, "1", "SPD", t), (1, "1", "CDU", t + dt.timedelta(days=1)), (2, "1", "AfD", t)],
+        "id long, conversation_id string, partei string, ingested_at timestamp_ntz")
+    got = {r["conversation_id"]: tuple(r)[1:] for r in A.reply_threads(scored, posts).collect()}
+    assert got == {"1": ("CDU", 2, 1.5, d, dt.date(2021, 4, 3)), "9": (None, 1, -1.0, d, d)}
