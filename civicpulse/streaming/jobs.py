@@ -95,9 +95,10 @@ def start_trend(spark: SparkSession, source: str, store: str, reports: str, chec
     """Keep the tuned trend of every party current as posts arrive.
 
     Each micro-batch updates the daily sums as :func:`start_daily_means`
-    does, then refits every party's line from the whole daily store (one row
-    per party and day, so the refit stays small) and writes the report as a
-    new version of ``reports``; :func:`read_trend` gives the newest.
+    does, then refits only the parties whose days changed in that batch,
+    from their rows of the daily store, and upserts them into the report
+    store (a new version keyed by party); :func:`read_trend` gives the
+    newest.  Work per batch follows the changed groups, not all groups.
     """
     from civicpulse.plans.reputation import group_trends, report_columns
     from civicpulse.sinks.store import VersionedStore
@@ -109,8 +110,11 @@ def start_trend(spark: SparkSession, source: str, store: str, reports: str, chec
     versions = VersionedStore(spark, reports)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.parquet(batch_folder(store, batch_id))
-        versions.write(report_columns(group_trends(read_daily_means(spark, store))))
+        folder = batch_folder(store, batch_id)
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.parquet(folder)
+        changed = spark.read.parquet(folder).select("party").distinct()
+        daily = read_daily_means(spark, store).join(changed, "party", "left_semi")
+        versions.upsert(report_columns(group_trends(daily)), ["party"])
 
     writer = (sums.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))
