@@ -56,3 +56,8 @@ def test_lookup_tables_are_constants_in_the_plan(scored_tracked):
 def test_tag_counts_aggregate_partially(spark, sf0001):
     text = plan(A.top_tags(J.posts(spark, sf0001)))
     assert "partial_count" in text
+
+
+def test_sentences_are_scored_once_for_all_rollups(spark, sf0001):
+    text = plan(J.compare_scorers(spark, sf0001))
+    assert text.count("regexp_extract_all(_text") == 1
