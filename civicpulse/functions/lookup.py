@@ -89,35 +89,57 @@ def collect_bounded_values(df: DataFrame, max_entries: int) -> list:
     return [r[0] for r in rows]
 
 
+def inline_lookups(specs: list[tuple], max_entries: int = DEFAULT_MAX_ENTRIES) -> list:
+    """Hold several two-column tables inside the plan, read in one bounded job.
+
+    ``specs`` lists ``(df, key, value, value_type, combine)``.  The tables are
+    read together, each row with Spark's hash of its key and its value as
+    JSON text, at most ``max_entries`` rows per table; the buckets are then
+    laid out with the same hash Spark uses for lookups.  Null keys are
+    ignored.  Keys must be unique unless ``combine(old, new)`` says how to
+    merge repeats.  The result holds one :class:`InlineLookup` per table, or
+    None where a table has more than ``max_entries`` rows.
+    """
+    parts = []
+    for i, (df, key, value, _, _) in enumerate(specs):
+        parts.append(
+            df.where(F.col(key).isNotNull())
+            .select(F.lit(i).alias("_t"), F.col(key).cast("string").alias("_k"),
+                    F.to_json(F.array(F.col(value))).alias("_v"), F.xxhash64(F.col(key)).alias("_h"))
+            .limit(max_entries + 1)
+        )
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
+    rows = union.collect()
+    out = []
+    for i, (_, _, _, value_type, combine) in enumerate(specs):
+        mine = [r for r in rows if r["_t"] == i]
+        if len(mine) > max_entries:
+            out.append(None)
+            continue
+        merged: dict = {}
+        hashes: dict = {}
+        for r in mine:
+            k, v = r["_k"], json.loads(r["_v"])[0]
+            if k in merged:
+                if combine is None:
+                    raise ValueError(f"repeated lookup key {k!r}")
+                v = combine(merged[k], v)
+            merged[k] = v
+            hashes[k] = r["_h"]
+        n_buckets = max(1, math.ceil(len(merged) / ENTRIES_PER_BUCKET))
+        buckets: list[dict] = [{} for _ in range(n_buckets)]
+        for k, v in merged.items():
+            buckets[hashes[k] % n_buckets][k] = v
+        out.append(InlineLookup(buckets, value_type))
+    return out
+
+
 def inline_lookup(df: DataFrame, key: str, value: str, value_type: str,
                   max_entries: int = DEFAULT_MAX_ENTRIES, combine=None) -> InlineLookup:
-    """Hold a two-column table inside the plan.
-
-    One bounded read brings at most ``max_entries`` rows, each with Spark's
-    hash of its key, to the driver; the buckets are then laid out with the
-    same hash Spark uses for lookups.  Null keys are ignored.  Keys must be
-    unique unless ``combine(old, new)`` says how to merge repeats.
-    """
-    rows = (
-        df.where(F.col(key).isNotNull())
-        .select(F.col(key), F.col(value), F.xxhash64(F.col(key)).alias("_h"))
-        .limit(max_entries + 1)
-        .collect()
-    )
-    if len(rows) > max_entries:
+    """Hold one two-column table inside the plan (see :func:`inline_lookups`)."""
+    found = inline_lookups([(df, key, value, value_type, combine)], max_entries)[0]
+    if found is None:
         raise LookupTooLarge(f"lookup table has more than {max_entries} rows")
-    merged: dict = {}
-    hashes: dict = {}
-    for k, v, h in rows:
-        v = list(v) if isinstance(v, (list, tuple)) else v
-        if k in merged:
-            if combine is None:
-                raise ValueError(f"repeated lookup key {k!r}")
-            v = combine(merged[k], v)
-        merged[k] = v
-        hashes[k] = h
-    n_buckets = max(1, math.ceil(len(merged) / ENTRIES_PER_BUCKET))
-    buckets: list[dict] = [{} for _ in range(n_buckets)]
-    for k, v in merged.items():
-        buckets[hashes[k] % n_buckets][k] = v
-    return InlineLookup(buckets, value_type)
+    return found

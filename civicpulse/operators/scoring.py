@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 from civicpulse.functions import text as T
 from civicpulse.functions.dates import parse_day
-from civicpulse.functions.lookup import DEFAULT_MAX_ENTRIES, InlineLookup, LookupTooLarge
-from civicpulse.operators.lexicon import clean_lexicon, contraction_lookup, lexicon_lookup
+from civicpulse.functions.lookup import DEFAULT_MAX_ENTRIES, InlineLookup, LookupTooLarge, inline_lookups
+from civicpulse.operators.lexicon import clean_lexicon, cleaned_tokens, contraction_lookup
 
 UNSCORED = -1.0
 
@@ -64,10 +64,10 @@ class LexiconScorer:
                     lang: str | None = "de", max_entries: int = DEFAULT_MAX_ENTRIES,
                     **patterns) -> "LexiconScorer":
         contr = None if contractions is None else contraction_lookup(contractions, lang)
-        try:
-            return cls(lexicon_lookup(lexicon, max_entries), contr, **patterns)
-        except LookupTooLarge:
+        lex = inline_lookups([(cleaned_tokens(lexicon), "token", "polarity", "int", min)], max_entries)[0]
+        if lex is None:
             return cls(None, contr, lexicon_table=clean_lexicon(lexicon), **patterns)
+        return cls(lex, contr, **patterns)
 
     @property
     def inline(self) -> bool:
