@@ -1,40 +1,52 @@
 """A learned sentence classifier in place of the lexicon.
 
-Features are hashed counts of a text's lower-cased words (tokens with
-contractions expanded); the model is multinomial naive Bayes.  Both are
-MLlib stages: hashing needs no vocabulary pass, and fitting naive Bayes is a
-single aggregation of per-class term counts, so training scales with the
-labelled table.  The fitted pipeline can be saved and loaded for reuse.
-
-Lower-casing happens before contraction lookup, so a sentence's class does
+Features are counts of a text's lower-cased words (tokens with contractions
+expanded) over a vocabulary learned from the labelled rows and capped at
+``vocab_size`` words, so the model's size is bounded whatever the corpus.
+The model is multinomial logistic regression: a sentence's class follows
+from a weighted sum of its words, the same shape as a polarity lexicon, and
+each optimiser step is one distributed aggregation over the labelled table.
+Classes are trained as the indices of the labels present and mapped back,
+so a label absent from training is never predicted.  The fitted pipeline can
+be saved and loaded for reuse.
+
+Case folding happens before contraction lookup, so a sentence's class does
 not depend on its case or on surrounding white space.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, SQLTransformer
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizer, SQLTransformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicpulse.functions import text as T
 from civicpulse.operators.scoring import spread
 
-DEFAULT_FEATURES = 1 << 18
+DEFAULT_VOCAB_SIZE = 1 << 16
+
+
+def _fold(t: Column) -> Column:
+    # Lower case plus the one common fold lower() leaves out: upper-case
+    # German text writes "ß" as "SS", so both become "ss".
+    return F.replace(F.lower(t), F.lit("ß"), F.lit("ss"))
 
 
 def model_words(text: Column, contractions=None, token_pattern: str = T.TOKEN_PATTERN) -> Column:
-    """Lower-cased words of a text, contractions expanded."""
+    """Case-folded words of a text, contractions expanded."""
     lowered = T.lower_all(T.tokens(text, token_pattern))
-    return T.lower_all(T.expand_tokens(lowered, contractions))
+    return F.transform(T.expand_tokens(lowered, contractions), _fold)
 
 
-def sentence_pipeline(num_features: int = DEFAULT_FEATURES, smoothing: float = 1.0) -> Pipeline:
+def sentence_pipeline(vocab_size: int = DEFAULT_VOCAB_SIZE, reg_param: float = 0.01,
+                      max_iter: int = 100) -> Pipeline:
+    """Word counts over a learned vocabulary, then multinomial logistic regression on label indices."""
     return Pipeline(stages=[
-        HashingTF(inputCol="words", outputCol="tf", numFeatures=num_features),
-        NaiveBayes(featuresCol="tf", labelCol="label", predictionCol="prediction",
-                   modelType="multinomial", smoothing=smoothing),
+        CountVectorizer(inputCol="words", outputCol="tf", vocabSize=vocab_size),
+        LogisticRegression(featuresCol="tf", labelCol="label_index", predictionCol="prediction",
+                           family="multinomial", regParam=reg_param, maxIter=max_iter, tol=1e-4),
     ])
 
 
@@ -50,23 +62,25 @@ MAX_CLASSES = 1000
 
 
 def label_stage(labels: list[float]) -> SQLTransformer:
-    """Map naive Bayes' class index (labels in ascending order) back to the label value."""
+    """Map the predicted class index (labels in ascending order) back to the label value."""
     values = ", ".join(f"CAST({v!r} AS DOUBLE)" for v in labels)
     return SQLTransformer(statement=(
         f"SELECT *, element_at(array({values}), CAST(prediction AS INT) + 1) AS class_label FROM __THIS__"))
 
 
 def fit_sentence_model(training: DataFrame, path: str | None = None,
-                       num_features: int = DEFAULT_FEATURES) -> PipelineModel:
+                       vocab_size: int = DEFAULT_VOCAB_SIZE) -> PipelineModel:
     """Fit on (words, label) rows and save the pipeline to ``path`` when given.
 
-    Naive Bayes numbers the classes present in ascending label order; a last
-    stage maps that number back to the label, so labels need not be 0..k-1.
+    The labels present are numbered in ascending order for training, and a
+    last stage maps the predicted number back to the label, so labels need
+    not be 0..k-1 and absent labels are never predicted.
     """
     labels = sorted(r[0] for r in training.select("label").distinct().limit(MAX_CLASSES + 1).collect())
     if len(labels) > MAX_CLASSES:
         raise ValueError(f"more than {MAX_CLASSES} classes")
-    fitted = sentence_pipeline(num_features).fit(training)
+    index = F.array_position(F.array(*[F.lit(v) for v in labels]), F.col("label")) - 1
+    fitted = sentence_pipeline(vocab_size).fit(training.withColumn("label_index", index.cast("double")))
     model = PipelineModel(stages=[*fitted.stages, label_stage(labels)])
     if path:
         model.write().save(path)

@@ -40,3 +40,20 @@ def test_model_job_keeps_rows_and_days_of_the_lexicon_job(spark, sf0001):
     model_rows = {r["party"]: r for r in J.party_reputation_model(spark, sf0001).collect()}
     assert {p: r["n_days"] for p, r in model_rows.items()} == lexicon_rows
     assert all(isinstance(r["increased"], bool) and r["rmse"] >= 0 for r in model_rows.values())
+
+
+def test_held_out_accuracy_beats_the_most_common_class(spark):
+    import os
+    from pathlib import Path
+
+    sf = str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    labelled = read_table(spark, sf, "sentence_labels").where(F.col("label").isin(0, 1, 2, 3, 4))
+    held_out = F.pmod(F.xxhash64("sentence_id"), F.lit(5)) == 0
+    train, test = labelled.where(~held_out), labelled.where(held_out)
+    model = MD.fit_sentence_model(MD.training_rows(train))
+    pred = MD.classify(model, test.withColumnRenamed("text", "sentence"), "sentence")
+    n = pred.count()
+    acc = pred.where(F.col("sentiment_class") == F.col("label")).count() / n
+    top = train.groupBy("label").count().orderBy(F.desc("count")).first()["label"]
+    base = test.where(F.col("label") == top).count() / n
+    assert acc >= base + 0.2
