@@ -15,7 +15,10 @@ Subpackages:
   sources    readers for stored posts, crawl files and lookup tables
   sinks      writers for result documents and keyed stores
   plans      end-to-end jobs that chain the operators
-  streaming  Structured Streaming versions of ingestion and scoring
+  streaming  Structured Streaming versions of ingestion, scoring, daily
+             means and the tuned trend
+
+``python -m civicpulse --list`` lists the ready-to-run jobs.
 """
 
 __version__ = "0.1.0"
