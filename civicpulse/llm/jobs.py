@@ -7,7 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicpulse.llm.licences import find_licences
+from civicpulse.llm.neighbours import top_inner_products
 from civicpulse.llm.packing import pack
+from civicpulse.llm.pages import extract_main_text
 from civicpulse.llm.sharding import shard_by_bytes
 from civicpulse.llm.tables import table
 from civicpulse.llm.toxicity import labelled_sample, train, with_toxicity
@@ -43,3 +46,24 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     scored = with_toxicity(docs.select("doc_id", "text"), train(*labelled_sample(docs, labels)))
     return scored.select("doc_id", held_out.alias("held_out"), "score",
                          (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 best-scoring other vectors for every vector whose id is divisible by 20."""
+    def usable(x):
+        return F.coalesce(F.abs(x) < float("inf"), F.lit(False)) & ~F.isnan(x)
+
+    vectors = (table(spark, folder, "embeddings").where(F.forall("embedding", usable))
+               .select("vec_id", F.transform("embedding", lambda x: F.floor(64 * x.cast("double"))).alias("vector")))
+    return top_inner_products(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page, with its number of characters."""
+    out = extract_main_text(table(spark, folder, "pages"))
+    return out.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every licence notice in the documents, with its coverage and place."""
+    return find_licences(table(spark, folder, "documents"))

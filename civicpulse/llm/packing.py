@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -21,7 +22,8 @@ from tokenizers import Tokenizer
 
 from civicpulse.llm.tables import small, stored
 
-CACHED_WORDS = 600_000
+CACHED_WORDS = 900_000
+MARKS = b".,:;!?|*%$#&)"
 PLAN_FIELDS = "length int, first long, last long, sequence long, each long, at long"
 
 
@@ -35,37 +37,49 @@ class WordIds(dict):
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values() if t.special]
-        self.mark = special[-1] if special else None
-        self.mark_id = self.tokenizer.token_to_id(self.mark) if special else None
+        names = self.tokenizer.get_vocab()
+        self.ends = np.zeros(max(names.values()) + 1, dtype=bool)
+        self.ends[[i for name, i in names.items() if name.endswith("</w>")]] = True
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        data = pa.array(ids, pa.uint32()).to_numpy().astype("<u4").tobytes()
+        data = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, dtype="<u4").tobytes()
         if len(word) <= 64:
             self[word] = data
         return data
 
     def learn(self, words: set[bytes]) -> None:
-        """Encode many new words in one call, a special token between them."""
+        """Encode many new words in one call.
+
+        Letters and the marks that follow them are separate tokens, so only
+        runs of letters are encoded; each ends with a word-end token.  All
+        other words are left to be encoded when they are asked for.
+        """
         if len(self) > CACHED_WORDS:
             self.clear()
-        plain = [w for w in words if len(w) <= 64 and b"<" not in w] if self.mark else []
-        if not plain:
-            return
-        joined = self.mark.join(w.decode() for w in plain)
-        ids = pa.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, pa.uint32()).to_numpy()
-        ends = [*(ids == self.mark_id).nonzero()[0].tolist(), len(ids)]
-        data, start = ids.astype("<u4").tobytes(), 0
-        for word, end in zip(plain, ends, strict=True):
-            self[word] = data[4 * start:4 * end]
-            start = end + 1
+        stems = {w: w.rstrip(MARKS) for w in words if len(w) <= 64}
+        plain = [s for s in {s.decode() for s in set(stems.values()) - self.keys()} if s.isalpha()]
+        if plain:
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids, dtype="<u4")
+            stops = (np.flatnonzero(self.ends[ids]) * 4 + 4).tolist()
+            if len(stops) == len(plain):
+                data, start = ids.tobytes(), 0
+                for word, stop in zip(plain, stops):
+                    self[word.encode()] = data[start:stop]
+                    start = stop
+        for word, stem in stems.items():
+            if len(stem) < len(word) and stem in self and stem.decode()[-1].isalpha():
+                self[word] = self[stem] + self[word[len(stem):]]
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         # Letter case doesn't matter but in the names of special tokens.
         split = [(t if b"<" in t else t.lower()).split() for t in texts]
-        self.learn(set().union(*split) - self.keys())
-        return [b"".join(map(self.__getitem__, words)) for words in split]
+        found = [list(map(self.get, words)) for words in split]
+        gaps = [[i for i, ids in enumerate(row) if ids is None] if None in row else () for row in found]
+        self.learn({words[i] for words, gap in zip(split, gaps) for i in gap})
+        for words, row, gap in zip(split, found, gaps):
+            for i in gap:
+                row[i] = self[words[i]]
+        return [b"".join(row) for row in found]
 
 
 @lru_cache(maxsize=1)
