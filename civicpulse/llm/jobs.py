@@ -12,6 +12,7 @@ from civicpulse.llm.neighbours import top_inner_products
 from civicpulse.llm.packing import pack
 from civicpulse.llm.pages import extract_main_text
 from civicpulse.llm.sharding import shard_by_bytes
+from civicpulse.llm.shingle_join import similar_documents
 from civicpulse.llm.tables import table
 from civicpulse.llm.toxicity import labelled_sample, train, with_toxicity
 
@@ -67,3 +68,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Every licence notice in the documents, with its coverage and place."""
     return find_licences(table(spark, folder, "documents"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near copies: at least 80% of 5-word shingles in common, over any chain."""
+    return similar_documents(table(spark, folder, "documents"))
