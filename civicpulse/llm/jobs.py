@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicpulse.llm.contamination import find_leaks
 from civicpulse.llm.licences import find_licences
+from civicpulse.llm.lines import drop_repeated_lines
 from civicpulse.llm.neighbours import top_inner_products
 from civicpulse.llm.packing import pack
 from civicpulse.llm.pages import extract_main_text
@@ -73,3 +75,13 @@ def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of near copies: at least 80% of 5-word shingles in common, over any chain."""
     return similar_documents(table(spark, folder, "documents"))
+
+
+def unique_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that repeat or nearly repeat an earlier one."""
+    return drop_repeated_lines(table(spark, folder, "documents")).select("doc_id", "n_lines", "n_removed", "text")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark item found in a document, edited copies included."""
+    return find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))

@@ -22,19 +22,19 @@ from pyspark.sql import functions as F
 
 from civicpulse.llm.components import components
 from civicpulse.llm.tables import small, stored
-from civicpulse.llm.words import mix, runs, word_numbers
+from civicpulse.llm.words import mix, runs, word_hashes
 
 WORDS = 5
-SKETCH_BITS = 21
+SKETCH_BITS = 23
 SLICES = 64
-COMMON = 40
+COMMON = 20
 BLOCK = 1500
 _ORDERS = [np.uint64(n) for n in (0, 0xA5A5A5A5A5A5A5A5, 0x3C3C3C3C3C3C3C3C)]
 
 
 def shingles(text: bytes) -> np.ndarray:
     """A text's distinct shingles as sorted 64-bit hashes."""
-    return np.unique(runs(word_numbers().of(text), WORDS))
+    return np.unique(runs(word_hashes(text), WORDS))
 
 
 def linked(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
@@ -66,25 +66,28 @@ def common_counters(docs: DataFrame, text: str) -> np.ndarray:
     width = cells // SLICES
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(cells, dtype=np.uint32)
+        counts = np.zeros(cells, dtype=np.uint16)
         for batch in batches:
-            for t in _texts(batch, 0):
-                np.add.at(counts, (shingles(t) & np.uint64(cells - 1)).astype(np.int64), 1)
+            for start in range(0, batch.num_rows, 2000):
+                found = np.concatenate([shingles(t) for t in _texts(batch.slice(start, 2000), 0)]) & np.uint64(cells - 1)
+                cell, times = np.unique(found, return_counts=True)
+                counts[cell] = np.minimum(counts[cell] + times, 60_000)
         used = [i for i in range(SLICES) if counts[i * width:(i + 1) * width].any()]
-        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array([counts[i * width:(i + 1) * width].tobytes() for i in used], pa.binary())],
-                                         ["slice", "counts"])
+        # Few cells of a task exceed a byte; larger counts are passed on as 255, which is common enough.
+        parts = [np.minimum(counts[i * width:(i + 1) * width], 255).astype(np.uint8).tobytes() for i in used]
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(parts, pa.binary())], ["slice", "counts"])
 
     def add(key: tuple, group: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(width, dtype=np.uint64)
+        total = np.zeros(width, dtype=np.uint32)
         for batch in group:
             for c in batch.column("counts").to_pylist():
-                total += np.frombuffer(c, dtype=np.uint32)
+                total += np.frombuffer(c, dtype=np.uint8)
         yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([total.tobytes()], pa.binary())], ["slice", "counts"])
 
     parts = docs.select(text).mapInArrow(count, "slice int, counts binary").groupBy("slice").applyInArrow(add, "slice int, counts binary").collect()
-    counts = np.zeros(cells)
+    counts = np.zeros(cells, dtype=np.uint32)
     for r in parts:
-        counts[r["slice"] * width:(r["slice"] + 1) * width] = np.frombuffer(r["counts"], dtype=np.uint64)
+        counts[r["slice"] * width:(r["slice"] + 1) * width] = np.frombuffer(r["counts"], dtype=np.uint32)
     return counts > counts.mean() + max(COMMON, 6 * counts.mean() ** 0.5)
 
 
@@ -157,9 +160,16 @@ def _mostly_common(docs: DataFrame, sizes: DataFrame, percent: int) -> DataFrame
         both = np.zeros((len(sets), len(sets)), dtype=np.float32)
         order = np.argsort(column, kind="stable")
         column, row = column[order], row[order]
-        times = np.bincount(column)
-        keep = times[column] > 1
-        column, row = np.unique(column[keep], return_inverse=True)[1], row[keep]
+        # Shingles of few documents count pair by pair, those of many as matrix products.
+        often = np.bincount(column)[column] > 48
+        rare, of = column[~often], row[~often]
+        left, step = np.arange(len(rare)), 1
+        while len(left := left[left + step < len(rare)]):
+            left = left[rare[left] == rare[left + step]]
+            np.add.at(both, (of[left], of[left + step]), 1)
+            step += 1
+        both += both.T
+        column, row = np.unique(column[often], return_inverse=True)[1], row[often]
         for start in range(0, int(column.max(initial=-1)) + 1, 2000):
             part = slice(*np.searchsorted(column, [start, start + 2000]))
             held = np.zeros((len(sets), 2000), dtype=np.float32)
