@@ -25,13 +25,16 @@ GRAM = 16
 WALKS = 6
 SAMPLED = 10
 SLICE_BYTES = 16 << 20
-_SAME = bytes(32 if c in b"\t\n\x0b\x0c\r" else c + 32 if 65 <= c <= 90 else c for c in range(256))
+_BLANKS = bytes(32 if c in b"\t\n\x0b\x0c\r" else c for c in range(256))
 _ODD = [np.uint64(n) for n in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)]
 
 
 def plain(text: str) -> bytes:
-    """Text as compared: A-Z lower-cased, every white space a blank."""
-    return text.encode().translate(_SAME)
+    """Text as compared: lower-cased character by character, every white space a blank."""
+    lower = text.lower()
+    if len(lower) != len(text):
+        lower = "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
+    return lower.encode().translate(_BLANKS)
 
 
 def _grams(data: bytes) -> np.ndarray:
@@ -150,9 +153,8 @@ def _matches(texts: list[str | None], items: Items) -> Iterator[tuple[int, int,
             elif edits < found[-1][0]:
                 found[-1] = (edits, low + end - length, low + end)
     for (row, n), places in best.items():
-        raw = texts[row].encode()
         for edits, start, end in places:
-            yield row, items.names[n], edits, len(raw[:start].decode(errors="ignore")), len(raw[:end].decode(errors="ignore"))
+            yield row, items.names[n], edits, *(len(data[row][:at].decode(errors="ignore")) for at in (start, end))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", id_: str = "doc_id", item_id: str = "item_id",
