@@ -15,6 +15,7 @@ from civicpulse.llm.packing import pack
 from civicpulse.llm.pages import extract_main_text
 from civicpulse.llm.sharding import shard_by_bytes
 from civicpulse.llm.shingle_join import similar_documents
+from civicpulse.llm.substrings import remove_repeated_strings
 from civicpulse.llm.tables import table
 from civicpulse.llm.toxicity import labelled_sample, train, with_toxicity
 
@@ -85,3 +86,9 @@ def unique_lines(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every benchmark item found in a document, edited copies included."""
     return find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats earlier ones in strings of 50 bytes, and a checksum of the rest."""
+    out = remove_repeated_strings(table(spark, folder, "documents"))
+    return out.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

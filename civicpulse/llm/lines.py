@@ -32,36 +32,40 @@ def _shingles(line: str | Column) -> Column:
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """(key, id, pos): for every line that has copies or near copies, the place of the one to keep.
+    """(key, component, keep): for every line with copies or near copies, its group and the id that keeps it.
 
     ``docs`` has id and text.  ``key`` is the hash of a line's trimmed,
-    lower-cased text.
+    lower-cased text, ``keep`` the smallest id that holds a line of the group.
     """
     # The signature of a line is aggregated where the line is read; copies of a line merge before any shuffle.
     starts = F.regexp_extract_all("line", F.lit(r"(?s)(?<!\S)(?=(\S.{0,8}))"), F.lit(1))
     least = [F.min(F.hash("shingle", F.lit(i))).alias(f"m{i}") for i in range(BANDS * ROWS)]
     signed = stored(
-        _lines(docs).select("id", "pos", "key", F.explode(starts).alias("shingle"))
-        .groupBy("key").agg(*least, F.min(F.struct("id", "pos")).alias("first"), F.max(F.struct("id", "pos")).alias("last")), "line-signatures")
+        _lines(docs).select("id", "key", F.posexplode(starts).alias("nth", "shingle"))
+        .select("id", "key", "nth", F.xxhash64("shingle").alias("shingle")).groupBy("key")
+        .agg(*least, F.min("id").alias("first"), F.count_if(F.col("nth") == 0).alias("copies")), "line-signatures")
     bands = [F.xxhash64(F.lit(b), *[f"m{b * ROWS + r}" for r in range(ROWS)]) for b in range(BANDS)]
     banded = signed.select("key", F.explode(F.array(*bands)).alias("band"))
     heads = stored(banded.groupBy("band").agg(F.min("key").alias("head"), F.max("key").alias("_other")).where("head <> _other").drop("_other"), "line-bands")
     pairs = stored(banded.join(small(heads, heads.count(), 24), "band").where("key <> head").select("key", "head").distinct(), "line-pairs")
 
     compared = stored(pairs.select("key").union(pairs.select("head")).distinct(), "compared-lines")
-    texts = stored(_lines(docs).join(small(compared, compared.count(), 16), "key").groupBy("key").agg(F.min("line").alias("line")), "line-texts")
-    sets = texts.select("key", _shingles("line").alias("set"))
-    both = pairs.join(sets, "key").join(sets.select(F.col("key").alias("head"), F.col("set").alias("other")), "head")
-    common = F.size(F.array_intersect("set", "other"))
-    links = both.where(100 * common >= percent * (F.size("set") + F.size("other") - common)).select("key", "head")
-
-    joined = stored(components(links, "key", "head"), "line-components")
-    placed = signed.join(small(joined, joined.count(), 24), signed["key"] == joined["id"], "left").select(
-        signed["key"], F.coalesce("component", "key").alias("component"), F.col("component").isNotNull().alias("linked"), "first", "last")
+    texts = stored(_lines(docs).join(small(compared, compared.count(), 16), "key").select("key", "line").dropDuplicates(["key"]), "line-texts")
+    both = pairs.join(texts, "key").join(texts.select(F.col("key").alias("head"), F.col("line").alias("other")), "head")
+    links = both.where(_alike(_shingles("line"), _shingles("other"), percent)).select("key", "head")
+
+    joined = stored(components(links, "key", "head"), "line-components").withColumnRenamed("id", "_key")
+    placed = signed.join(small(joined, joined.count(), 24), F.col("key") == F.col("_key"), "left")
     # A line that occurs once and has no near copy needs no entry.
-    several = placed.where("linked or first <> last").select("key", "component", "first")
-    keep = several.groupBy("component").agg(F.min("first").alias("keep"))
-    return several.join(keep, "component").select("key", F.col("keep.id").alias("id"), F.col("keep.pos").alias("pos"))
+    several = placed.where("copies > 1 or component is not null").select("key", F.coalesce("component", "key").alias("component"), "first")
+    return several.join(several.groupBy("component").agg(F.min("first").alias("keep")), "component").select("key", "component", "keep")
+
+
+def _alike(a: Column, b: Column, percent: int) -> Column:
+    """Whether two sets have at least ``percent`` of their union in common; each set is built once."""
+    sizes = F.transform(F.array(F.struct(a.alias("a"), b.alias("b"))), lambda s: F.struct(
+        F.size(F.array_intersect(s["a"], s["b"])).alias("both"), (F.size(s["a"]) + F.size(s["b"])).alias("all")))
+    return F.exists(sizes, lambda n: 100 * n["both"] >= percent * (n["all"] - n["both"]))
 
 
 def drop_repeated_lines(docs: DataFrame, percent: int = 80, text: str = "text", id_: str = "doc_id") -> DataFrame:
@@ -76,9 +80,11 @@ def drop_repeated_lines(docs: DataFrame, percent: int = 80, text: str = "text",
     """
     plain = docs.select(F.col(id_).alias("id"), F.col(text).alias("text"))
     known = stored(repeated_lines(plain, percent), "repeated-lines")
-    keep = small(known.withColumnRenamed("id", "keep_id").withColumnRenamed("pos", "keep_pos"), known.count(), 40)
-    gone = stored(_lines(plain).select("id", "pos", "key").join(keep, "key").where("id <> keep_id or pos <> keep_pos")
-                  .groupBy("id").agg(F.collect_list("pos").alias("_gone")).withColumnRenamed("id", "_id"), "removed-lines")
+    places = stored(_lines(plain).select("id", "pos", "key").join(small(known, known.count(), 32), "key")
+                    .select("id", "pos", "component", (F.col("id") == F.col("keep")).alias("here")), "line-places")
+    # The document that keeps a group may hold several of its lines: the first stays.
+    first = places.where("here").groupBy("component").agg(F.min("pos").alias("at"))
+    gone = stored(places.join(first, "component").where("not here or pos <> at").groupBy("id").agg(F.collect_list("pos").alias("_gone")).withColumnRenamed("id", "_id"), "removed-lines")
     total = gone.agg(F.coalesce(F.sum(F.size("_gone") * 4 + 32), F.lit(0))).first()[0]
     lines = F.split(text, "\n")
     left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_gone"))
