@@ -110,8 +110,11 @@ def most_negative(scored: DataFrame, k: int = 10, texts: DataFrame | None = None
     # shuffled; above it the join strategy is left to adaptive execution.
     if winners.count() <= MAX_BROADCAST_ROWS:
         winners = F.broadcast(winners)
-    # Copies with equal id and ingested_at are identical, so any matching copy gives the text.
-    found = winners.join(source, ["party", "id", "ingested_at"], "left")
+    # Every winner has a stored text, so an inner join is complete, and only that lets Spark
+    # broadcast the winners.  Copies with equal id and ingested_at are identical: any one gives the text.
+    found = source.alias("s").join(
+        winners.alias("w"), F.expr("s.id = w.id AND s.ingested_at = w.ingested_at AND s.party <=> w.party")
+    ).select("w.*", "s.text")
     return found.groupBy("party", "rank").agg(
         F.first("id").alias("id"), F.first("sentiment").alias("sentiment"), F.first("text").alias("text")
     ).select("party", "rank", "id", "sentiment", "text")
@@ -160,11 +163,11 @@ def crawl_versions(posts: DataFrame) -> DataFrame:
     return agg.withColumn("lag_hours", micros.cast("double") / F.lit(3.6e9))
 
 
-def distinct_authors(scored: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct authors per party and month (HyperLogLog++), exact rows."""
+def distinct_authors(scored: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct authors per party and month (HyperLogLog sketch), exact rows."""
     month = F.trunc(F.col("date"), "month")
     return scored.groupBy("party", month.alias("month")).agg(
-        F.approx_count_distinct("user_id", rsd).alias("authors"), F.count(F.lit(1)).alias("n_rows"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).alias("authors"), F.count(F.lit(1)).alias("n_rows"))
 
 
 def score_quantiles(scored: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -58,9 +58,6 @@ def training_rows(labelled: DataFrame, text_col: str = "text", label_col: str =
                        F.col(label_col).cast("double").alias("label"))
 
 
-MAX_CLASSES = 1000
-
-
 def label_stage(labels: list[float]) -> SQLTransformer:
     """Map the predicted class index (labels in ascending order) back to the label value."""
     values = ", ".join(f"CAST({v!r} AS DOUBLE)" for v in labels)
@@ -76,9 +73,7 @@ def fit_sentence_model(training: DataFrame, path: str | None = None,
     last stage maps the predicted number back to the label, so labels need
     not be 0..k-1 and absent labels are never predicted.
     """
-    labels = sorted(r[0] for r in training.select("label").distinct().limit(MAX_CLASSES + 1).collect())
-    if len(labels) > MAX_CLASSES:
-        raise ValueError(f"more than {MAX_CLASSES} classes")
+    labels = sorted(r[0] for r in training.select("label").distinct().collect())
     index = F.array_position(F.array(*[F.lit(v) for v in labels]), F.col("label")) - 1
     fitted = sentence_pipeline(vocab_size).fit(training.withColumn("label_index", index.cast("double")))
     model = PipelineModel(stages=[*fitted.stages, label_stage(labels)])

@@ -70,13 +70,15 @@ def split_flag(group_text: Column, date: Column, seed: int = DEFAULT_SEED,
 def _moment_aggs(x: Column, y: Column, prefix: str, cond: Column | None = None) -> list[Column]:
     if cond is not None:
         x, y = F.when(cond, x), F.when(cond, y)
+    # Merged partial variances of equal values can come out as 1e-32: a constant series is told by its extremes.
+    constant = F.min(y) == F.max(y)
     return [
         F.count(x).alias(f"{prefix}_n"),
         F.avg(x).alias(f"{prefix}_mx"),
-        F.avg(y).alias(f"{prefix}_my"),
-        F.var_pop(x).alias(f"{prefix}_vx"),
-        F.var_pop(y).alias(f"{prefix}_vy"),
-        F.covar_pop(x, y).alias(f"{prefix}_cxy"),
+        F.when(constant, F.min(y)).otherwise(F.avg(y)).alias(f"{prefix}_my"),
+        F.when(F.min(x) == F.max(x), 0.0).otherwise(F.var_pop(x)).alias(f"{prefix}_vx"),
+        F.when(constant, 0.0).otherwise(F.var_pop(y)).alias(f"{prefix}_vy"),
+        F.when(constant, 0.0).otherwise(F.covar_pop(x, y)).alias(f"{prefix}_cxy"),
     ]
 
 

@@ -68,7 +68,7 @@ def coverage(requested: DataFrame, counts: DataFrame, strict: bool = False) -> D
         .withColumn("has_posts", F.col("n_posts") > 0)
     )
     if strict:
-        names = sorted(r["party"] for r in report.where(~F.col("has_posts")).select("party").limit(1000).collect())
+        names = sorted(r["party"] for r in report.where(~F.col("has_posts")).select("party").collect())
         if names:
             raise MissingGroups("no scored posts for: " + ", ".join(names))
     return report
@@ -115,7 +115,7 @@ def trend_job(scored: DataFrame, requested: DataFrame | None, strict: bool = Fal
     model = reuse(group_trends(daily, "party", seed, with_series=write_documents is not None))
     if requested is not None:
         cov = coverage(requested, model.select("party", "n_posts"), strict=strict)
-        missing = [r["party"] for r in cov.where(~F.col("has_posts")).limit(1000).collect()]
+        missing = [r["party"] for r in cov.where(~F.col("has_posts")).collect()]
         if missing:  # reported here; strict mode has already failed in coverage()
             log.warning("requested parties without scored posts: %s", ", ".join(sorted(missing)))
     if write_documents is not None:

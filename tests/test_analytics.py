@@ -127,3 +127,9 @@ def test_reply_threads(spark):
         "id long, conversation_id string, partei string, ingested_at timestamp_ntz")
     got = {r["conversation_id"]: tuple(r)[1:] for r in A.reply_threads(scored, posts).collect()}
     assert got == {"1": ("CDU", 2, 1.5, d, dt.date(2021, 4, 3)), "9": (None, 1, -1.0, d, d)}
+
+
+def test_distinct_authors_are_right_for_many_small_groups(spark):
+    rows = spark.range(30_000).selectExpr("CAST(id % 2000 AS STRING) AS party", "id AS user_id", "DATE'2021-03-05' AS date")
+    counts = {r["authors"] for r in A.distinct_authors(rows).collect()}
+    assert counts == {15}

@@ -44,8 +44,13 @@ def test_top_k_is_limited_before_the_shuffle(spark, sf0001):
 
 
 def test_top_texts_are_joined_without_shuffling_texts(spark, sf0001):
-    text = plan(J.most_negative_posts(spark, sf0001))
-    assert "BroadcastHashJoin" in text
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan(J.most_negative_posts(spark, sf0001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in text and "BuildRight" in text and "SortMergeJoin" not in text
 
 
 def test_lookup_tables_are_constants_in_the_plan(scored_tracked):

@@ -162,3 +162,11 @@ def test_random_series_match_mllib(spark):
                 assert abs(mine["slope"] * x + mine["intercept"] - theirs) < 1e-5, (gi, values)
 
     check()
+
+
+def test_constant_series_over_several_partitions(spark):
+    days = spark.range(60).repartition(4).selectExpr("'p' AS party", "date_add(DATE'2021-01-01', CAST(id AS INT)) AS date", "1.7D AS sentiment")
+    moments = TR.series_moments(days)
+    rows = TR.candidate_table(moments).collect()
+    assert len(rows) == 6 and all(r["slope"] == 0.0 for r in rows)
+    assert TR.tune(moments).first()["slope"] == 0.0
