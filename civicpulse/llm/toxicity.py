@@ -151,7 +151,9 @@ def train(texts: list[str], labels: list[int], landmarks: int = 256, rounds: int
     (0 for no texts at all).
     """
     seen = dict(zip(texts, labels))
-    bags = [(sorted({s for w in words_of(t) for s in strings(w)}), int(y)) for t, y in seen.items()]
+    # Texts share most of their strings; each is kept once.
+    once: dict[str, str] = {}
+    bags = [(sorted({once.setdefault(s, s) for w in words_of(t) for s in strings(w)}), int(y)) for t, y in seen.items()]
     bags = [b for b in bags if b[0]]
     toxic = [b for b, y in bags if y == 1]
     clean = [b for b, y in bags if y != 1]
@@ -193,10 +195,10 @@ def train(texts: list[str], labels: list[int], landmarks: int = 256, rounds: int
         spelt = [w for w in _variants(known, rng) if w not in in_clean]
         words = known + spelt + others
         z = np.zeros((len(words), len(marks)))
-        for i in range(0, len(words), 500):
-            codes = _codes(words[i:i + 500])
+        for i in range(0, len(words), 200):
+            codes = _codes(words[i:i + 200])
             part = sum(np.einsum("blm,bl->bm", spread[t], w) for t, w in _triples(codes))
-            z[i:i + 500] = part / _lengths(codes)[:, None] @ root
+            z[i:i + 200] = part / _lengths(codes)[:, None] @ root
         y = np.r_[np.ones(len(known) + len(spelt)), -np.ones(len(others))]
         share = len(others) / (2 * len(known))
         cost = np.r_[[share * min(picked[w], 20) / 5 for w in known], np.full(len(spelt), share / 5), np.ones(len(others))]
@@ -225,7 +227,7 @@ def _fit_curve(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return theta
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, max_texts: int = 6000, id_: str = "doc_id",
+def labelled_sample(docs: DataFrame, labels: DataFrame, max_texts: int = 4000, id_: str = "doc_id",
                     text: str = "text", label: str = "toxic") -> tuple[list[str], list[int]]:
     """Texts and labels to learn from: about ``max_texts`` of the labelled texts, chosen by a hash of the id.
 
