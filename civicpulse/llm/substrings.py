@@ -1,10 +1,17 @@
 """Exact removal of long byte strings that an earlier document already holds.
 
-Every 50-byte string of every document is hashed where the document is read.
-The hashes travel in sorted runs, one run per range of hashes, and each range
-is merged on its own: all occurrences of a string then lie side by side, and
-those after the smallest document id are repeats.  Places of repeats return
-to their documents, which are cut once.
+Equal strings hold equal anchors: of all short runs of bytes in a string, the
+one with the smallest hash.  So only anchors travel, about one for 17 bytes
+of text, each with a hash of its surroundings (all strings that can hold it).
+They travel in sorted runs, one per range of anchor hashes, and every range
+is merged on its own:
+
+* Surroundings that an earlier document has too are repeats as a whole.
+* An anchor with several different surroundings sits at the edge of a copied
+  passage.  The bytes around these few are fetched and compared string by
+  string.
+
+Repeats return to their documents as spans, and every document is cut once.
 """
 
 from __future__ import annotations
@@ -19,36 +26,140 @@ from pyspark.sql import functions as F
 from civicpulse.llm.tables import stored
 from civicpulse.llm.words import mix
 
-RANGE_STRINGS = 2_000_000
+RANGE_ANCHORS = 1_000_000
+RUN_ANCHORS = 1_500_000
+CHUNK_BYTES = 2_000_000
 _ODD = np.uint64(0xC2B2AE3D27D4EB4F)
+_OUTSIDE = 255  # stands for what lies outside a text; no UTF-8 text holds this byte
+_ANCHORS = {"grams": np.uint32, "around": np.uint64, "docs": np.int64, "places": np.int32}
+_KNOWN = {"known_docs": np.int64, "known_places": np.int32}
 
 
-def string_hashes(data: bytes, length: int) -> np.ndarray:
-    """A 64-bit hash of the string of ``length`` bytes from every position."""
-    n = len(data) - length + 1
-    if n <= 0:
-        return np.zeros(0, dtype=np.uint64)
-    # Hashes of 1, 2, 4, ... bytes are joined to the wanted length, bit by bit of it.
-    power, size = np.frombuffer(data, dtype=np.uint8).astype(np.uint64) + np.uint64(1), 1
-    out, done = np.zeros(n, dtype=np.uint64), 0
-    while True:
-        if length & size:
-            out = mix(out * _ODD + power[done:done + n])
-            done += size
-        if done == length:
-            return out
-        power = mix(power[:-size] * _ODD + power[size:])
-        size *= 2
-
-
-def _cut(data: bytes, at: np.ndarray, length: int) -> tuple[bytes, int, int]:
-    """What is left without the strings at ``at``, the bytes removed, and the runs they form."""
-    step = np.zeros(len(data) + 1, dtype=np.int32)
-    np.add.at(step, at, 1)
-    np.add.at(step, at + length, -1)
-    gone = np.cumsum(step)[:-1] > 0
-    runs = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
-    return np.frombuffer(data, dtype=np.uint8)[~gone].tobytes(), int(gone.sum()), runs
+def _levels(data: np.ndarray, longest: int) -> list[np.ndarray]:
+    """Hashes of the 1, 2, 4, ... bytes from every position, up to ``longest`` bytes."""
+    out = [data.astype(np.uint64) + np.uint64(1)]
+    while 2 << (len(out) - 1) <= longest:
+        half = 1 << (len(out) - 1)
+        out.append(mix(out[-1][:-half] * _ODD + out[-1][half:]))
+    return out
+
+
+def _hashes(levels: list[np.ndarray], at: np.ndarray, length: int) -> np.ndarray:
+    """Hashes of the ``length`` bytes from each position in ``at``."""
+    out = np.zeros(at.shape, dtype=np.uint64)
+    for i, level in enumerate(levels):
+        if length >> i & 1:
+            out = mix(out * _ODD + level[at])
+            at = at + (1 << i)
+    return out
+
+
+def _slide(values: np.ndarray, width: int, least_or_most: np.ufunc) -> np.ndarray:
+    """The least or most of every ``width`` consecutive values."""
+    size = 1
+    while 2 * size <= width:
+        values, size = least_or_most(values[:-size], values[size:]), 2 * size
+    rest = width - size
+    return least_or_most(values[:-rest], values[rest:]) if rest else values
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """The numbers' bytes, those of one rank side by side: the many zero bytes then compress away."""
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
+def _unpack(parts: list[bytes], kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    rows = [np.frombuffer(p, dtype=np.uint8).reshape(size, -1).T for p in parts if p]
+    return np.ascontiguousarray(np.concatenate(rows)).view(kind).ravel() if rows else np.zeros(0, dtype=kind)
+
+
+def _by_document(doc: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, list[list[bytes]]]:
+    """The distinct ids and, for each array, the bytes of its values per id."""
+    order = np.argsort(doc, kind="stable")
+    ids, first = np.unique(doc[order], return_index=True)
+    ends = np.r_[first[1:], len(doc)]
+    return ids, [[v[a:b].tobytes() for a, b in zip(first, ends)] for v in (v[order] for v in values)]
+
+
+class _Strings:
+    """Anchors and surroundings of strings of ``length`` bytes."""
+
+    def __init__(self, length: int):
+        self.length = length
+        self.gram = 1 << max(0, (length // 3).bit_length() - 1)
+        self.side = length - self.gram
+        self.width = length + self.side
+
+    def anchors(self, ids: np.ndarray, texts: list[bytes]) -> list[np.ndarray]:
+        """Anchor hashes, hashes of their surroundings, ids and places of all anchors of some texts."""
+        edge = bytes([_OUTSIDE]) * self.side
+        data = np.frombuffer(edge + b"".join(t + edge for t in texts), dtype=np.uint8)
+        sizes = np.array([len(t) for t in texts])
+        starts = self.side + np.r_[0, np.cumsum(sizes + self.side)[:-1]]
+        levels = _levels(data, self.width)
+        grams = levels[self.gram.bit_length() - 1]
+        whole = np.zeros(len(data) - self.length + 1, dtype=bool)
+        for start, size in zip(starts.tolist(), sizes.tolist()):
+            whole[start:max(start, start + size - self.length + 1)] = True
+        least = np.where(whole, _slide(grams, self.side + 1, np.minimum), np.uint64(0))
+        edge = np.zeros(self.side, dtype=np.uint64)
+        at = np.flatnonzero(_slide(np.r_[edge, least, edge], self.side + 1, np.maximum) == grams)
+        row = np.searchsorted(starts, at, side="right") - 1
+        return [grams[at], _hashes(levels, at - self.side, self.width), ids[row], (at - starts[row]).astype(np.int32)]
+
+    def surroundings(self, text: bytes, places: np.ndarray) -> np.ndarray:
+        """The bytes around each place, one row each."""
+        edge = bytes([_OUTSIDE]) * self.side
+        return np.lib.stride_tricks.sliding_window_view(np.frombuffer(edge + text + edge, dtype=np.uint8), self.width)[places]
+
+    def spans(self, places: np.ndarray) -> np.ndarray:
+        """First and last-but-one byte of the surroundings of anchors."""
+        return np.c_[places - self.side, places + self.length].astype(np.int32)
+
+    def repeats(self, around: np.ndarray, doc: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and spans of the strings in ``around`` that a smaller id has too."""
+        at = np.arange(len(around))[:, None] * self.width + np.arange(self.side + 1)
+        hashes = _hashes(_levels(around.ravel(), self.length), at, self.length)
+        inside = (around[:, :self.side + 1] != _OUTSIDE) & (around[:, self.length - 1:] != _OUTSIDE)
+        _, group = np.unique(hashes, return_inverse=True)
+        group = group.reshape(hashes.shape)
+        least = np.full(group.max(initial=-1) + 1, np.iinfo(np.int64).max)
+        np.minimum.at(least, group, np.broadcast_to(doc[:, None], group.shape))
+        gone = np.zeros((len(doc), self.side + 3), dtype=np.int8)
+        gone[:, 1:-1] = inside & (least[group] < doc[:, None])
+        step = np.diff(gone, axis=1)
+        row, first = np.nonzero(step == 1)
+        last = np.nonzero(step == -1)[1] - 1
+        start = places[row] - self.side
+        return doc[row], np.c_[start + first, start + last + self.length].astype(np.int32)
+
+
+def _first_of_run(parts: list[list[np.ndarray]], bits: int) -> pa.RecordBatch:
+    """One sorted run of anchors per range of hashes.
+
+    Of equal surroundings only the smallest id's travel with their hashes: the
+    others are known to be repeats.  They are dealt evenly over the ranges, so
+    a passage in very many documents makes no range large.
+    """
+    gram, around, doc, place = (np.concatenate(p) for p in zip(*parts))
+    order = np.lexsort((doc, around, gram))
+    gram, around, doc, place = gram[order], around[order], doc[order], place[order]
+    later = doc > _first_docs(gram, around, doc)
+    known = np.array_split(np.flatnonzero(later), 1 << bits)
+    gram, around, first_doc, first_place = (a[~later] for a in (gram, around, doc, place))
+    edges = np.searchsorted(gram >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64))
+    short = (gram << np.uint64(bits) >> np.uint64(32)).astype(np.uint32)
+    full = [r for r in range(1 << bits) if edges[r] < edges[r + 1] or len(known[r])]
+    columns = [[_pack(a[edges[r]:edges[r + 1]]) for r in full] for a in (short, around, first_doc, first_place)]
+    columns += [[_pack(a[known[r]]) for r in full] for a in (doc, place)]
+    return pa.RecordBatch.from_arrays([pa.array(full, pa.int32()), *(pa.array(c, pa.binary()) for c in columns)], ["range", *_ANCHORS, *_KNOWN])
+
+
+def _first_docs(gram: np.ndarray, around: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """For sorted anchors, the smallest id with the same surroundings."""
+    first = np.flatnonzero(np.r_[True, (gram[1:] != gram[:-1]) | (around[1:] != around[:-1])][:len(doc)])
+    return np.repeat(doc[first], np.diff(np.r_[first, len(doc)]))
 
 
 def remove_repeated_strings(docs: DataFrame, length: int = 50, text: str = "text", id_: str = "doc_id") -> DataFrame:
@@ -58,55 +169,96 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50, text: str = "text
     n_spans (runs of removed bytes).  Strings are judged on the input and never
     cross documents.  A null text counts as empty.  Ids are unique whole numbers.
     """
+    strings = _Strings(length)
     whole = docs.select(F.col(id_).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     total = whole.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    bits = max(1, int(total // RANGE_STRINGS).bit_length())
+    bits = max(1, int(2 * total // (RANGE_ANCHORS * (strings.side + 2))).bit_length())
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, count = [], 0
         for batch in batches:
-            ids = batch.column(0).to_numpy()
-            texts = batch.column(1).cast(pa.binary()).to_pylist()
-            for start in range(0, len(texts), 1000):
-                found = [string_hashes(t, length) for t in texts[start:start + 1000]]
-                sizes = [len(f) for f in found]
-                hashes = np.concatenate(found)
-                if not len(hashes):
-                    continue
-                order = np.argsort(hashes)
-                doc = np.repeat(ids[start:start + 1000], sizes)[order]
-                place = np.concatenate([np.arange(n, dtype=np.int32) for n in sizes])[order]
-                hashes = hashes[order]
-                edges = np.searchsorted(hashes >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64))
-                full = [r for r in range(1 << bits) if edges[r] < edges[r + 1]]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(full, pa.int32())] + [pa.array([a[edges[r]:edges[r + 1]].tobytes() for r in full], pa.binary())
-                                                    for a in (hashes, doc, place)], ["range", "hashes", "docs", "places"])
+            ids, texts = batch.column(0).to_numpy(), batch.column(1).cast(pa.binary()).to_pylist()
+            chunk = np.cumsum([len(t) for t in texts]) // CHUNK_BYTES
+            for rows in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(chunk)) + 1):
+                if len(rows):
+                    held.append(strings.anchors(ids[rows], texts[rows[0]:rows[-1] + 1]))
+                    count += len(held[-1][0])
+                if count >= RUN_ANCHORS:
+                    yield _first_of_run(held, bits)
+                    held, count = [], 0
+        if count:
+            yield _first_of_run(held, bits)
 
     def merge(table: pa.Table) -> pa.Table:
-        hashes, doc, place = (np.frombuffer(b"".join(table[c].to_pylist()), dtype=kind)
-                              for c, kind in (("hashes", np.uint64), ("docs", np.int64), ("places", np.int32)))
-        order = np.argsort(hashes, kind="stable")
-        hashes, doc, place = hashes[order], doc[order], place[order]
-        first = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]])
-        least = np.repeat(np.minimum.reduceat(doc, first), np.diff(np.r_[first, len(doc)]))
-        doc, place = doc[doc > least], place[doc > least]
-        order = np.argsort(doc, kind="stable")
-        doc, place = doc[order], place[order]
-        edges = np.flatnonzero(np.r_[True, doc[1:] != doc[:-1]]) if len(doc) else np.zeros(0, dtype=np.int64)
-        return pa.table({"id": doc[edges], "places": pa.array([p.tobytes() for p in np.split(place, edges[1:])] if len(doc) else [], pa.binary())})
-
-    repeats = stored(whole.mapInArrow(runs, "range int, hashes binary, docs binary, places binary").groupBy("range")
-                     .applyInArrow(merge, "id long, places binary"), "repeated-strings")
+        gram, around, doc, place, known_doc, known_place = (
+            _unpack(table[c].to_pylist(), kind) for c, kind in {**_ANCHORS, **_KNOWN}.items())
+        order = np.lexsort((doc, around, gram))
+        gram, around, doc, place = gram[order], around[order], doc[order], place[order]
+        later = doc > _first_docs(gram, around, doc)
+        # Anchors whose surroundings differ between their first and last entry have several.
+        first = np.flatnonzero(np.r_[True, gram[1:] != gram[:-1]][:len(gram)])
+        ends = np.r_[first[1:], len(gram)][:len(first)]
+        several = np.repeat(around[first] != around[ends - 1], ends - first) & ~later
+        ids, (spans,) = _by_document(np.r_[doc[later], known_doc], strings.spans(np.r_[place[later], known_place]))
+        open_ids, (places,) = _by_document(doc[several], place[several])
+        return pa.table({"id": np.r_[ids, open_ids], "spans": pa.array(spans + [None] * len(open_ids), pa.binary()),
+                         "places": pa.array([None] * len(ids) + places, pa.binary())})
+
+    packed = ", ".join(f"{c} binary" for c in (*_ANCHORS, *_KNOWN))
+    found = stored(whole.mapInArrow(runs, f"range int, {packed}").groupBy("range")
+                   .applyInArrow(merge, "id long, spans binary, places binary"), "repeated-anchors")
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, texts = batch.column(0).to_numpy(), batch.column(1).cast(pa.binary()).to_pylist()
+            places = [np.frombuffer(b"".join(p), dtype=np.int32) for p in batch.column(2).to_pylist()]
+            if not texts:
+                continue
+            around = np.concatenate([strings.surroundings(t, p) for t, p in zip(texts, places)])
+            middle = np.ascontiguousarray(around[:, strings.side:strings.length])
+            part = _levels(middle.ravel(), strings.gram)[-1][::strings.gram] >> np.uint64(64 - bits)
+            doc, place = np.repeat(ids, [len(p) for p in places]), np.concatenate(places)
+            order = np.argsort(part, kind="stable")
+            full, first = np.unique(part[order], return_index=True)
+            cuts = np.split(order, first[1:])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(full.astype(np.int32)), *(pa.array(c, pa.binary()) for c in (
+                    [around[c].tobytes() for c in cuts], [_pack(doc[c]) for c in cuts], [_pack(place[c]) for c in cuts]))],
+                ["range", "around", "docs", "places"])
+
+    def compare(table: pa.Table) -> pa.Table:
+        around = np.frombuffer(b"".join(table["around"].to_pylist()), dtype=np.uint8).reshape(-1, strings.width)
+        doc, spans = strings.repeats(around, _unpack(table["docs"].to_pylist(), np.int64), _unpack(table["places"].to_pylist(), np.int32))
+        ids, (spans,) = _by_document(doc, spans)
+        return pa.table({"id": ids, "spans": pa.array(spans, pa.binary())})
+
+    # Both joins deal the texts by id, which Spark does once.
+    places = found.where("places is not null").groupBy("id").agg(F.collect_list("places").alias("places"))
+    edges = (whole.join(places.hint("shuffle_hash"), "id").select("id", "text", "places")
+             .mapInArrow(fetch, "range int, around binary, docs binary, places binary")
+             .groupBy("range").applyInArrow(compare, "id long, spans binary"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(*_cut(t, np.frombuffer(b"".join(p or ()), dtype=np.int32), length), len(t))
-                    for t, p in zip(batch.column(1).cast(pa.binary()).to_pylist(), batch.column(2).to_pylist())]
+            rows = [(*_cut(t, b"".join(s or ())), len(t))
+                    for t, s in zip(batch.column(1).cast(pa.binary()).to_pylist(), batch.column(2).to_pylist())]
             if rows:
                 kept, removed, spans, size = zip(*rows)
                 yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(kept, pa.binary()), *(pa.array(x, pa.int64()) for x in (size, removed, spans))],
                                                  [id_, "kept", "n_bytes", "n_removed", "n_spans"])
 
-    places = repeats.groupBy("id").agg(F.collect_list("places").alias("places"))
-    return (whole.join(places, "id", "left").select("id", "text", "places")
+    spans = (found.where("spans is not null").select("id", "spans").union(edges)
+             .groupBy("id").agg(F.collect_list("spans").alias("spans")))
+    return (whole.join(spans.hint("shuffle_hash"), "id", "left").select("id", "text", "spans")
             .mapInArrow(cut, f"`{id_}` long, kept binary, n_bytes long, n_removed long, n_spans long"))
+
+
+def _cut(data: bytes, spans: bytes) -> tuple[bytes, int, int]:
+    """What is left without the spans, the bytes removed, and the runs they form."""
+    if not spans:
+        return data, 0, 0
+    start, end = np.frombuffer(spans, dtype=np.int32).reshape(-1, 2).clip(0, len(data)).T
+    size = len(data) + 1
+    gone = np.cumsum(np.bincount(start, minlength=size) - np.bincount(end, minlength=size))[:-1] > 0
+    runs = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
+    return np.frombuffer(data, dtype=np.uint8)[~gone].tobytes(), int(gone.sum()), runs

@@ -79,19 +79,39 @@ def test_plan_is_close_to_the_lower_bound():
     assert len(used) <= 1.03 * lengths.sum() / 100 + 1
 
 
-def test_repeated_strings_go(docs, none):
-    got = {r["doc_id"]: r for r in remove_repeated_strings(docs).collect()}
-    seen = set()
-    for i, text in enumerate(TEXTS):
+def without_repeats(texts):
+    """What is left of every text, and the number of removed runs, found string by string."""
+    seen, out = set(), []
+    for text in texts:
         data = (text or "").encode()
         own = [data[p:p + 50] for p in range(len(data) - 49)]
         gone = {p + k for p, s in enumerate(own) if s in seen for k in range(50)}
         seen.update(own)
-        assert bytes(got[i]["kept"]) == bytes(b for p, b in enumerate(data) if p not in gone)
-        assert got[i]["n_spans"] == sum(p - 1 not in gone for p in gone)
+        out.append((bytes(b for p, b in enumerate(data) if p not in gone), sum(p - 1 not in gone for p in gone)))
+    return out
+
+
+def test_repeated_strings_go(docs, none):
+    got = {r["doc_id"]: (bytes(r["kept"]), r["n_spans"]) for r in remove_repeated_strings(docs).collect()}
+    assert got == dict(enumerate(without_repeats(TEXTS)))
     assert remove_repeated_strings(none).count() == 0
 
 
+def test_copied_passages_are_cut_at_their_exact_edges(spark):
+    rng = np.random.default_rng(11)
+    sources, texts = [words(40, 900 + i) for i in range(6)] + ["ab" * 90, "é" * 60], []
+    for _ in range(300):
+        parts = []
+        for _ in range(int(rng.integers(0, 5))):
+            source = sources[int(rng.integers(len(sources)))]
+            start = int(rng.integers(len(source)))
+            parts += [source[start:start + int(rng.integers(1, 130))], "-x"[int(rng.integers(2))] * int(rng.integers(0, 3))]
+        texts.append("".join(parts))
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(7)
+    got = {r["doc_id"]: (bytes(r["kept"]), r["n_spans"]) for r in remove_repeated_strings(table).collect()}
+    assert got == dict(enumerate(without_repeats(texts)))
+
+
 def test_near_copies_share_a_component(docs, none):
     got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in similar_documents(docs).collect()}
     assert {i for i, (_, c) in got.items() if c == 0} == {0, 4, 5, 11}
