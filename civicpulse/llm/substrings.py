@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 from civicpulse.llm.tables import stored
 from civicpulse.llm.words import mix
 
-RANGE_ANCHORS = 1_000_000
-RUN_ANCHORS = 1_500_000
-CHUNK_BYTES = 2_000_000
+RANGE_ANCHORS = 500_000
+RUN_ANCHORS = 500_000
+CHUNK_BYTES = 250_000
 _ODD = np.uint64(0xC2B2AE3D27D4EB4F)
 _OUTSIDE = 255  # stands for what lies outside a text; no UTF-8 text holds this byte
 _ANCHORS = {"grams": np.uint32, "around": np.uint64, "docs": np.int64, "places": np.int32}
@@ -74,6 +74,13 @@ def _unpack(parts: list[bytes], kind: type) -> np.ndarray:
     return np.ascontiguousarray(np.concatenate(rows)).view(kind).ravel() if rows else np.zeros(0, dtype=kind)
 
 
+def _slices(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, list[bytes], list]]:
+    """Ids, texts and the last column of a few hundred rows at a time."""
+    for start in range(0, batch.num_rows, 500):
+        part = batch.slice(start, 500)
+        yield part.column(0).to_numpy(), part.column(1).cast(pa.binary()).to_pylist(), part.column(batch.num_columns - 1)
+
+
 def _by_document(doc: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, list[list[bytes]]]:
     """The distinct ids and, for each array, the bytes of its values per id."""
     order = np.argsort(doc, kind="stable")
@@ -91,22 +98,32 @@ class _Strings:
         self.side = length - self.gram
         self.width = length + self.side
 
-    def anchors(self, ids: np.ndarray, texts: list[bytes]) -> list[np.ndarray]:
-        """Anchor hashes, hashes of their surroundings, ids and places of all anchors of some texts."""
-        edge = bytes([_OUTSIDE]) * self.side
-        data = np.frombuffer(edge + b"".join(t + edge for t in texts), dtype=np.uint8)
-        sizes = np.array([len(t) for t in texts])
-        starts = self.side + np.r_[0, np.cumsum(sizes + self.side)[:-1]]
+    def pieces(self, text: bytes) -> Iterator[tuple[int, bytes]]:
+        """A text in pieces of bounded size, each with its first string's place and the bytes around its strings."""
+        strings = len(text) - self.length + 1
+        if strings > 0:
+            edge = bytes([_OUTSIDE]) * self.side
+            padded = edge + text + edge
+            for start in range(0, strings, CHUNK_BYTES):
+                yield start, padded[start:start + min(CHUNK_BYTES, strings - start) - 1 + self.side + self.width]
+
+    def anchors(self, pieces: list[tuple[int, int, bytes]]) -> list[np.ndarray]:
+        """Anchor hashes, hashes of their surroundings, ids and places for pieces given as (id, place, bytes)."""
+        ids, places, parts = zip(*pieces)
+        data = np.frombuffer(b"".join(parts), dtype=np.uint8)
+        ends = np.cumsum([len(p) for p in parts])
+        starts = np.r_[0, ends[:-1]]
         levels = _levels(data, self.width)
         grams = levels[self.gram.bit_length() - 1]
-        whole = np.zeros(len(data) - self.length + 1, dtype=bool)
-        for start, size in zip(starts.tolist(), sizes.tolist()):
-            whole[start:max(start, start + size - self.length + 1)] = True
-        least = np.where(whole, _slide(grams, self.side + 1, np.minimum), np.uint64(0))
-        edge = np.zeros(self.side, dtype=np.uint64)
-        at = np.flatnonzero(_slide(np.r_[edge, least, edge], self.side + 1, np.maximum) == grams)
+        own = np.zeros(len(data) - self.length + 1, dtype=bool)
+        for start, end in zip(starts.tolist(), ends.tolist()):
+            own[start + self.side:end - self.side - self.length + 1] = True
+        least = np.where(own, _slide(grams, self.side + 1, np.minimum), np.uint64(0))
+        none = np.zeros(self.side, dtype=np.uint64)
+        at = np.flatnonzero(_slide(np.r_[none, least, none], self.side + 1, np.maximum) == grams)
         row = np.searchsorted(starts, at, side="right") - 1
-        return [grams[at], _hashes(levels, at - self.side, self.width), ids[row], (at - starts[row]).astype(np.int32)]
+        place = np.array(places)[row] + at - starts[row] - self.side
+        return [grams[at], _hashes(levels, at - self.side, self.width), np.array(ids, dtype=np.int64)[row], place.astype(np.int32)]
 
     def surroundings(self, text: bytes, places: np.ndarray) -> np.ndarray:
         """The bytes around each place, one row each."""
@@ -119,8 +136,11 @@ class _Strings:
 
     def repeats(self, around: np.ndarray, doc: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids and spans of the strings in ``around`` that a smaller id has too."""
-        at = np.arange(len(around))[:, None] * self.width + np.arange(self.side + 1)
-        hashes = _hashes(_levels(around.ravel(), self.length), at, self.length)
+        hashes = np.empty((len(around), self.side + 1), dtype=np.uint64)
+        for i in range(0, len(around), 2000):
+            part = around[i:i + 2000]
+            at = np.arange(len(part))[:, None] * self.width + np.arange(self.side + 1)
+            hashes[i:i + 2000] = _hashes(_levels(part.ravel(), self.length), at, self.length)
         inside = (around[:, :self.side + 1] != _OUTSIDE) & (around[:, self.length - 1:] != _OUTSIDE)
         _, group = np.unique(hashes, return_inverse=True)
         group = group.reshape(hashes.shape)
@@ -167,26 +187,30 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50, text: str = "text
 
     Returns the id, kept (the remaining UTF-8 bytes), n_bytes, n_removed and
     n_spans (runs of removed bytes).  Strings are judged on the input and never
-    cross documents.  A null text counts as empty.  Ids are unique whole numbers.
+    cross documents.  A null text counts as empty.  Ids are unique whole numbers;
+    one null id is allowed and counts as the smallest.
     """
     strings = _Strings(length)
-    whole = docs.select(F.col(id_).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    # An id that is never null keeps both joins below from filtering the texts differently.
+    whole = docs.select(F.coalesce(F.col(id_).cast("long"), F.lit(-1 << 63)).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     total = whole.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     bits = max(1, int(2 * total // (RANGE_ANCHORS * (strings.side + 2))).bit_length())
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, count = [], 0
-        for batch in batches:
-            ids, texts = batch.column(0).to_numpy(), batch.column(1).cast(pa.binary()).to_pylist()
-            chunk = np.cumsum([len(t) for t in texts]) // CHUNK_BYTES
-            for rows in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(chunk)) + 1):
-                if len(rows):
-                    held.append(strings.anchors(ids[rows], texts[rows[0]:rows[-1] + 1]))
-                    count += len(held[-1][0])
+        held, count, pieces, size = [], 0, [], 0
+        for ids, texts, _ in (part for batch in batches for part in _slices(batch)):
+            for id_, (place, piece) in ((i, p) for i, t in zip(ids.tolist(), texts) for p in strings.pieces(t)):
+                pieces.append((id_, place, piece))
+                size += len(piece)
+                if size >= CHUNK_BYTES:
+                    held.append(strings.anchors(pieces))
+                    count, pieces, size = count + len(held[-1][0]), [], 0
                 if count >= RUN_ANCHORS:
                     yield _first_of_run(held, bits)
                     held, count = [], 0
-        if count:
+        if pieces:
+            held.append(strings.anchors(pieces))
+        if held:
             yield _first_of_run(held, bits)
 
     def merge(table: pa.Table) -> pa.Table:
@@ -210,14 +234,16 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50, text: str = "text
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, texts = batch.column(0).to_numpy(), batch.column(1).cast(pa.binary()).to_pylist()
-            places = [np.frombuffer(b"".join(p), dtype=np.int32) for p in batch.column(2).to_pylist()]
-            if not texts:
+            if not batch.num_rows:
                 continue
-            around = np.concatenate([strings.surroundings(t, p) for t, p in zip(texts, places)])
-            middle = np.ascontiguousarray(around[:, strings.side:strings.length])
-            part = _levels(middle.ravel(), strings.gram)[-1][::strings.gram] >> np.uint64(64 - bits)
-            doc, place = np.repeat(ids, [len(p) for p in places]), np.concatenate(places)
+            rows = []
+            for ids, texts, found_at in _slices(batch):
+                places = [np.frombuffer(b"".join(p), dtype=np.int32) for p in found_at.to_pylist()]
+                around = np.concatenate([strings.surroundings(t, p) for t, p in zip(texts, places)])
+                middle = np.ascontiguousarray(around[:, strings.side:strings.length])
+                gram = _levels(middle.ravel(), strings.gram)[-1][::strings.gram]
+                rows.append((around, gram >> np.uint64(64 - bits - 2), np.repeat(ids, [len(p) for p in places]), np.concatenate(places)))
+            around, part, doc, place = (np.concatenate(r) for r in zip(*rows))
             order = np.argsort(part, kind="stable")
             full, first = np.unique(part[order], return_index=True)
             cuts = np.split(order, first[1:])
@@ -239,26 +265,27 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50, text: str = "text
              .groupBy("range").applyInArrow(compare, "id long, spans binary"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [(*_cut(t, b"".join(s or ())), len(t))
-                    for t, s in zip(batch.column(1).cast(pa.binary()).to_pylist(), batch.column(2).to_pylist())]
-            if rows:
-                kept, removed, spans, size = zip(*rows)
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(kept, pa.binary()), *(pa.array(x, pa.int64()) for x in (size, removed, spans))],
-                                                 [id_, "kept", "n_bytes", "n_removed", "n_spans"])
+        for ids, texts, gone in (part for batch in batches for part in _slices(batch)):
+            kept, removed, spans = zip(*[_cut(t, b"".join(s or ())) for t, s in zip(texts, gone.to_pylist())])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids), pa.array(kept, pa.binary()), *(pa.array(x, pa.int64()) for x in ([len(t) for t in texts], removed, spans))],
+                [id_, "kept", "n_bytes", "n_removed", "n_spans"])
 
     spans = (found.where("spans is not null").select("id", "spans").union(edges)
              .groupBy("id").agg(F.collect_list("spans").alias("spans")))
     return (whole.join(spans.hint("shuffle_hash"), "id", "left").select("id", "text", "spans")
-            .mapInArrow(cut, f"`{id_}` long, kept binary, n_bytes long, n_removed long, n_spans long"))
+            .mapInArrow(cut, f"`{id_}` long, kept binary, n_bytes long, n_removed long, n_spans long")
+            .withColumn(id_, F.nullif(F.col(id_), F.lit(-1 << 63))))
 
 
 def _cut(data: bytes, spans: bytes) -> tuple[bytes, int, int]:
     """What is left without the spans, the bytes removed, and the runs they form."""
     if not spans:
         return data, 0, 0
-    start, end = np.frombuffer(spans, dtype=np.int32).reshape(-1, 2).clip(0, len(data)).T
-    size = len(data) + 1
-    gone = np.cumsum(np.bincount(start, minlength=size) - np.bincount(end, minlength=size))[:-1] > 0
-    runs = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
-    return np.frombuffer(data, dtype=np.uint8)[~gone].tobytes(), int(gone.sum()), runs
+    span = np.frombuffer(spans, dtype=np.int32).reshape(-1, 2).clip(0, len(data))
+    start, end = span[np.argsort(span[:, 0])].T
+    end = np.maximum.accumulate(end)
+    apart = np.flatnonzero(start[1:] > end[:-1])
+    first, last = start[np.r_[0, apart + 1]].tolist(), end[np.r_[apart, len(end) - 1]].tolist()
+    kept = b"".join(data[a:b] for a, b in zip([0, *last], [*first, len(data)]))
+    return kept, len(data) - len(kept), len(first)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from civicpulse.llm import substrings
 from civicpulse.llm.components import components
 from civicpulse.llm.contamination import find_leaks, nearest
 from civicpulse.llm.licences import find_licences
@@ -97,6 +98,15 @@ def test_repeated_strings_go(docs, none):
     assert remove_repeated_strings(none).count() == 0
 
 
+def test_anchors_of_a_long_text_do_not_depend_on_its_pieces(monkeypatch):
+    text, strings, found = (words(300, 77) + "ab" * 200).encode(), substrings._Strings(50), []
+    for size in (10_000, 130):
+        monkeypatch.setattr(substrings, "CHUNK_BYTES", size)
+        parts = strings.anchors([(5, *piece) for piece in strings.pieces(text)])
+        found.append(set(zip(*(p.tolist() for p in parts))))
+    assert found[0] == found[1]
+
+
 def test_copied_passages_are_cut_at_their_exact_edges(spark):
     rng = np.random.default_rng(11)
     sources, texts = [words(40, 900 + i) for i in range(6)] + ["ab" * 90, "é" * 60], []
