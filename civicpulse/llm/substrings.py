@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from civicpulse.llm.tables import stored
 from civicpulse.llm.words import mix
 
-RANGE_ANCHORS = 500_000
+RANGE_ANCHORS = 250_000
 RUN_ANCHORS = 500_000
 CHUNK_BYTES = 250_000
 _ODD = np.uint64(0xC2B2AE3D27D4EB4F)
@@ -212,6 +212,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50, text: str = "text
             held.append(strings.anchors(pieces))
         if held:
             yield _first_of_run(held, bits)
+        pa.default_memory_pool().release_unused()
 
     def merge(table: pa.Table) -> pa.Table:
         gram, around, doc, place, known_doc, known_place = (
@@ -225,6 +226,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50, text: str = "text
         several = np.repeat(around[first] != around[ends - 1], ends - first) & ~later
         ids, (spans,) = _by_document(np.r_[doc[later], known_doc], strings.spans(np.r_[place[later], known_place]))
         open_ids, (places,) = _by_document(doc[several], place[several])
+        pa.default_memory_pool().release_unused()
         return pa.table({"id": np.r_[ids, open_ids], "spans": pa.array(spans + [None] * len(open_ids), pa.binary()),
                          "places": pa.array([None] * len(ids) + places, pa.binary())})
 
