@@ -1,20 +1,15 @@
 """Benchmark items inside documents, even when slightly edited.
 
-A random walk over a text (advance or repeat a character, by a random bit per
-step and character) turns few edits into few differing positions.  Sampling
-some positions of the walk gives a hash that edited copies share with good
-probability; several walks bring the recall up.  Items and item-sized windows
-of documents are hashed alike, and matching ones are verified by their exact
-edit distance.
-
-An item with at most ``n // 20`` edits keeps a stretch of 16 characters
-intact, so windows are only taken where such a stretch of an item occurs.
+An item may have up to ``n // 20`` edits.  It is cut into one piece more than
+that, so every edited copy holds at least one piece unchanged.  Where a piece
+occurs in a document, the exact edit distance of the whole item decides.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 GRAM = 16
-WALKS = 6
-SAMPLED = 10
 SLICE_BYTES = 16 << 20
 _BLANKS = bytes(32 if c in b"\t\n\x0b\x0c\r" else c for c in range(256))
 _ODD = [np.uint64(n) for n in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)]
@@ -37,13 +30,16 @@ def plain(text: str) -> bytes:
     return lower.encode().translate(_BLANKS)
 
 
-def _grams(data: bytes) -> np.ndarray:
-    """A hash of the 16 bytes from every position."""
-    n = len(data) - GRAM + 1
+def _grams(data: bytes, width: int) -> np.ndarray:
+    """A hash of the ``width`` bytes from every position; widths are powers of two up to 16."""
+    n = len(data) - width + 1
     if n <= 0:
         return np.zeros(0, dtype=np.uint64)
-    eight = np.ndarray(n + 8, dtype="<u8", buffer=data, strides=(1,))
-    x = eight[:n] * _ODD[0] + eight[8:] * _ODD[1]
+    if width == GRAM:
+        eight = np.ndarray(n + 8, dtype="<u8", buffer=data, strides=(1,))
+        x = eight[:n] * _ODD[0] + eight[8:] * _ODD[1]
+    else:
+        x = np.ndarray(n, dtype=f"<u{width}", buffer=data, strides=(1,)).astype(np.uint64) * _ODD[0]
     return x ^ (x >> np.uint64(29))
 
 
@@ -68,93 +64,85 @@ def nearest(item: bytes, window: bytes) -> tuple[int, int]:
     return best
 
 
-class Walks:
-    """Hashes of texts from sampled positions of random walks."""
-
-    def __init__(self, seed: int = 11):
-        rng = np.random.default_rng(seed)
-        self.bits = rng.integers(0, 2, size=(WALKS, 4096, 256), dtype=np.int64)
-        self.at = np.sort(rng.random((WALKS, SAMPLED)), axis=1)
-
-    def hashes(self, texts: list[bytes], sizes: np.ndarray) -> np.ndarray:
-        """One hash per text and walk; the walk's sampled steps depend on the size alone."""
-        width = max(map(len, texts)) + 1
-        table = np.frombuffer(b"".join(t.ljust(width, b"\0") for t in texts), dtype=np.uint8).reshape(len(texts), width)
-        rows, out = np.arange(len(texts)), np.zeros((len(texts), WALKS), dtype=np.uint64)
-        for w in range(WALKS):
-            steps = (self.at[w][None, :] * (2 * sizes[:, None])).astype(np.int64)
-            place = np.zeros(len(texts), dtype=np.int64)
-            seen = np.zeros((len(texts), SAMPLED), dtype=np.uint64)
-            for step in range(int(steps.max()) + 1):
-                now = table[rows, np.minimum(place, width - 1)]
-                hit = steps == step
-                if hit.any():
-                    seen = np.where(hit, now[:, None], seen)
-                place += self.bits[w, step % 4096][now]
-            for column in seen.T:
-                out[:, w] = (out[:, w] * _ODD[0] + column + np.uint64(1)) * _ODD[1]
-                out[:, w] ^= out[:, w] >> np.uint64(31)
-        return out
+class Pieces:
+    """Pieces of items, found by their first ``width`` bytes."""
 
-
-class Items:
-    """Benchmark items with the index of their walk hashes and of their 16-character stretches."""
-
-    def __init__(self, items: list[tuple[int, str]]):
-        self.names = [i for i, _ in items]
-        self.texts = [plain(t) for _, t in items]
-        self.walks = Walks()
-        self.found: dict[tuple[int, int, int], list[int]] = defaultdict(list)
-        sizes = np.array([len(t) for t in self.texts], dtype=np.int64)
-        for start in range(0, len(items), 4096):
-            for n, row in enumerate(self.walks.hashes(self.texts[start:start + 4096], sizes[start:start + 4096]).tolist(), start):
-                for w, h in enumerate(row):
-                    self.found[int(sizes[n]), w, h].append(n)
-        parts = [(_grams(t), len(t)) for t in self.texts]
-        grams = np.concatenate([g for g, _ in parts])
-        place = np.concatenate([np.arange(len(g)) for g, _ in parts])
-        size = np.concatenate([np.full(len(g), n) for g, n in parts])
+    def __init__(self, texts: list[bytes], places: list[tuple[int, int, int]], width: int):
+        self.width = width
+        grams = _grams(b"".join(texts[n][start:start + width] for n, start, _ in places), width)[::width]
         order = np.argsort(grams, kind="stable")
-        self.grams, self.place, self.size = grams[order], place[order], size[order]
+        self.grams, self.places = grams[order], np.array(places, dtype=np.int64)[order]
         self.maybe = np.zeros(1 << 22, dtype=bool)
         self.maybe[self.grams >> np.uint64(42)] = True
 
-    def windows(self, data: bytes) -> set[tuple[int, int]]:
-        """(start, size) of the item-sized windows worth hashing."""
-        grams = _grams(data)
+    def hits(self, data: bytes) -> Iterator[tuple[int, int, int, int]]:
+        """(position, item, start, end) of the pieces that may begin at a position of the data."""
+        grams = _grams(data, self.width)
         at = np.flatnonzero(self.maybe[grams >> np.uint64(42)])
         left, right = (np.searchsorted(self.grams, grams[at], side) for side in ("left", "right"))
-        return {(max(0, int(x) - int(self.place[j])), int(self.size[j]))
-                for x, a, b in zip(at[right > left], left[right > left], right[right > left]) for j in range(a, b)}
+        for i in np.flatnonzero(right > left):
+            for n, start, end in self.places[left[i]:right[i]].tolist():
+                yield int(at[i]), n, start, end
 
 
-def _matches(texts: list[str | None], items: Items) -> Iterator[tuple[int, int, int, int, int]]:
-    """(row, item, edits, start, end) for every item in every text; places in characters."""
-    data = [plain(t or "") for t in texts]
-    asked = [(row, start, size) for row, d in enumerate(data) for start, size in items.windows(d)]
-    near: set[tuple[int, int, int]] = set()
-    for first in range(0, len(asked), 4096):
-        part = asked[first:first + 4096]
-        cut = [data[row][start:start + size] for row, start, size in part]
-        for (row, start, size), hashes in zip(part, items.walks.hashes(cut, np.array([p[2] for p in part])).tolist()):
-            near.update((row, n, start) for w, h in enumerate(hashes) for n in items.found.get((size, w, h), ()))
-    best: dict[tuple[int, int], list[tuple[int, int, int]]] = defaultdict(list)
-    for row, n, start in sorted(near):
-        item = items.texts[n]
-        slack = len(item) // 20
+class Items:
+    """Benchmark items with the index of their pieces."""
+
+    def __init__(self, items: list[tuple[int, str]]):
+        self.names = [i for i, _ in items]
+        self.texts = [plain(t) for _, t in items]
+        places: dict[int, list[tuple[int, int, int]]] = defaultdict(list)
+        for n, text in enumerate(self.texts):
+            count = len(text) // 20 + 1
+            width = min(GRAM, 1 << (len(text) // count).bit_length() - 1)
+            places[width] += [(n, *cut) for cut in pairwise(len(text) * i // count for i in range(count + 1))]
+        self.pieces = [Pieces(self.texts, p, width) for width, p in places.items()]
+
+    def starts(self, data: bytes) -> list[tuple[int, int]]:
+        """(item, start) wherever a piece of an item occurs; the start is that of the item if nothing moved."""
+        return sorted({(n, at - start) for pieces in self.pieces for at, n, start, end in pieces.hits(data)
+                       if data.startswith(self.texts[n][start:end], at)})
+
+
+def _may_match(item: bytes, window: bytes, slack: int) -> bool:
+    """False if more 4-byte runs of the item are missing in the window than ``slack`` edits can change."""
+    own = _grams(item, 4)
+    return np.isin(own, _grams(window, 4)).sum() >= len(own) - 4 * slack
+
+
+def _places(data: bytes, items: Items) -> Iterator[tuple[int, int, int, int]]:
+    """(item, edits, start, end) for every item in the data, of overlapping places the best."""
+    best: dict[int, list[tuple[int, int, int]]] = defaultdict(list)
+    item, upto = -1, 0
+    for n, start in items.starts(data):
+        text, slack = items.texts[n], len(items.texts[n]) // 20
+        if n == item and start <= upto:
+            continue
+        # One window serves all starts that are at most ``slack`` further on.
+        item, upto = n, start + slack
         low = max(0, start - slack)
-        window = data[row][low:start + len(item) + slack]
-        edits, end = nearest(item, window)
+        window = data[low:upto + len(text) + slack]
+        if not _may_match(text, window, slack):
+            continue
+        edits, end = nearest(text, window)
         if edits <= slack:
-            length = nearest(item[::-1], window[:end][::-1])[1]
-            found = best[row, n]
+            length = nearest(text[::-1], window[:end][::-1])[1]
+            found = best[n]
             if not found or found[-1][2] <= low + end - length:
                 found.append((edits, low + end - length, low + end))
             elif edits < found[-1][0]:
                 found[-1] = (edits, low + end - length, low + end)
-    for (row, n), places in best.items():
-        for edits, start, end in places:
-            yield row, items.names[n], edits, *(len(data[row][:at].decode(errors="ignore")) for at in (start, end))
+    for n, places in best.items():
+        for place in places:
+            yield n, *place
+
+
+def _matches(texts: list[str | None], items: Items) -> Iterator[tuple[int, int, int, int, int]]:
+    """(row, item, edits, start, end) for every item in every text; places in characters."""
+    for row, text in enumerate(texts):
+        data = plain(text or "")
+        for n, edits, start, end in _places(data, items):
+            yield row, items.names[n], edits, *(len(data[:at].decode(errors="ignore")) for at in (start, end))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", id_: str = "doc_id", item_id: str = "item_id",

@@ -191,6 +191,24 @@ def test_leaks_are_found_after_small_edits(spark, docs, none):
     assert nearest(b"abcdef", b"xxabdefyy") == (1, 7)
 
 
+def test_every_leak_within_the_edit_limit_is_found(spark):
+    rng = np.random.default_rng(21)
+    items, hosts = [], []
+    for i, size in enumerate([20, 31, 39, 40, 47, 60, 63, 80, 100, 233, 400, 1500] * 12):
+        text = words(size // 7 + 1, 2000 + i)[:size - 1] + "z"
+        items.append((i, text))
+        # Corrupted on purpose: as many edits as allowed, evenly placed or at random places.
+        count = size // 20
+        places = [size * (j + 1) // (count + 1) for j in range(count)] if i % 2 else rng.choice(size, count, replace=False)
+        for at in sorted(map(int, places), reverse=True):
+            kind = int(rng.integers(3)) if i % 3 else 0
+            text = text[:at] + ["#", "", "#" + text[at]][kind] + text[at + 1:]
+        hosts.append((i, f"{words(30, 4000 + i)} {text} {words(20, 6000 + i)}"))
+    leaks = find_leaks(spark.createDataFrame(hosts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in leaks) == [(i, i) for i in range(len(items))]
+    assert all(r["edits"] <= len(items[r["item_id"]][1]) // 20 for r in leaks)
+
+
 def test_licence_notices(spark, docs, none):
     rows = [(1, "Intro. Released under the MIT License. More."), (2, "licensed UNDER the Apache License, version 2.0!"), (3, "the license of the driver"), (4, None)]
     got = {(r["doc_id"], r["licence"], rows[r["doc_id"] - 1][1][r["start"]:r["end"]]) for r in find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
