@@ -104,8 +104,15 @@ class Items:
                        if data.startswith(self.texts[n][start:end], at)})
 
 
+def _inside_word(data: bytes, start: int, end: int) -> bool:
+    """Whether the part from start to end begins or ends between two letters or digits."""
+    return any(0 < at < len(data) and data[at - 1:at + 1].isalnum() for at in (start, end))
+
+
 def _may_match(item: bytes, window: bytes, slack: int) -> bool:
     """False if more 4-byte runs of the item are missing in the window than ``slack`` edits can change."""
+    if slack == 0:
+        return True
     own = _grams(item, 4)
     return np.isin(own, _grams(window, 4)).sum() >= len(own) - 4 * slack
 
@@ -118,6 +125,8 @@ def _places(data: bytes, items: Items) -> Iterator[tuple[int, int, int, int]]:
         text, slack = items.texts[n], len(items.texts[n]) // 20
         if n == item and start <= upto:
             continue
+        if len(text) < GRAM and _inside_word(data, start, start + len(text)):
+            continue
         # One window serves all starts that are at most ``slack`` further on.
         item, upto = n, start + slack
         low = max(0, start - slack)
@@ -149,14 +158,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", id_: s
                item_text: str = "text") -> DataFrame:
     """One row per benchmark item found in a document: ids, edits, start and end (characters).
 
-    An item is found when at most a twentieth of its length must be edited.
-    Letter case and the kind of white space don't matter.  Items under 16
-    characters or null say too little and are not looked for; null and empty
-    texts hold none.  Repeated items and rows each report theirs.  Items are
+    An item is found when at most a twentieth of its length must be edited;
+    one under 20 bytes must occur unchanged, and one under 16 bytes must not
+    begin or end inside a word.  Letter case and the kind of white space don't
+    matter.  Null and blank items are not looked for; null and empty texts
+    hold none.  Repeated items and rows each report theirs.  Items are
     held in memory in slices of bounded size, so a benchmark may be large.
     """
     kind = docs.schema[id_].dataType.simpleString()
-    usable = benchmark.select(F.col(item_id).cast("long").alias("i"), F.col(item_text).alias("t")).where(F.octet_length("t") >= GRAM)
+    usable = benchmark.select(F.col(item_id).cast("long").alias("i"), F.col(item_text).alias("t")).where(F.col("t").rlike(r"\S"))
     size = usable.agg(F.coalesce(F.sum(F.octet_length("t")), F.lit(0))).first()[0]
     slices = -(-size // SLICE_BYTES)
     out = None

@@ -209,6 +209,15 @@ def test_every_leak_within_the_edit_limit_is_found(spark):
     assert all(r["edits"] <= len(items[r["item_id"]][1]) // 20 for r in leaks)
 
 
+def test_short_items_are_found_unchanged(spark):
+    items = [(1, "tiny"), (2, "Is it 7?"), (3, "fifteen letters"), (4, " \n"), (5, "é"), (6, "eighteen letters..")]
+    texts = [(1, "A TINY, tiny one"), (2, "destiny tinyest"), (3, "so:is it 7?"), (4, "xfifteen letters"), (5, "fifteen\nletters"),
+             (6, "caf é"), (7, "eighteen letters.."), (8, "eighteen letter..")]
+    leaks = find_leaks(spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["start"], r["end"]) for r in leaks) == [
+        (1, 1, 2, 6), (1, 1, 8, 12), (3, 2, 3, 11), (5, 3, 0, 15), (6, 5, 4, 5), (7, 6, 0, 18)]
+
+
 def test_licence_notices(spark, docs, none):
     rows = [(1, "Intro. Released under the MIT License. More."), (2, "licensed UNDER the Apache License, version 2.0!"), (3, "the license of the driver"), (4, None)]
     got = {(r["doc_id"], r["licence"], rows[r["doc_id"] - 1][1][r["start"]:r["end"]]) for r in find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
