@@ -1,14 +1,17 @@
 """Near-identical lines across a corpus, found by MinHash and removed but for one.
 
-Everything here is DataFrame expressions.  A line's signature is made of the
-smallest hashes of its character shingles, one shingle per word start.
-Lines that agree in a band of the signature are candidates; the exact share
-of common 5-character shingles decides.  Links join lines into components,
-and of each component only the first line of the corpus stays.
+A line's signature is made of the smallest hashes of its character shingles,
+one shingle per word start.  Any two lines that agree in a band of the
+signature are compared; the exact share of common 5-character shingles
+decides.  Bands that many lines share, as those of a template do, are
+compared block by block.  Links join lines into components, and of each
+component only the first line of the corpus stays.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +19,9 @@ from civicpulse.llm.components import components
 from civicpulse.llm.tables import small, stored
 
 BANDS, ROWS = 6, 4
+FEW = 8
+BLOCK = 400
+COLUMNS = 2000
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -46,13 +52,17 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
         .agg(*least, F.min("id").alias("first"), F.count_if(F.col("nth") == 0).alias("copies")), "line-signatures")
     bands = [F.xxhash64(F.lit(b), *[f"m{b * ROWS + r}" for r in range(ROWS)]) for b in range(BANDS)]
     banded = signed.select("key", F.explode(F.array(*bands)).alias("band"))
-    heads = stored(banded.groupBy("band").agg(F.min("key").alias("head"), F.max("key").alias("_other")).where("head <> _other").drop("_other"), "line-bands")
-    pairs = stored(banded.join(small(heads, heads.count(), 24), "band").where("key <> head").select("key", "head").distinct(), "line-pairs")
-
-    compared = stored(pairs.select("key").union(pairs.select("head")).distinct(), "compared-lines")
+    sizes = stored(banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "line-bands")
+    members = stored(banded.join(small(sizes, sizes.count(), 24), "band"), "band-members")
+    few = members.where(F.col("n") <= FEW).groupBy("band").agg(F.collect_list("key").alias("keys"))
+    pairs = stored(few.select("keys", F.explode("keys").alias("head"))
+                   .select("head", F.explode(F.filter("keys", lambda k: k > F.col("head"))).alias("key")).distinct(), "line-pairs")
+    many = members.where(F.col("n") > FEW)
+
+    compared = stored(pairs.select("key").union(pairs.select("head")).union(many.select("key")).distinct(), "compared-lines")
     texts = stored(_lines(docs).join(small(compared, compared.count(), 16), "key").select("key", "line").dropDuplicates(["key"]), "line-texts")
     both = pairs.join(texts, "key").join(texts.select(F.col("key").alias("head"), F.col("line").alias("other")), "head")
-    links = both.where(_alike(_shingles("line"), _shingles("other"), percent)).select("key", "head")
+    links = both.where(_alike(_shingles("line"), _shingles("other"), percent)).select("key", "head").union(_block_links(many, texts, percent))
 
     joined = stored(components(links, "key", "head"), "line-components").withColumnRenamed("id", "_key")
     placed = signed.join(small(joined, joined.count(), 24), F.col("key") == F.col("_key"), "left")
@@ -68,6 +78,46 @@ def _alike(a: Column, b: Column, percent: int) -> Column:
     return F.exists(sizes, lambda n: 100 * n["both"] >= percent * (n["all"] - n["both"]))
 
 
+def _block_links(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """(key, head) links among all lines of each band; the blocks of a large band meet pairwise."""
+    blocks = F.ceil(F.col("n") / BLOCK)
+    cells = (members.select("band", "key", blocks.alias("blocks"), F.pmod(F.xxhash64("key"), blocks).alias("own"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+             .select("band", "key", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y")))
+
+    def compare(table: pa.Table) -> pa.Table:
+        keys = table["key"].to_numpy()
+        return pa.table({"key": keys, "head": _least_alike(keys, table["line"].to_pylist(), percent)})
+
+    return cells.join(texts, "key").groupBy("band", "x", "y").applyInArrow(compare, "key long, head long").where("key <> head").distinct()
+
+
+def _least_alike(keys: np.ndarray, lines: list[str], percent: int) -> np.ndarray:
+    """For every line the smallest key that it reaches over lines that are alike."""
+    numbers: dict[str, int] = {}
+    sets = [{numbers.setdefault(line[i:i + 5], len(numbers)) for i in range(max(1, len(line) - 4))} for line in lines]
+    size = np.array([len(s) for s in sets])
+    row, column = np.repeat(np.arange(len(sets)), size), np.fromiter((c for s in sets for c in s), dtype=np.int64, count=size.sum())
+    shared = np.bincount(column)[column] > 1
+    row, column = row[shared], np.unique(column[shared], return_inverse=True)[1]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    both = np.zeros((len(sets), len(sets)), dtype=np.float32)
+    for start in range(0, int(column.max(initial=-1)) + 1, COLUMNS):
+        part = slice(*np.searchsorted(column, [start, start + COLUMNS]))
+        held = np.zeros((len(sets), min(COLUMNS, int(column[-1]) + 1 - start)), dtype=np.float32)
+        held[row[part], column[part] - start] = 1
+        both += held @ held.T
+    near = 100 * both >= percent * (size[:, None] + size[None, :] - both)
+    np.fill_diagonal(near, True)
+    least = keys
+    while True:
+        new = np.where(near, least[None, :], np.iinfo(np.int64).max).min(axis=1)
+        if (new == least).all():
+            return least
+        least = new
+
+
 def drop_repeated_lines(docs: DataFrame, percent: int = 80, text: str = "text", id_: str = "doc_id") -> DataFrame:
     """Remove every line but the first of each group of near-identical lines.
 

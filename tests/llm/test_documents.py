@@ -191,6 +191,26 @@ def test_leaks_are_found_after_small_edits(spark, docs, none):
     assert nearest(b"abcdef", b"xxabdefyy") == (1, 7)
 
 
+def test_lines_of_one_template_are_all_compared(spark):
+    # Made-up lines from one template: many are just under the limit to each other, and each has a closer copy.
+    template, texts = words(60, 31).split(), []
+    for i in range(150):
+        own = list(template)
+        own[20:27] = words(7, 7000 + i).split()
+        texts += [" ".join(own), " ".join([*own[:20], "changed", *own[21:]])]
+    sets, first = [{t[i:i + 5] for i in range(len(t) - 4)} for t in texts], {}
+    for start in range(len(texts)):
+        reached = [] if start in first else [start]
+        for i in reached:
+            first[i] = start
+            near = [j for j in range(len(texts)) if j not in first and 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j])]
+            first.update(dict.fromkeys(near, start))
+            reached += near
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    removed = {r["doc_id"] for r in drop_repeated_lines(table).where("n_removed > 0").collect()}
+    assert removed == {i for i, of in first.items() if of != i}
+
+
 def test_every_leak_within_the_edit_limit_is_found(spark):
     rng = np.random.default_rng(21)
     items, hosts = [], []
