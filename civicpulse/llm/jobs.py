@@ -18,9 +18,11 @@ from civicpulse.llm.shingle_join import similar_documents
 from civicpulse.llm.substrings import remove_repeated_strings
 from civicpulse.llm.tables import table
 from civicpulse.llm.toxicity import labelled_sample, train, with_toxicity
+from civicpulse.llm.windows import pack_windows
 
 SHARDS = 16
 SEQUENCE_TOKENS = 2048
+WINDOW_TOKENS = 1024
 TOXIC_FROM = 0.7
 
 
@@ -29,6 +31,11 @@ def word_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def byte_ranks() -> str:
+    """The rank file of the byte-level tokenizer in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's shard and slot, shards near equal in bytes, with a checksum of its text."""
     out = shard_by_bytes(table(spark, folder, "documents"), SHARDS)
@@ -92,3 +99,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document repeats earlier ones in strings of 50 bytes, and a checksum of the rest."""
     out = remove_repeated_strings(table(spark, folder, "documents"))
     return out.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def fill_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every piece of every document with its place in the training windows and a checksum of its ids."""
+    out = pack_windows(table(spark, folder, "documents"), byte_ranks(), WINDOW_TOKENS)
+    return out.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
