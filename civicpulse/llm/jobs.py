@@ -59,13 +59,18 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
                          (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
 
 
-def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
-    """The 20 best-scoring other vectors for every vector whose id is divisible by 20."""
+def whole_numbers(embeddings: DataFrame, scale: int) -> DataFrame:
+    """Embeddings with ``vector``, their components times ``scale`` rounded down; rows with a null or infinite one go."""
     def usable(x):
         return F.coalesce(F.abs(x) < float("inf"), F.lit(False)) & ~F.isnan(x)
 
-    vectors = (table(spark, folder, "embeddings").where(F.forall("embedding", usable))
-               .select("vec_id", F.transform("embedding", lambda x: F.floor(64 * x.cast("double"))).alias("vector")))
+    return (embeddings.where(F.forall("embedding", usable))
+            .withColumn("vector", F.transform("embedding", lambda x: F.floor(scale * x.cast("double")))).drop("embedding"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 best-scoring other vectors for every vector whose id is divisible by 20."""
+    vectors = whole_numbers(table(spark, folder, "embeddings"), 64).select("vec_id", "vector")
     return top_inner_products(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
 
 
