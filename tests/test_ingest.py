@@ -102,9 +102,10 @@ def test_quarantine_accounts_for_every_non_blank_line(spark, lines):
     assert counts["blank"] == (2, 13) and counts["bad_date"] == (3, 8)
 
 
-def test_typed_decoding_fails_naming_the_line(spark, lines):
-    with pytest.raises(Exception, match="undecodable line at f.jsonl:16"):
-        I.decode_typed(lines).collect()
+def test_typed_decoding_reads_ids_written_as_text(spark, lines):
+    rows = {r["line_no"]: r for r in I.decode_typed(lines).collect()}
+    assert sorted(rows) == [1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 16]
+    assert (rows[16]["id"], rows[16]["hashtags"], rows[16]["user_id"]) == (9, ["a", "1", "b"], 12)
 
 
 def test_typed_decoding_of_clean_lines(spark):
