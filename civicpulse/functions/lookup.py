@@ -19,7 +19,10 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civicpulse.session import reuse
+
 DEFAULT_MAX_ENTRIES = 200_000
+MAX_BROADCAST_ROWS = 1_000_000
 ENTRIES_PER_BUCKET = 4
 
 
@@ -64,6 +67,17 @@ class InlineLookup:
         return out
 
 
+class PrefixedLookup:
+    """A lookup whose keys open with a text taken from the row, such as the row's language."""
+
+    def __init__(self, inner: InlineLookup, prefix: Column):
+        self.inner, self.prefix = inner, prefix
+
+    def get(self, key: Column) -> Column:
+        """The value stored for the row's prefix and ``key``, or null."""
+        return self.inner.get(F.concat(self.prefix, key))
+
+
 def lookup_from_dict(spark, entries: dict, value_type: str) -> InlineLookup:
     """An in-plan lookup from a table written in code (string keys).
 
@@ -143,3 +157,9 @@ def inline_lookup(df: DataFrame, key: str, value: str, value_type: str,
     if found is None:
         raise LookupTooLarge(f"lookup table has more than {max_entries} rows")
     return found
+
+
+def broadcast_counted(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """A table of short rows for a join: computed once, counted, and broadcast if it has at most ``max_rows`` rows."""
+    held = reuse(df)
+    return F.broadcast(held) if held.count() <= max_rows else held

@@ -39,6 +39,17 @@ def tokens(sentence: Column, pattern: str = TOKEN_PATTERN) -> Column:
     return extract_all(sentence, pattern)
 
 
+def fold_case(text: Column) -> Column:
+    """A text as it is compared without case.
+
+    Upper case first: it spells out letters such as "ß" and "ﬁ", which lower
+    case alone would leave different from their capitals.  The dotted capital I
+    is spelt out by hand; without a step in between, Spark would drop the first
+    of the two conversions.
+    """
+    return F.lower(F.replace(F.upper(text), F.lit("\u0130"), F.lit("I\u0307")))
+
+
 def utf16_length(s: Column) -> Column:
     """Length in UTF-16 code units, as Java strings count it (an emoji is 2)."""
     return (F.octet_length(F.encode(s, "UTF-16BE")) / 2).cast("int")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicpulse.functions import text as T
-from civicpulse.operators.scoring import UNSCORED, LexiconScorer, band, spread
+from civicpulse.operators.scoring import UNSCORED, LexiconScorer, band, expand_words, spread
 from civicpulse.session import reuse
 
 # Largest row count of a small side that is broadcast after it was counted.
@@ -199,14 +199,15 @@ def party_name_audit(posts: DataFrame, parties: DataFrame) -> DataFrame:
 
 def lexicon_coverage(posts: DataFrame, scorer: LexiconScorer) -> DataFrame:
     """Per language: posts, tokens after expansion, tokens the lexicon scores, share."""
-    words = F.flatten(F.transform(scorer.sentences(F.col("tweet")), lambda s: scorer.words(s)))
+    read = scorer.words if scorer.inline else scorer.raw_tokens
+    words = F.flatten(F.transform(scorer.sentences(F.col("tweet")), lambda s: read(s)))
     staged = spread(posts.select("language", "tweet")).select("language", words.alias("_w"))
     if scorer.inline:
         per_post = staged.select("language", F.size("_w").alias("t"),
                                  T.matched_count(F.col("_w"), scorer.lexicon).alias("m"))
     else:
         rows = staged.withColumn("_row", F.monotonically_increasing_id())
-        exploded = rows.select("_row", "language", F.explode_outer("_w").alias("_word"))
+        exploded = expand_words(rows.select("_row", "language", F.explode_outer("_w").alias("_word")), scorer)
         lex = scorer.lexicon_table.select(F.col("token").alias("_token"), F.lit(1).alias("_hit"))
         joined = exploded.join(lex, F.lower(F.col("_word")) == F.col("_token"), "left")
         per_post = joined.groupBy("_row").agg(

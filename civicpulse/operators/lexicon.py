@@ -2,33 +2,47 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicpulse.functions.lookup import DEFAULT_MAX_ENTRIES, InlineLookup, inline_lookup
 
+#: Ends the language in a key; no word holds this control character.
+LANGUAGE_END = "\x1f"
 
-def cleaned_tokens(lexicon: DataFrame) -> DataFrame:
-    """Lexicon rows with trimmed, lower-cased tokens; null polarities and empty tokens dropped."""
+
+def language_key(lang: Column, token: Column) -> Column:
+    """The key of a token in a table that holds several languages."""
+    return F.concat(lang, F.lit(LANGUAGE_END), token)
+
+
+def cleaned_tokens(lexicon: DataFrame, by_language: bool = False) -> DataFrame:
+    """Lexicon rows with trimmed, lower-cased tokens; null polarities and empty tokens dropped.
+
+    ``by_language`` gives tokens that differ between languages (see ``language_key``).
+    """
+    token = F.lower(F.trim(F.col("token")))
     return (
-        lexicon.select(F.lower(F.trim(F.col("token"))).alias("token"), F.col("polarity").cast("int").alias("polarity"))
-        .where(F.col("polarity").isNotNull() & F.col("token").isNotNull() & (F.col("token") != ""))
+        lexicon.select((language_key(F.col("lang"), token) if by_language else token).alias("token"),
+                       F.col("polarity").cast("int").alias("polarity"), token.alias("_plain"))
+        .where(F.col("polarity").isNotNull() & F.col("token").isNotNull() & (F.col("_plain") != "")).drop("_plain")
     )
 
 
-def clean_lexicon(lexicon: DataFrame) -> DataFrame:
+def clean_lexicon(lexicon: DataFrame, by_language: bool = False) -> DataFrame:
     """One polarity per token: trimmed, lower-cased, non-empty, smallest on conflict.
 
-    Rows with a null polarity or an empty token are ignored; the language
-    column is ignored, so a token listed for two languages counts once.
+    Rows with a null polarity or an empty token are ignored.  A token listed
+    for two languages counts once, unless tokens are kept apart ``by_language``.
     """
-    return cleaned_tokens(lexicon).groupBy("token").agg(F.min("polarity").alias("polarity"))
+    return cleaned_tokens(lexicon, by_language).groupBy("token").agg(F.min("polarity").alias("polarity"))
 
 
-def contraction_table(contractions: DataFrame, lang: str | None = "de") -> DataFrame:
+def contraction_table(contractions: DataFrame, lang: str | None = "de", by_language: bool = False) -> DataFrame:
     """The contraction rows of one language (all rows when ``lang`` is None)."""
     rows = contractions if lang is None else contractions.where(F.col("lang") == F.lit(lang))
-    return rows.where(F.col("token").isNotNull() & F.col("expansion").isNotNull()).select("token", "expansion")
+    token = language_key(F.col("lang"), F.col("token")) if by_language else F.col("token")
+    return rows.where(F.col("token").isNotNull() & F.col("expansion").isNotNull()).select(token.alias("token"), "expansion")
 
 
 def lexicon_lookup(lexicon: DataFrame, max_entries: int = DEFAULT_MAX_ENTRIES) -> InlineLookup:

@@ -28,16 +28,10 @@ from civicpulse.operators.scoring import spread
 DEFAULT_VOCAB_SIZE = 1 << 16
 
 
-def _fold(t: Column) -> Column:
-    # Lower case plus the one common fold lower() leaves out: upper-case
-    # German text writes "ß" as "SS", so both become "ss".
-    return F.replace(F.lower(t), F.lit("ß"), F.lit("ss"))
-
-
 def model_words(text: Column, contractions=None, token_pattern: str = T.TOKEN_PATTERN) -> Column:
-    """Case-folded words of a text, contractions expanded."""
-    lowered = T.lower_all(T.tokens(text, token_pattern))
-    return F.transform(T.expand_tokens(lowered, contractions), _fold)
+    """Words of a text without case, contractions expanded."""
+    words = T.expand_tokens(T.tokens(T.fold_case(text), token_pattern), contractions)
+    return F.transform(words, T.fold_case)
 
 
 def sentence_pipeline(vocab_size: int = DEFAULT_VOCAB_SIZE, reg_param: float = 0.01,

@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 from civicpulse.functions import text as T
 from civicpulse.functions.dates import parse_day
-from civicpulse.functions.lookup import DEFAULT_MAX_ENTRIES, InlineLookup, LookupTooLarge, inline_lookups
-from civicpulse.operators.lexicon import clean_lexicon, cleaned_tokens, contraction_lookup
+from civicpulse.functions.lookup import DEFAULT_MAX_ENTRIES, InlineLookup, PrefixedLookup, inline_lookups
+from civicpulse.operators.lexicon import LANGUAGE_END, clean_lexicon, cleaned_tokens, contraction_table, language_key
 
 UNSCORED = -1.0
 
@@ -38,18 +38,24 @@ BAND_LABELS = ["VERY_NEGATIVE", "NEGATIVE", "NEUTRAL", "POSITIVE", "VERY_POSITIV
 class LexiconScorer:
     """Sentence classes from a token polarity table.
 
-    A lexicon of up to ``max_entries`` rows is held inside the plan
-    (``lexicon``) and scoring stays within each post's row.  A larger one is
-    kept as a table (``lexicon_table``) and joined to the words instead; the
-    join strategy is then left to Spark's adaptive execution.
+    Lexicon and contractions of up to ``max_entries`` rows each are held inside
+    the plan, and scoring stays within each post's row.  If either is larger,
+    both are kept as tables (``lexicon_table``, ``contraction_table``) and
+    joined to the words instead; the join strategy is then left to Spark's
+    adaptive execution.
+
+    ``prefix`` is set where each row chooses its tables by language: it is the
+    text that the row's keys open with in both tables.
     """
 
-    lexicon: InlineLookup | None
-    contractions: InlineLookup | None = None
+    lexicon: InlineLookup | PrefixedLookup | None
+    contractions: InlineLookup | PrefixedLookup | None = None
     sentence_pattern: str = T.SENTENCE_PATTERN
     token_pattern: str = T.TOKEN_PATTERN
     lexicon_table: DataFrame | None = None
-    contraction_polarity: InlineLookup | None = None
+    contraction_table: DataFrame | None = None
+    contraction_polarity: InlineLookup | PrefixedLookup | None = None
+    prefix: Column | None = None
 
     def __post_init__(self):
         if self.lexicon is not None and self.contractions is not None and self.contraction_polarity is None:
@@ -63,11 +69,31 @@ class LexiconScorer:
     def from_tables(cls, lexicon: DataFrame, contractions: DataFrame | None = None,
                     lang: str | None = "de", max_entries: int = DEFAULT_MAX_ENTRIES,
                     **patterns) -> "LexiconScorer":
-        contr = None if contractions is None else contraction_lookup(contractions, lang)
-        lex = inline_lookups([(cleaned_tokens(lexicon), "token", "polarity", "int", min)], max_entries)[0]
-        if lex is None:
-            return cls(None, contr, lexicon_table=clean_lexicon(lexicon), **patterns)
-        return cls(lex, contr, **patterns)
+        expansions = None if contractions is None else contraction_table(contractions, lang)
+        found = inline_lookups([(cleaned_tokens(lexicon), "token", "polarity", "int", min)]
+                               + ([(expansions, "token", "expansion", "array<string>", None)] if expansions is not None else []), max_entries)
+        if any(lookup is None for lookup in found):
+            return cls(None, lexicon_table=clean_lexicon(lexicon), contraction_table=expansions, **patterns)
+        return cls(*found, **patterns)
+
+    @classmethod
+    def by_language(cls, lexicon: DataFrame, contractions: DataFrame, language: str = "language",
+                    max_entries: int = DEFAULT_MAX_ENTRIES, **patterns) -> "LexiconScorer":
+        """A scorer that reads each row with the tables of the language named in its column ``language``."""
+        words = cleaned_tokens(lexicon, by_language=True)
+        expansions = contraction_table(contractions, None, by_language=True)
+        prefix = language_key(F.col(language), F.lit(""))
+        lex, contr = inline_lookups([(words, "token", "polarity", "int", min), (expansions, "token", "expansion", "array<string>", None)], max_entries)
+        if lex is None or contr is None:
+            return cls(None, lexicon_table=clean_lexicon(lexicon, by_language=True), contraction_table=expansions, prefix=prefix, **patterns)
+        known = lex.entries()
+
+        def total(key: str, words: list[str]) -> int:
+            lang = key.split(LANGUAGE_END)[0]
+            return sum(known.get(lang + LANGUAGE_END + w.lower(), 0) for w in words)
+
+        polarity = InlineLookup([{k: total(k, words) for k, words in b.items()} for b in contr.buckets], "int")
+        return cls(PrefixedLookup(lex, prefix), PrefixedLookup(contr, prefix), contraction_polarity=PrefixedLookup(polarity, prefix), prefix=prefix, **patterns)
 
     @property
     def inline(self) -> bool:
@@ -83,6 +109,10 @@ class LexiconScorer:
         """Tokens of a sentence after contraction expansion, case kept."""
         return T.expand_tokens(self.raw_tokens(sentence), self.contractions)
 
+    def key(self, token: Column) -> Column:
+        """The key of a token in the row's tables."""
+        return token if self.prefix is None else F.concat(self.prefix, token)
+
     def sentence_class(self, sentence: Column) -> Column:
         total = T.token_polarity_sum(self.raw_tokens(sentence), self.lexicon, self.contraction_polarity)
         return T.class_from_polarity(total)
@@ -154,6 +184,15 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+def expand_words(words: DataFrame, scorer: LexiconScorer, col: str = "_word") -> DataFrame:
+    """One row per token to one row per word: tokens in the contraction table give the words they stand for."""
+    if scorer.contraction_table is None:
+        return words
+    expansions = scorer.contraction_table.select(F.col("token").alias("_token"), F.col("expansion").alias("_expansion"))
+    return (words.join(expansions, scorer.key(F.col(col)) == F.col("_token"), "left")
+            .withColumn(col, F.explode_outer(F.coalesce("_expansion", F.array(col)))).drop("_token", "_expansion"))
+
+
 def _joined_sentences(df: DataFrame, scorer: LexiconScorer, text_col: str, carry: list[str]) -> DataFrame:
     """Sentence classes through a join with a lexicon table; one row per sentence.
 
@@ -163,10 +202,10 @@ def _joined_sentences(df: DataFrame, scorer: LexiconScorer, text_col: str, carry
     """
     rows = df.withColumn("_row", F.monotonically_increasing_id())
     sents = rows.select("_row", *carry, F.posexplode_outer(scorer.sentences(F.col(text_col))).alias("sentence_idx", "sentence"))
-    words = sents.select("_row", *carry, "sentence_idx", "sentence",
-                         F.explode_outer(scorer.words(F.col("sentence"))).alias("_word"))
+    words = expand_words(sents.select("_row", *carry, "sentence_idx", "sentence",
+                                      F.explode_outer(scorer.raw_tokens(F.col("sentence"))).alias("_word")), scorer)
     lex = scorer.lexicon_table.select(F.col("token").alias("_token"), F.col("polarity").alias("_pol"))
-    joined = words.join(lex, F.lower(F.col("_word")) == F.col("_token"), "left")
+    joined = words.join(lex, scorer.key(F.lower(F.col("_word"))) == F.col("_token"), "left")
     per_sentence = joined.groupBy("_row", "sentence_idx").agg(
         *[F.first(c).alias(c) for c in carry],
         F.first("sentence").alias("sentence"),

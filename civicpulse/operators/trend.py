@@ -47,7 +47,7 @@ DEFAULT_SEED = 42
 TRAIN_PERCENT = 80
 RMSE_DECIMALS = 9
 
-_MOMENTS = ("n", "mx", "my", "vx", "vy", "cxy")
+MOMENTS = ("n", "mx", "my", "vx", "vy", "cxy")
 
 
 def grid_column() -> Column:
@@ -67,7 +67,8 @@ def split_flag(group_text: Column, date: Column, seed: int = DEFAULT_SEED,
     return (h % 100) < train_percent
 
 
-def _moment_aggs(x: Column, y: Column, prefix: str, cond: Column | None = None) -> list[Column]:
+def moment_aggs(x: Column, y: Column, prefix: str, cond: Column | None = None) -> list[Column]:
+    """Count, means, population variances and covariance of the days for which ``cond`` holds."""
     if cond is not None:
         x, y = F.when(cond, x), F.when(cond, y)
     # Merged partial variances of equal values can come out as 1e-32: a constant series is told by its extremes.
@@ -83,23 +84,24 @@ def _moment_aggs(x: Column, y: Column, prefix: str, cond: Column | None = None)
 
 
 def series_moments(daily: DataFrame, group_col: str = "party", label_col: str = "sentiment",
-                   seed: int = DEFAULT_SEED, with_series: bool = False) -> DataFrame:
+                   seed: int = DEFAULT_SEED, with_series: bool = False, split_text: Column | None = None) -> DataFrame:
     """One row per group with the moments of all, training and validation days.
 
     ``daily`` holds one row per (group, date).  With ``with_series`` the
     group's days are also kept as a sorted array (bounded by the calendar),
-    for result documents.
+    for result documents.  ``split_text`` names the group in the split's hash
+    where the group column itself is not a text.
     """
     x = day_feature(F.col("date"))
     y = F.col(label_col).cast("double")
-    t = split_flag(F.col(group_col).cast("string"), F.col("date"), seed)
+    t = split_flag(F.col(group_col).cast("string") if split_text is None else split_text, F.col("date"), seed)
     aggs = [
         F.count(F.lit(1)).alias("n_days"),
         F.min(x).alias("x_first"),
         F.max(x).alias("x_last"),
-        *_moment_aggs(x, y, "all"),
-        *_moment_aggs(x, y, "tr", t),
-        *_moment_aggs(x, y, "va", ~t),
+        *moment_aggs(x, y, "all"),
+        *moment_aggs(x, y, "tr", t),
+        *moment_aggs(x, y, "va", ~t),
     ]
     if "n_posts" in daily.columns:
         aggs.append(F.sum("n_posts").alias("n_posts"))
@@ -111,7 +113,7 @@ def series_moments(daily: DataFrame, group_col: str = "party", label_col: str =
 
 
 def _m(prefix: str) -> dict[str, Column]:
-    return {k: F.col(f"{prefix}_{k}") for k in _MOMENTS}
+    return {k: F.col(f"{prefix}_{k}") for k in MOMENTS}
 
 
 def _lit(v) -> Column:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from civicpulse.functions.lookup import LookupTooLarge, collect_bounded_values
 from civicpulse.operators import series as S
 from civicpulse.operators import trend as TR
-from civicpulse.operators.scoring import LexiconScorer, score_stored_posts
+from civicpulse.operators.scoring import UNSCORED, LexiconScorer, score_stored_posts
 from civicpulse.session import reuse
 
 log = logging.getLogger(__name__)
@@ -33,6 +33,7 @@ REPORT_COLUMNS = [
 ]
 
 MAX_INLINE_PARTIES = 10_000
+MAX_LANGUAGES = 10_000
 
 
 class MissingGroups(RuntimeError):
@@ -112,7 +113,17 @@ def trend_job(scored: DataFrame, requested: DataFrame | None, strict: bool = Fal
     if requested is not None:
         scored = keep_parties(scored, requested, col="party")
     daily = S.daily_mean(scored, drop_unscored=drop_unscored)
-    model = reuse(group_trends(daily, "party", seed, with_series=write_documents is not None))
+    return report_columns(series_trends(daily, requested, strict, seed, write_documents))
+
+
+def series_trends(series: DataFrame, requested: DataFrame | None = None, strict: bool = False,
+                  seed: int = TR.DEFAULT_SEED, write_documents=None) -> DataFrame:
+    """The tuned trend of every party in a series (party, date, sentiment, n_posts), materialised.
+
+    Checks that the requested parties have posts and writes the result
+    documents, as :func:`party_reputation` says.
+    """
+    model = reuse(group_trends(series, "party", seed, with_series=write_documents is not None))
     if requested is not None:
         cov = coverage(requested, model.select("party", "n_posts"), strict=strict)
         missing = [r["party"] for r in cov.where(~F.col("has_posts")).collect()]
@@ -121,4 +132,42 @@ def trend_job(scored: DataFrame, requested: DataFrame | None, strict: bool = Fal
     if write_documents is not None:
         docs = S.pack_documents(model)
         write_documents(docs.where(F.col("kind") == "labels"), docs.where(F.col("kind") == "predictions"))
-    return report_columns(model)
+    return model
+
+
+def weekly_reputation_trend(scored: DataFrame, requested: DataFrame, strict: bool = False, write_documents=None) -> DataFrame:
+    """The report with one value per ISO week, dated by its Monday, in place of daily means."""
+    weeks = S.weekly_mean(keep_parties(scored, requested, col="party")).withColumnRenamed("week_start", "date")
+    return report_columns(series_trends(weeks, requested, strict, write_documents=write_documents)).withColumnRenamed("n_days", "n_weeks")
+
+
+def compare_without_unscored(scored: DataFrame, requested: DataFrame, strict: bool = False, write_documents=None) -> DataFrame:
+    """The report without posts that have no sentence, beside the verdict that counts them as -1.
+
+    Both series come from one pass over the scored posts.
+    """
+    has_text = F.col("sentiment") != UNSCORED
+    days = reuse(keep_parties(scored, requested, col="party").groupBy("party", "date").agg(
+        F.avg("sentiment").alias("all"), F.count(F.lit(1)).alias("n_all"),
+        F.avg(F.when(has_text, F.col("sentiment"))).alias("sentiment"), F.count_if(has_text).alias("n_posts")))
+    model = series_trends(days.where("n_posts > 0").select("party", "date", "sentiment", "n_posts"), requested, strict, write_documents=write_documents)
+    default = group_trends(days.select("party", "date", F.col("all").alias("sentiment"))).select("party", F.col("increased").alias("increased_default"))
+    left_out = days.groupBy("party").agg(F.sum(F.col("n_all") - F.col("n_posts")).alias("n_unscored"))
+    return report_columns(model).join(left_out, "party").join(default, "party")
+
+
+def reputation_by_language(posts: DataFrame, parties: DataFrame, lexicon: DataFrame, contractions: DataFrame,
+                           default: str = "de", seed: int = TR.DEFAULT_SEED) -> DataFrame:
+    """One verdict per tracked party and language, each post scored with its own language's word tables.
+
+    A post counts as written in its stored language if the lexicon has it, and
+    in ``default`` otherwise.
+    """
+    known = F.col("language").isin(collect_bounded_values(lexicon.select("lang").where("lang is not null").distinct(), MAX_LANGUAGES))
+    language = F.when(known, F.col("language")).otherwise(F.lit(default))
+    scorer = LexiconScorer.by_language(lexicon, contractions)
+    own = keep_parties(posts, tracked_parties(parties)).withColumn("language", language)
+    daily = S.daily_mean(score_stored_posts(own, scorer, extra_cols=("language",)), ("party", "language"))
+    group = F.struct("party", "language")
+    moments = TR.series_moments(daily.withColumn("group", group), "group", seed=seed, split_text=F.concat("party", F.lit("|"), "language"))
+    return TR.tune(moments, "group").select("group.*", "grid_index", "slope", "intercept", "tuned", "rmse", "increased", "ols_slope", "n_days", "n_posts")

@@ -27,7 +27,7 @@ lex AS (
 contr AS (SELECT token, expansion FROM contractions WHERE lang = 'de')"""
 
 # Every post row numbered, its day, its sentences with classes, and its roll-ups.
-_BASE_FROM_POSTS = f"SELECT row_number() OVER () AS post_row, *, {_DAY.format(c='created_at')} AS day FROM posts"
+BASE_FROM_POSTS = f"SELECT row_number() OVER () AS post_row, *, {_DAY.format(c='created_at')} AS day FROM posts"
 
 
 def scoring_cte(base_select: str, lexicon_cte: str = LEXICON_CTE) -> str:
@@ -79,7 +79,7 @@ post AS (
 )"""
 
 
-SCORING_CTE = scoring_cte(_BASE_FROM_POSTS) + """,
+SCORING_CTE = scoring_cte(BASE_FROM_POSTS) + """,
 scored AS (
   SELECT id, partei AS party, day AS date, weighted AS sentiment, mean, longest, user_id, hashtags, ingested_at, tweet,
          likes_count, retweets_count

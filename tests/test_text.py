@@ -136,3 +136,10 @@ def test_lookup_from_code_matches_lookup_from_table(spark):
     b = inline_lookup(spark.createDataFrame(list(entries.items()), "k string, v int"), "k", "v", "int")
     for k in ("w0", "w7", "w49", "x"):
         assert one(spark, a.get(F.lit(k))) == one(spark, b.get(F.lit(k))) == entries.get(k)
+
+
+def test_text_without_case(spark):
+    # Letters whose capitals are spelt differently, beside those capitals.
+    pairs = [("straße", "STRASSE"), ("ﬁn", "FIN"), ("ŉ", "ʼN"), ("i̇stanbul", "İSTANBUL"), ("οδος", "ΟΔΟΣ"), ("Ärger", "ÄRGER")]
+    rows = spark.createDataFrame(pairs, "a string, b string").select(T.fold_case(F.col("a")).alias("a"), T.fold_case(F.col("b")).alias("b"))
+    assert all(r["a"] == r["b"] for r in rows.collect())
