@@ -247,28 +247,25 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", sco
     """Add to every row the score of its whole text, 0 (clean) to 1 (toxic).
 
     Null and empty texts get the score of a text without words.  A column
-    already named ``score`` is replaced; all others stay.
+    already named ``score`` is replaced; all others stay.  Only the texts go to
+    Python, and only scores come back.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    kept = [c for c in docs.columns if c != score]
-    source = docs if text in kept else docs.withColumn("_text", F.col(text))
-    column = text if text in kept else "_text"
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields if f.name in kept)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("double")
+    def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known: dict[str, float] = {}
         for batch in batches:
-            texts = batch.column(column).to_pylist()
-            for start in range(0, len(texts), 500):
-                bags = [words_of(t or "") for t in texts[start:start + 500]]
+            scores: list[float] = []
+            for start in range(0, len(batch), 500):
+                bags = [words_of(t or "") for t in batch.slice(start, 500).to_pylist()]
                 if len(known) > CACHE:
                     known.clear()
                 new = list(set().union(*bags) - known.keys())
                 pieces = [strings(w) for w in new]
                 values = iter(shared.value.score_strings([s for p in pieces for s in p]).tolist()) if new else iter(())
                 known.update((w, max([next(values) for _ in p], default=-3.0)) for w, p in zip(new, pieces))
-                scores = [shared.value.probability([known[w] for w in bag]) for bag in bags]
-                part = batch.slice(start, 500)
-                yield pa.RecordBatch.from_arrays([part.column(c) for c in kept] + [pa.array(scores, pa.float64())], [*kept, score])
+                scores += [shared.value.probability([known[w] for w in bag]) for bag in bags]
+            yield pa.array(scores, pa.float64())
 
-    return source.mapInArrow(run, f"{fields}, `{score}` double")
+    return docs.select(*[c for c in docs.columns if c != score], toxicity(text).alias(score))
