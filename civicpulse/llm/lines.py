@@ -44,7 +44,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     lower-cased text, ``keep`` the smallest id that holds a line of the group.
     """
     # The signature of a line is aggregated where the line is read; copies of a line merge before any shuffle.
-    starts = F.regexp_extract_all("line", F.lit(r"(?s)(?<!\S)(?=(\S.{0,8}))"), F.lit(1))
+    starts = F.regexp_extract_all("line", F.lit(r"(?s)(?<!\S)(?=(\S.{0,4}))"), F.lit(1))
     least = [F.min(F.hash("shingle", F.lit(i))).alias(f"m{i}") for i in range(BANDS * ROWS)]
     signed = stored(
         _lines(docs).select("id", "key", F.posexplode(starts).alias("nth", "shingle"))

@@ -263,3 +263,18 @@ def test_toxicity_on_held_out_texts(spark, docs, none):
     assert all(0 <= r["score"] <= 1 for r in scored)
     assert with_toxicity(docs, model).columns == ["doc_id", "text", "size", "piece", "score"]
     assert with_toxicity(none, model).count() == 0 and train([], []).probability([]) < 0.01
+
+
+def test_most_lines_with_one_changed_word_are_found(spark):
+    # Made-up pairs of lines that are alike and differ in one word, short and longer ones.
+    rows, alike = [], {12: [], 24: []}
+    for i in range(600):
+        n = (12, 24)[i % 2]
+        line = words(n, 50_000 + i).split()
+        pair = [" ".join(line), " ".join([*line[:i % n], "changed", *line[i % n + 1:]])]
+        a, b = ({t[j:j + 5] for j in range(len(t) - 4)} for t in pair)
+        if 100 * len(a & b) >= 80 * len(a | b):
+            alike[n].append(len(rows) + 1)
+        rows += [(len(rows) + j, t) for j, t in enumerate(pair)]
+    gone = {r["doc_id"] for r in drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).where("n_removed > 0").collect()}
+    assert all(len(ids) > 50 and sum(i in gone for i in ids) >= 0.9 * len(ids) for ids in alike.values())
