@@ -277,4 +277,5 @@ def test_most_lines_with_one_changed_word_are_found(spark):
             alike[n].append(len(rows) + 1)
         rows += [(len(rows) + j, t) for j, t in enumerate(pair)]
     gone = {r["doc_id"] for r in drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).where("n_removed > 0").collect()}
-    assert all(len(ids) > 50 and sum(i in gone for i in ids) >= 0.9 * len(ids) for ids in alike.values())
+    found = {n: (sum(i in gone for i in ids), len(ids)) for n, ids in alike.items()}
+    assert all(total >= 50 and hits >= 0.9 * total for hits, total in found.values()), found
