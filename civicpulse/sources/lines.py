@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from civicpulse.functions.lookup import broadcast_counted
+
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The fully qualified form of ``path`` as Spark reports file paths."""
@@ -26,11 +28,12 @@ def raw_lines(spark: SparkSession, root: str, glob: str = "*.jsonl", stream: boo
               max_files_per_trigger: int | None = None) -> DataFrame:
     """Lines under ``root`` (recursively) with their file path and block start.
 
+    A line ends at a line feed only, so a carriage return stays part of it.
     With ``stream`` the folder is read as a stream of arriving files, at most
     ``max_files_per_trigger`` files per micro-batch when given.
     """
     reader = (spark.readStream if stream else spark.read).format("text") \
-        .option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
+        .option("recursiveFileLookup", "true").option("pathGlobFilter", glob).option("lineSep", "\n")
     if stream and max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     df = reader.load(root)
@@ -45,15 +48,15 @@ def number_lines(raw: DataFrame, root_uri: str) -> DataFrame:
     """(file, line_no, value) from raw lines; ``file`` is relative to ``root_uri``.
 
     ``raw`` must come straight from a scan (path, block, value), so that each
-    task's rows are in file order.  The lines are read twice (once to count
-    each block, once to number its lines), which is cheaper than shuffling
-    them to number them in one pass.
+    task's rows are in file order.  The lines are read twice: once to count
+    each block, once to number its lines.  Only the counts move, one short row
+    per block, so the lines themselves are never shuffled.
     """
     with_rid = raw.withColumn("_rid", F.monotonically_increasing_id())
     blocks = with_rid.groupBy("path", "block").agg(
         F.min("_rid").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocks.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    offsets = broadcast_counted(blocks.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))))
     prefix = root_uri.rstrip("/") + "/"
     rel = F.when(F.col("path").startswith(prefix), F.substring(F.col("path"), len(prefix) + 1, 1 << 30)) \
         .otherwise(F.col("path"))

@@ -147,3 +147,19 @@ def test_post_lines_table_round_trip(spark, sf001):
     good, bad = I.ingest(lines)
     blank = lines.where(F.col("value").rlike(r"^\s*$")).count()
     assert good.count() + bad.count() + blank == lines.count()
+
+
+def test_lines_are_numbered_without_moving_them(spark, scratch):
+    # Made-up lines: one ends in a carriage return, one holds one in its middle.
+    with open(os.path.join(scratch, "a.jsonl"), "w", newline="") as fh:
+        fh.write('{"id":1}\r\n{"id":\r2}\n\n{"id":3}')
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        lines = read_lines(spark, scratch)
+        got = lines.orderBy("line_no").collect()
+        plan = lines._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert [tuple(r) for r in got] == [("a.jsonl", 1, '{"id":1}\r'), ("a.jsonl", 2, '{"id":\r2}'), ("a.jsonl", 3, ""), ("a.jsonl", 4, '{"id":3}')]
+    assert "Exchange hashpartitioning" not in plan and "SortMergeJoin" not in plan
