@@ -1,14 +1,17 @@
 """A learned sentence classifier in place of the lexicon.
 
-Features are counts of a text's lower-cased words (tokens with contractions
-expanded) over a vocabulary learned from the labelled rows and capped at
-``vocab_size`` words, so the model's size is bounded whatever the corpus.
-The model is multinomial logistic regression: a sentence's class follows
-from a weighted sum of its words, the same shape as a polarity lexicon, and
-each optimiser step is one distributed aggregation over the labelled table.
-Classes are trained as the indices of the labels present and mapped back,
-so a label absent from training is never predicted.  The fitted pipeline can
-be saved and loaded for reuse.
+Features are counts of a text's words, without case and with contractions
+expanded.  Labelled texts with more than ``vocab_size`` different words share
+that many counters, picked by a hash, so no word is dropped and the model's size
+is bounded whatever the corpus.  The model is multinomial logistic regression: a
+sentence's class follows from a weighted sum of its words, the same shape as a
+polarity lexicon, and each optimiser step is one distributed aggregation over
+the labelled table.  Classes are trained as the indices of the labels present
+and mapped back, so a label absent from training is never predicted.  The fitted
+pipeline can be saved and loaded for reuse.
+
+Because the model is one row of weights per word, it can also be held inside the
+plan like a lexicon (:class:`ModelScorer`): posts are then scored in their own row.
 
 Case folding happens before contraction lookup, so a sentence's class does
 not depend on its case or on surrounding white space.
@@ -16,6 +19,8 @@ not depend on its case or on surrounding white space.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, SQLTransformer
@@ -23,7 +28,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicpulse.functions import text as T
-from civicpulse.operators.scoring import spread
+from civicpulse.functions.lookup import InlineLookup, inline_lookup
+from civicpulse.operators.scoring import LexiconScorer
 
 DEFAULT_VOCAB_SIZE = 1 << 16
 
@@ -34,11 +40,18 @@ def model_words(text: Column, contractions=None, token_pattern: str = T.TOKEN_PA
     return F.transform(words, T.fold_case)
 
 
-def sentence_pipeline(vocab_size: int = DEFAULT_VOCAB_SIZE, reg_param: float = 0.01,
+def counter_of(word: Column, counters: int | None) -> Column:
+    """The name of the counter that a word shares, or the word itself where each has its own."""
+    return word if counters is None else F.pmod(F.xxhash64(word), F.lit(counters)).cast("string")
+
+
+def sentence_pipeline(vocab_size: int = DEFAULT_VOCAB_SIZE, shared: bool = False, reg_param: float = 0.01,
                       max_iter: int = 100) -> Pipeline:
-    """Word counts over a learned vocabulary, then multinomial logistic regression on label indices."""
+    """Word counts, then multinomial logistic regression on label indices.  ``shared``: words share ``vocab_size`` counters."""
+    name = f"CAST(pmod(xxhash64(w), {vocab_size}) AS STRING)" if shared else "w"
     return Pipeline(stages=[
-        CountVectorizer(inputCol="words", outputCol="tf", vocabSize=vocab_size),
+        SQLTransformer(statement=f"SELECT *, transform(words, w -> {name}) AS counters FROM __THIS__"),
+        CountVectorizer(inputCol="counters", outputCol="tf", vocabSize=vocab_size),
         LogisticRegression(featuresCol="tf", labelCol="label_index", predictionCol="prediction",
                            family="multinomial", regParam=reg_param, maxIter=max_iter, tol=1e-4),
     ])
@@ -59,6 +72,14 @@ def label_stage(labels: list[float]) -> SQLTransformer:
         f"SELECT *, element_at(array({values}), CAST(prediction AS INT) + 1) AS class_label FROM __THIS__"))
 
 
+def _fitted(training: DataFrame, vocab_size: int) -> tuple[PipelineModel, list[float], bool]:
+    """The model on label indices, the labels that these stand for, and whether words share counters."""
+    labels = sorted(r[0] for r in training.select("label").distinct().collect())
+    index = F.array_position(F.array(*[F.lit(v) for v in labels]), F.col("label")) - 1
+    shared = training.select(F.explode("words")).distinct().limit(vocab_size + 1).count() > vocab_size
+    return sentence_pipeline(vocab_size, shared).fit(training.withColumn("label_index", index.cast("double"))), labels, shared
+
+
 def fit_sentence_model(training: DataFrame, path: str | None = None,
                        vocab_size: int = DEFAULT_VOCAB_SIZE) -> PipelineModel:
     """Fit on (words, label) rows and save the pipeline to ``path`` when given.
@@ -67,9 +88,7 @@ def fit_sentence_model(training: DataFrame, path: str | None = None,
     last stage maps the predicted number back to the label, so labels need
     not be 0..k-1 and absent labels are never predicted.
     """
-    labels = sorted(r[0] for r in training.select("label").distinct().collect())
-    index = F.array_position(F.array(*[F.lit(v) for v in labels]), F.col("label")) - 1
-    fitted = sentence_pipeline(vocab_size).fit(training.withColumn("label_index", index.cast("double")))
+    fitted, labels, _ = _fitted(training, vocab_size)
     model = PipelineModel(stages=[*fitted.stages, label_stage(labels)])
     if path:
         model.write().save(path)
@@ -89,19 +108,41 @@ def classify(model: PipelineModel, rows: DataFrame, text_col: str = "sentence",
     return scored.select(*keep)
 
 
-def model_scored_posts(base: DataFrame, model: PipelineModel, contr=None, keys=("party", "date")) -> DataFrame:
-    """Weighted post scores with classes from ``model``; -1 for posts without sentences.
+@dataclass
+class ModelScorer(LexiconScorer):
+    """Sentence classes from a learned model, held inside the plan as one row of weights per word.
 
-    Sentences are classified one row each (the model is applied in bulk by
-    MLlib), then rolled up per post; only sentence rows cross the shuffle.
+    It takes the place of a lexicon scorer wherever posts are scored.
+    ``lexicon`` maps a word's counter to its weight for each label.
     """
-    rows = spread(base).withColumn("_post", F.monotonically_increasing_id())
-    sents = rows.select("_post", *keys, F.posexplode_outer(T.sentences(F.col("tweet"))).alias("sentence_idx", "sentence"))
-    classed = classify(model, sents.fillna({"sentence": ""}).withColumn(
-        "_has", F.col("sentence_idx").isNotNull()), "sentence", contr)
-    n = T.utf16_length(F.col("sentence"))
-    c = F.when(F.col("_has"), F.col("sentiment_class"))
-    per_post = classed.groupBy("_post", *keys).agg(
-        F.sum(c * F.when(F.col("_has"), n)).alias("num"), F.sum(F.when(F.col("_has"), n)).alias("den"))
-    return per_post.select(*keys, F.coalesce(F.try_divide(F.col("num").cast("double"), F.col("den").cast("double")),
-                                             F.lit(-1.0)).alias("sentiment"))
+
+    expansions: InlineLookup | None = None
+    bias: tuple[float, ...] = ()
+    labels: tuple[float, ...] = ()
+    counters: int | None = None
+
+    @classmethod
+    def fit(cls, training: DataFrame, expansions: InlineLookup | None = None, path: str | None = None,
+            vocab_size: int = DEFAULT_VOCAB_SIZE, **patterns) -> "ModelScorer":
+        """Fit on (words, label) rows; the pipeline is saved to ``path`` when given (see :func:`fit_sentence_model`)."""
+        fitted, labels, shared = _fitted(training, vocab_size)
+        if path:
+            PipelineModel(stages=[*fitted.stages, label_stage(labels)]).write().save(path)
+        _, counts, regression = fitted.stages
+        weights = zip(counts.vocabulary, regression.coefficientMatrix.toArray().T.tolist())
+        rows = training.sparkSession.createDataFrame(list(weights), "word string, weights array<double>")
+        return cls(inline_lookup(rows, "word", "weights", "array<double>", vocab_size), expansions=expansions,
+                   bias=tuple(regression.interceptVector.toArray().tolist()), labels=tuple(labels),
+                   counters=vocab_size if shared else None, **patterns)
+
+    def sentence_class(self, sentence: Column) -> Column:
+        start = F.array(*[F.lit(float(b)) for b in self.bias])
+
+        def add(total: Column, word: Column) -> Column:
+            weights = F.coalesce(self.lexicon.get(counter_of(word, self.counters)), F.array_repeat(F.lit(0.0), len(self.bias)))
+            return F.zip_with(total, weights, lambda a, b: a + b)
+
+        # The sums are bound once, as an array of one element.
+        sums = F.array(F.aggregate(model_words(sentence, self.expansions, self.token_pattern), start, add))
+        best = F.transform(sums, lambda total: F.array_position(total, F.array_max(total)).cast("int"))[0]
+        return F.element_at(F.array(*[F.lit(int(label)) for label in self.labels]), best)

@@ -149,31 +149,25 @@ def forecast_reputation(spark: SparkSession, folder: str, start: str = "2021-01-
         F.coalesce(F.col("observed"), F.lit(False)).alias("observed"))
 
 
+def model_scorer(spark: SparkSession, folder: str) -> MD.ModelScorer:
+    """A scorer trained on the labelled sentences; the fitted model is saved."""
+    contr = contraction_lookup(read_table(spark, folder, "contractions"), "de")
+    return MD.ModelScorer.fit(MD.training_rows(read_table(spark, folder, "sentence_labels"), contractions=contr), contr,
+                              path=scratch_path(spark, "sentence-model"))
+
+
 def party_reputation_model(spark: SparkSession, folder: str) -> DataFrame:
     """The whole job with sentence classes from a model trained on labelled sentences."""
-    contr = contraction_lookup(read_table(spark, folder, "contractions"), "de")
-    model = MD.fit_sentence_model(
-        MD.training_rows(read_table(spark, folder, "sentence_labels"), contractions=contr),
-        path=scratch_path(spark, "sentence-model"))
-    requested = R.tracked_parties(read_table(spark, folder, "parties"))
-    base = posts_with_days(R.keep_parties(posts(spark, folder), requested).select(
-        "id", "partei", "created_at", "tweet"))
-    scored = MD.model_scored_posts(base, model, contr)
     out = scratch_path(spark, "documents")
-    report = R.trend_job(scored, requested, write_documents=D.collection_writer(f"{out}/labels", f"{out}/predictions"))
+    report = R.party_reputation(posts(spark, folder), read_table(spark, folder, "parties"), model_scorer(spark, folder),
+                                write_documents=D.collection_writer(f"{out}/labels", f"{out}/predictions"))
     return report.select("party", "grid_index", "slope", "rmse", "increased", "n_days")
 
 
 def sentence_class_model(spark: SparkSession, folder: str) -> DataFrame:
     """Train on labelled sentences, save the model, classify every post sentence."""
-    contr = contraction_lookup(read_table(spark, folder, "contractions"), "de")
-    model = MD.fit_sentence_model(
-        MD.training_rows(read_table(spark, folder, "sentence_labels"), contractions=contr),
-        path=scratch_path(spark, "sentence-model"))
-    rows = spread(posts(spark, folder).select("id", "tweet"))
-    sents = rows.select("id", F.posexplode(T.sentences(F.col("tweet"))).alias("sentence_idx", "sentence"))
-    return MD.classify(model, sents, "sentence", contr).select(
-        "id", F.col("sentence_idx").cast("int").alias("sentence_idx"), "sentiment_class")
+    rows = sentence_rows(posts(spark, folder).select("id", "tweet"), model_scorer(spark, folder), "tweet", ["id"])
+    return rows.select("id", "sentence_idx", "sentiment_class")
 
 
 # --- scoring and its parts -----------------------------------------------------------------------

@@ -15,7 +15,15 @@ from pyspark.sql import functions as F
 
 
 class VersionedStore:
-    def __init__(self, spark: SparkSession, path: str, fmt: str = "parquet"):
+    """The store in ``path``.
+
+    With ``keep``, versions that this object wrote itself are removed once that
+    many newer ones exist; versions it found stay.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, fmt: str = "parquet", keep: int | None = None):
+        self.keep = keep
+        self._own: list[int] = []
         self.spark = spark
         self.path = path.rstrip("/")
         self.fmt = fmt
@@ -57,6 +65,9 @@ class VersionedStore:
         existing = self._all_versions()
         nxt = (existing[-1] + 1) if existing else 1
         df.write.format(self.fmt).mode("errorifexists").save(f"{self.path}/v={nxt:06d}")
+        self._own.append(nxt)
+        while self.keep and len(self._own) > self.keep:
+            self._fs.delete(self._Path(f"{self.path}/v={self._own.pop(0):06d}"), True)
         return nxt
 
     def upsert(self, rows: DataFrame, keys: list[str]) -> int:

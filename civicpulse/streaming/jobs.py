@@ -10,10 +10,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from civicpulse.operators import ingest as I
 from civicpulse.operators.scoring import LexiconScorer, score_stored_posts
+from civicpulse.session import reuse
+from civicpulse.sinks.store import VersionedStore
 from civicpulse.sources.lines import number_lines, qualified, raw_lines
 from civicpulse.sources.posts import POSTS_SCHEMA, SCORING_FIELDS, schema_of
 
 
+#: Finished versions of the running totals that stay readable while newer ones are written.
+KEPT_VERSIONS = 3
+
+
 def _trigger(writer, available_now: bool, interval: str | None):
     if available_now:
         return writer.trigger(availableNow=True)
@@ -56,36 +62,64 @@ def start_scoring(spark: SparkSession, source: str, output: str, checkpoint: str
     """Score posts as their files arrive and append them to a Parquet table.
 
     The file sink records each committed micro-batch, so every post is
-    written exactly once across stops and restarts.
+    written exactly once across stops and restarts.  Word tables too large for
+    the plan need joins and aggregates that a stream can't run: then each
+    micro-batch is scored like a table and written to its own folder.  Read
+    the result with :func:`read_scored`.
     """
     stream = posts_stream(spark, source, fmt, SCORING_FIELDS, max_files_per_trigger)
+    if not scorer.inline:
+        def write_batch(batch: DataFrame, batch_id: int) -> None:
+            score_stored_posts(batch, scorer).write.parquet(batch_folder(output, batch_id))
+
+        return _trigger(stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint), available_now, interval).start()
     scored = score_stored_posts(stream, scorer)
     writer = (scored.writeStream.format("parquet").outputMode("append")
               .option("path", output).option("checkpointLocation", checkpoint))
     return _trigger(writer, available_now, interval).start()
 
 
+def read_scored(spark: SparkSession, output: str, scorer: LexiconScorer) -> DataFrame:
+    """The posts that :func:`start_scoring` has scored so far with ``scorer``."""
+    return spark.read.parquet(output) if scorer.inline else read_batches(spark, output)
+
+
+def add_to_totals(totals: VersionedStore, scored: DataFrame, batch_id: int) -> DataFrame:
+    """Add a micro-batch's scores to the sums per party and day; return the batch's own sums.
+
+    The totals are one small table, bounded by the calendar, whose versions
+    name the last batch they hold.  A batch that is replayed after a restart is
+    therefore recognised and not added twice.
+    """
+    sums = reuse(scored.groupBy("party", "date").agg(F.sum("sentiment").alias("total"), F.count(F.lit(1)).alias("n_posts")))
+    before = totals.read()
+    last = None if before is None else before.agg(F.max("batch_id")).first()[0]
+    if last is None:
+        totals.write(sums.withColumn("batch_id", F.lit(batch_id).cast("long")))
+    elif last < batch_id:
+        both = before.drop("batch_id").unionByName(sums)
+        merged = both.groupBy("party", "date").agg(F.sum("total").alias("total"), F.sum("n_posts").alias("n_posts"))
+        totals.write(merged.withColumn("batch_id", F.lit(batch_id).cast("long")))
+    return sums
+
+
 def start_daily_means(spark: SparkSession, source: str, store: str, checkpoint: str, scorer: LexiconScorer,
                       fmt: str = "parquet", available_now: bool = True, interval: str | None = None,
                       max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep per-(party, date) sums and counts up to date as posts arrive.
 
-    No watermark: a post weeks late still updates its own day.  The state is
-    one row per party and day, bounded by the calendar.  Each micro-batch
-    writes the updated rows into its own folder of ``store``, replacing that
-    folder if the batch is replayed; :func:`read_daily_means` takes each
-    key's newest row.
+    No watermark: a post weeks late still updates its own day.  Each
+    micro-batch is summed up on its own and added to one table of totals in
+    ``store``, so the work per batch doesn't grow with the number of batches.
+    A store belongs to one checkpoint.  :func:`read_daily_means` reads it.
     """
     stream = posts_stream(spark, source, fmt, SCORING_FIELDS, max_files_per_trigger)
-    scored = score_stored_posts(stream, scorer)
-    sums = scored.groupBy("party", "date").agg(
-        F.sum("sentiment").alias("total"), F.count(F.lit(1)).alias("n_posts"))
+    totals = VersionedStore(spark, store, keep=KEPT_VERSIONS)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.parquet(batch_folder(store, batch_id))
+        add_to_totals(totals, score_stored_posts(batch, scorer), batch_id)
 
-    writer = (sums.writeStream.outputMode("update").foreachBatch(write_batch)
-              .option("checkpointLocation", checkpoint))
+    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()
 
 
@@ -96,45 +130,31 @@ def start_trend(spark: SparkSession, source: str, store: str, reports: str, chec
 
     Each micro-batch updates the daily sums as :func:`start_daily_means`
     does, then refits only the parties whose days changed in that batch,
-    from their rows of the daily store, and upserts them into the report
-    store (a new version keyed by party); :func:`read_trend` gives the
-    newest.  Work per batch follows the changed groups, not all groups.
+    from their rows of the totals, and upserts them into the report store
+    (a new version keyed by party); :func:`read_trend` gives the newest.
     """
     from civicpulse.plans.reputation import group_trends, report_columns
-    from civicpulse.sinks.store import VersionedStore
 
     stream = posts_stream(spark, source, fmt, SCORING_FIELDS, max_files_per_trigger)
-    scored = score_stored_posts(stream, scorer)
-    sums = scored.groupBy("party", "date").agg(
-        F.sum("sentiment").alias("total"), F.count(F.lit(1)).alias("n_posts"))
-    versions = VersionedStore(spark, reports)
+    totals, versions = (VersionedStore(spark, path, keep=KEPT_VERSIONS) for path in (store, reports))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        folder = batch_folder(store, batch_id)
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.parquet(folder)
-        changed = spark.read.parquet(folder).select("party").distinct()
+        changed = add_to_totals(totals, score_stored_posts(batch, scorer), batch_id).select("party").distinct()
         daily = read_daily_means(spark, store).join(changed, "party", "left_semi")
         versions.upsert(report_columns(group_trends(daily)), ["party"])
 
-    writer = (sums.writeStream.outputMode("update").foreachBatch(write_batch)
-              .option("checkpointLocation", checkpoint))
+    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()
 
 
 def read_trend(spark: SparkSession, reports: str) -> DataFrame:
     """The newest trend report written by :func:`start_trend`."""
-    from civicpulse.sinks.store import VersionedStore
-
     return VersionedStore(spark, reports).read()
 
 
 def read_daily_means(spark: SparkSession, store: str) -> DataFrame:
-    """The current daily means: each (party, date)'s row from the newest batch."""
-    rows = read_batches(spark, store)
-    latest = rows.groupBy("party", "date").agg(
-        F.max_by(F.struct("total", "n_posts"), F.col("batch_id")).alias("r"))
-    return latest.select("party", "date", (F.col("r.total") / F.col("r.n_posts")).alias("sentiment"),
-                         F.col("r.n_posts").alias("n_posts"))
+    """The current daily means, from the newest totals."""
+    return VersionedStore(spark, store).read().select("party", "date", (F.col("total") / F.col("n_posts")).alias("sentiment"), "n_posts")
 
 
 def start_line_ingest(spark: SparkSession, source: str, accepted: str, quarantine: str, checkpoint: str,

@@ -57,3 +57,29 @@ def test_held_out_accuracy_beats_the_most_common_class(spark):
     top = train.groupBy("label").count().orderBy(F.desc("count")).first()["label"]
     base = test.where(F.col("label") == top).count() / n
     assert acc >= base + 0.2
+
+
+def test_classes_in_the_posts_row_equal_the_pipeline(spark, sf001):
+    train = MD.training_rows(read_table(spark, sf001, "sentence_labels"))
+    texts = read_table(spark, sf001, "sentence_labels").select("sentence_id", F.col("text").alias("sentence"))
+    for size in (1 << 16, 64):  # with 64 counters, words share them and none is dropped
+        model, scorer = MD.fit_sentence_model(train, vocab_size=size), MD.ModelScorer.fit(train, vocab_size=size)
+        both = MD.classify(model, texts).select("sentiment_class", scorer.sentence_class(F.col("sentence")).alias("own"))
+        assert (scorer.counters is None) == (size > 64)
+        assert both.where("own is null or own <> sentiment_class").count() == 0
+
+
+def test_model_jobs_do_not_shuffle_sentences(spark, sf0001):
+    from civicpulse.plans import jobs as J
+
+    plan = J.sentence_class_model(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in plan and "Python" not in plan
+
+
+def test_class_does_not_depend_on_case(spark):
+    # Made-up sentences with letters whose capitals are spelt differently.
+    words = ["straße", "ﬁn", "ŉ", "İstanbul"]
+    rows = spark.createDataFrame([(f"{w} {w}", i) for i, w in enumerate(words)], "text string, label int")
+    scorer = MD.ModelScorer.fit(MD.training_rows(rows))
+    variants = spark.createDataFrame([(i, v) for i, w in enumerate(words) for v in (w, w.upper(), w.lower(), f"  {w.upper()}\n")], "label int, text string")
+    assert variants.where(scorer.sentence_class(F.col("text")) != F.col("label")).count() == 0

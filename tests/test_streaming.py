@@ -6,7 +6,7 @@ import os
 from civicpulse.operators import series as S
 from civicpulse.operators.scoring import LexiconScorer, score_stored_posts
 from civicpulse.streaming import jobs as SJ
-from tests.helpers import lexicon, make_posts
+from tests.helpers import contractions, lexicon, make_posts
 
 TEXTS = ["Gut gut.", "Schlecht!", "", None, "Gut. Schlecht. Neutral hier?", "   "]
 
@@ -95,3 +95,30 @@ def test_trend_stream_ends_at_the_batch_report(spark, scratch):
     norm = lambda df: sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in df.collect())
     batch = trend_job(score_stored_posts(make_posts(spark, sum(batches, [])), sc), requested=None)
     assert norm(SJ.read_trend(spark, f"{out}/reports")) == norm(batch)
+
+
+def test_large_word_tables_score_streams_alike(spark, scratch):
+    # With room for three entries only, lexicon and contractions are joined instead of held in the plan.
+    words = lexicon(spark, [("gut", 1), ("schlecht", -1), ("neutral", 2), ("hier", -1)])
+    expansions = contractions(spark, {"Neutral": ["gut", "gut"]})
+    inline, joined = (LexiconScorer.from_tables(words, expansions, max_entries=n) for n in (100, 3))
+    assert inline.inline and not joined.inline
+    src = os.path.join(scratch, "in")
+    land(spark, src, post_rows(40))
+    results = []
+    for name, sc in (("a", inline), ("b", joined)):
+        out = os.path.join(scratch, name)
+        SJ.start_scoring(spark, src, f"{out}/table", f"{out}/cp", sc).awaitTermination()
+        SJ.start_daily_means(spark, src, f"{out}/store", f"{out}/cp2", sc).awaitTermination()
+        results.append((sorted(map(tuple, SJ.read_scored(spark, f"{out}/table", sc).collect())),
+                        sorted(map(tuple, SJ.read_daily_means(spark, f"{out}/store").collect()))))
+    assert results[0] == results[1] and len(results[0][0]) > 10
+
+
+def test_totals_hold_each_batch_once_in_one_table(spark, scratch):
+    rows = spark.createDataFrame([("A", dt.date(2021, 1, 1), 2.0)], "party string, date date, sentiment double")
+    totals = SJ.VersionedStore(spark, scratch, keep=2)
+    for batch in (0, 0, 1, 2, 3, 3, 4):  # two batches are replayed
+        SJ.add_to_totals(totals, rows, batch)
+    assert [tuple(r) for r in SJ.read_daily_means(spark, scratch).collect()] == [("A", dt.date(2021, 1, 1), 2.0, 5)]
+    assert len([n for n in os.listdir(scratch) if n.startswith("v=")]) == 2
