@@ -26,6 +26,7 @@ from civicpulse.operators.scoring import (
 from civicpulse.plans import reputation as R
 from civicpulse.session import reuse, scratch_path
 from civicpulse.sinks import documents as D
+from civicpulse.sinks.merged import MergedStore
 from civicpulse.sinks.store import VersionedStore
 from civicpulse.sources.posts import POSTS_SCHEMA, read_posts, read_table, register_tweets_view
 
@@ -487,9 +488,11 @@ def party_name_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_post_recrawls(spark: SparkSession, folder: str, store_path: str | None = None) -> DataFrame:
     """Merge all stored copies into a current-posts store keyed by id; return the store."""
-    store = VersionedStore(spark, store_path or scratch_path(spark, "current-posts"))
-    store.merge_latest(posts(spark, folder), "id", "ingested_at")
-    return store.read()
+    store = MergedStore(spark, store_path or scratch_path(spark, "current-posts"), "id", "ingested_at")
+    rows = posts(spark, folder)
+    store.merge(rows)
+    merged = store.read()
+    return rows.limit(0) if merged is None else merged.select(*rows.columns)
 
 
 # --- crawl lines ---------------------------------------------------------------------------------------

@@ -11,7 +11,6 @@ idempotent: writing the same rows again yields an equal table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 class VersionedStore:
@@ -79,15 +78,3 @@ class VersionedStore:
             kept = current.join(rows.select(*keys).distinct(), keys, "left_anti")
             merged = kept.unionByName(rows.select(*current.columns))
         return self.write(merged)
-
-    def merge_latest(self, rows: DataFrame, key: str, order: str) -> int:
-        """Keep, per ``key``, the row with the greatest ``order`` among stored and new rows.
-
-        The choice is a partially aggregated ``max_by``, so it does not
-        depend on batch order and a repeated batch changes nothing.
-        """
-        current = self.read()
-        both = rows if current is None else current.unionByName(rows.select(*current.columns))
-        cols = [c for c in both.columns if c != key]
-        latest = both.groupBy(key).agg(F.max_by(F.struct(*cols), F.col(order)).alias("_r"))
-        return self.write(latest.select(key, *[F.col(f"_r.{c}").alias(c) for c in cols]).select(*both.columns))

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from civicpulse.sinks import documents as D
+from civicpulse.sinks.merged import MergedStore
 from civicpulse.sinks.store import VersionedStore
 from tests.helpers import make_posts
 
@@ -43,7 +44,7 @@ def test_unfinished_version_is_not_read(spark, scratch):
     assert store.upsert(docs(spark, {"C": [2.0]}), ["kind", "party"]) == 3
 
 
-def test_merge_latest_does_not_depend_on_batches(spark, scratch):
+def test_merged_copies_do_not_depend_on_batches(spark, scratch):
     t = dt.datetime(2021, 5, 1, 12, 0)
     rows = [
         {"id": 1, "likes_count": 1, "ingested_at": t},
@@ -52,11 +53,11 @@ def test_merge_latest_does_not_depend_on_batches(spark, scratch):
         {"id": 2, "likes_count": 0, "ingested_at": t},
         {"id": 3, "likes_count": 9, "ingested_at": t + dt.timedelta(hours=1)},
     ]
-    all_at_once = VersionedStore(spark, os.path.join(scratch, "a"))
-    all_at_once.merge_latest(make_posts(spark, rows), "id", "ingested_at")
-    batched = VersionedStore(spark, os.path.join(scratch, "b"))
+    all_at_once = MergedStore(spark, os.path.join(scratch, "a"), "id", "ingested_at")
+    all_at_once.merge(make_posts(spark, rows))
+    batched = MergedStore(spark, os.path.join(scratch, "b"), "id", "ingested_at")
     for part in (rows[3:], rows[1:2], rows[:1], rows[1:2]):
-        batched.merge_latest(make_posts(spark, part), "id", "ingested_at")
+        batched.merge(make_posts(spark, part))
 
     def latest(store):
         return sorted((r["id"], r["likes_count"]) for r in store.read().collect())
@@ -82,3 +83,25 @@ def test_append_adds_copies_and_jsonl_round_trips(spark, scratch):
 def test_encode_keeps_nulls(spark):
     enc = D.encode_documents(docs(spark, {"A": [None]})).first()["json"]
     assert enc == '{"party":"A","dates":["2021-01-01"],"values":[null]}'
+
+
+def test_small_merges_leave_most_files_alone(spark, scratch):
+    def rows(ids, at):
+        return spark.createDataFrame([(i, f"v{at}", at) for i in ids], "id long, text string, at int")
+
+    store = MergedStore(spark, scratch, "id", "at", buckets=32)
+    assert store.read() is None
+    store.merge(rows(range(2000), 1))
+    first = {tuple(f) for f in store.files()}
+    store.merge(rows([5, 5, 3000], 2))
+    store.merge(rows([5], 0))  # an older copy comes late
+    assert first <= {tuple(f) for f in store.files()} and len(first) == 32
+    assert len(store.files()) <= 35
+    want = {i: "v1" for i in range(2000)} | {5: "v2", 3000: "v2"}
+    assert {r["id"]: r["text"] for r in store.read().collect()} == want and store.read().count() == 2001
+    store.merge(rows(range(1000), 3))  # many changes: their buckets are rewritten
+    assert all(f["whole"] for f in store.files())
+    assert {r["id"]: r["text"] for r in store.read().collect()} == want | {i: "v3" for i in range(1000)}
+    before = store.files()
+    store.merge(rows([], 4))
+    assert store.files() == before
