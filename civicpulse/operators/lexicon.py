@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicpulse.functions.lookup import DEFAULT_MAX_ENTRIES, InlineLookup, inline_lookup
+from civicpulse.functions import text as T
+from civicpulse.functions.lookup import DEFAULT_MAX_ENTRIES, InlineLookup, inline_lookup, inline_lookups
 
 #: Ends the language in a key; no word holds this control character.
 LANGUAGE_END = "\x1f"
@@ -54,3 +55,25 @@ def contraction_lookup(contractions: DataFrame, lang: str | None = "de",
                        max_entries: int = DEFAULT_MAX_ENTRIES) -> InlineLookup:
     """The contraction table as an in-plan, case-sensitive lookup to expansions."""
     return inline_lookup(contraction_table(contractions, lang), "token", "expansion", "array<string>", max_entries)
+
+
+def expanded_sentences(sentences: DataFrame, contractions: DataFrame, lang: str | None = "de",
+                       max_entries: int = DEFAULT_MAX_ENTRIES) -> DataFrame:
+    """Replace the column ``sentence`` by its tokens after contraction expansion, and n_expanded, the number replaced.
+
+    A contraction table of up to ``max_entries`` rows is looked up in the
+    sentence's own row; a larger one is joined to the tokens.
+    """
+    rows, others = contraction_table(contractions, lang), [c for c in sentences.columns if c != "sentence"]
+    tokens = T.tokens(F.col("sentence"))
+    found = inline_lookups([(rows, "token", "expansion", "array<string>", None)], max_entries)[0]
+    if found is not None:
+        return sentences.select(*others, T.expand_tokens(tokens, found).alias("tokens"), T.count_expanded(tokens, found).cast("int").alias("n_expanded"))
+    numbered = (sentences.withColumn("_row", F.monotonically_increasing_id())
+                .select(*others, "_row", F.posexplode_outer(tokens).alias("_at", "_token")))
+    joined = numbered.join(rows.select(F.col("token").alias("_token"), "expansion"), "_token", "left")
+    words = F.coalesce("expansion", F.when(F.col("_token").isNotNull(), F.array("_token")))
+    return joined.groupBy("_row").agg(
+        *[F.first(c).alias(c) for c in others],
+        F.flatten(F.transform(F.sort_array(F.collect_list(F.when(words.isNotNull(), F.struct("_at", words.alias("words"))))), lambda w: w["words"])).alias("tokens"),
+        F.count("expansion").cast("int").alias("n_expanded")).drop("_row")

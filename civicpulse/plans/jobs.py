@@ -19,7 +19,7 @@ from civicpulse.operators import ingest as I
 from civicpulse.operators import model as MD
 from civicpulse.operators import series as S
 from civicpulse.operators import trend as TR
-from civicpulse.operators.lexicon import contraction_lookup
+from civicpulse.operators.lexicon import contraction_lookup, expanded_sentences
 from civicpulse.operators.scoring import (
     LexiconScorer, band, posts_with_days, score_stored_posts, sentence_rows, spread, with_scores,
 )
@@ -219,11 +219,7 @@ def tokenize(spark: SparkSession, folder: str) -> DataFrame:
 
 def expand_contractions(spark: SparkSession, folder: str, lang: str = "de") -> DataFrame:
     """Each sentence's tokens after contraction expansion, with the number replaced."""
-    contr = contraction_lookup(read_table(spark, folder, "contractions"), lang)
-    s = _sentences(spark, folder)
-    toks = T.tokens(F.col("sentence"))
-    return s.select("id", "sentence_idx", T.expand_tokens(toks, contr).alias("tokens"),
-                    T.count_expanded(toks, contr).cast("int").alias("n_expanded"))
+    return expanded_sentences(_sentences(spark, folder), read_table(spark, folder, "contractions"), lang)
 
 
 def sentence_class_lexicon(spark: SparkSession, folder: str) -> DataFrame:

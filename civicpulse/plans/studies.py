@@ -15,9 +15,11 @@ from civicpulse.operators import authorship as AU
 from civicpulse.operators.backtest import monthly_backtest
 from civicpulse.operators.contributions import monthly_contributions
 from civicpulse.operators.handles import party_mentions
+from civicpulse.operators.influence import account_influence as influence_of_accounts
 from civicpulse.operators.lexicon import contraction_lookup
 from civicpulse.operators.scoring import score_stored_posts
 from civicpulse.operators.series import daily_mean
+from civicpulse.operators.significance import clustered_trend
 from civicpulse.plans import reputation as R
 from civicpulse.plans.jobs import posts, scored_posts, scorer
 from civicpulse.session import reuse, scratch_path
@@ -96,3 +98,14 @@ def party_to_party_sentiment(spark: SparkSession, folder: str) -> DataFrame:
 def reputation_change_by_account(spark: SparkSession, folder: str) -> DataFrame:
     """How much each account added to its party's change in mean score from month to month."""
     return monthly_contributions(scored_posts(spark, folder, extra_cols=("user_id",)))
+
+
+def account_influence(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts by the attention they draw in the network of mentions, each with its party."""
+    return influence_of_accounts(posts(spark, folder).select("id", "username", "partei", "mentions"))
+
+
+def trend_significance(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each tracked party's trend is more than chance, allowing for accounts that write many posts of one mood."""
+    requested = R.tracked_parties(read_table(spark, folder, "parties"))
+    return clustered_trend(score_stored_posts(R.keep_parties(posts(spark, folder), requested), scorer(spark, folder), extra_cols=("user_id",)))

@@ -89,7 +89,26 @@ SELECT part.party, CAST(part.month AS DATE) AS month, user_id, CAST(sum(now) AS
 FROM part JOIN pair USING (party, month) GROUP BY 1, 2, 3"""
 
 
+TREND_SIGNIFICANCE = _TRACKED + """,
+day AS (SELECT party, date, (date - DATE '1970-01-01') / 1000e0 AS x, avg(sentiment) AS y, count(*) AS n FROM own GROUP BY ALL),
+line AS (SELECT party, avg(x) AS mx, avg(y) AS my, var_pop(x) * count(*) AS s, CASE WHEN count(*) > 1 THEN regr_slope(y, x) END AS w, count(*) AS n_days
+         FROM day GROUP BY party),
+voice AS (
+  SELECT o.party, o.user_id, sum((d.x - l.mx) / d.n * (o.sentiment - (l.my + coalesce(l.w, 0) * (d.x - l.mx)))) AS g
+  FROM own o JOIN day d ON d.party = o.party AND d.date = o.date JOIN line l ON l.party = o.party GROUP BY ALL
+),
+result AS (
+  SELECT party, any_value(w) AS ols_slope, any_value(n_days) AS n_days, count(*) AS n_accounts,
+         CASE WHEN any_value(n_days) >= 3 AND count(*) >= 2 THEN sqrt(count(*) / (count(*) - 1) * sum(g * g)) / any_value(s) END AS std_error
+  FROM voice JOIN line USING (party) GROUP BY party
+)
+SELECT party, ols_slope, std_error,
+       CASE WHEN ols_slope > 1.96 * std_error THEN 'rising' WHEN -ols_slope > 1.96 * std_error THEN 'falling' ELSE 'unclear' END AS trend,
+       n_days, n_accounts
+FROM result"""
+
 QUERIES = {
+    "trend_significance": TREND_SIGNIFICANCE,
     "trend_backtest": TREND_BACKTEST,
     "party_reputation_by_language": PARTY_REPUTATION_BY_LANGUAGE,
     "party_to_party_sentiment": PARTY_TO_PARTY_SENTIMENT,

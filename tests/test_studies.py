@@ -2,6 +2,7 @@
 
 import datetime
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from civicpulse.operators import authorship as AU
 from civicpulse.operators.backtest import monthly_backtest
 from civicpulse.operators.contributions import monthly_contributions
 from civicpulse.operators.handles import party_mentions
+from civicpulse.operators.influence import account_influence
 from civicpulse.operators.trend import series_moments, tune
 from civicpulse.plans import reputation as R
 from civicpulse.plans import studies, studies_sql
@@ -137,3 +139,20 @@ def test_languages_do_not_influence_each_other(spark):
     assert got["en"]["intercept"] == 4.0 and got["fr"]["intercept"] == 4.0 and got["de"]["n_days"] == 3
     more = report([("haus", -2, "en")])
     assert more["de"] == got["de"] and more["fr"] == got["fr"] and more["en"]["intercept"] == 2.0
+
+
+def test_influence_solves_its_equation_and_ignores_copies(spark):
+    # Made-up posts: a hub, an account that mentions itself, one that mentions nobody, one that only others name.
+    rows = [{"id": i, "username": u, "partei": "A", "mentions": m} for i, (u, m) in enumerate(
+        [("a", ["hub", "b"]), ("A ", ["hub"]), ("b", ["Hub ", "b"]), ("hub", ["a"]), ("quiet", []), ("c", ["hub", "named", "", None])])]
+    got = {r["handle"]: r for r in account_influence(make_posts(spark, rows)).collect()}
+    names = sorted(got)
+    assert names == ["a", "b", "c", "hub", "named", "quiet"]
+    weights = {("a", "hub"): 2, ("a", "b"): 1, ("b", "hub"): 1, ("hub", "a"): 1, ("c", "hub"): 1, ("c", "named"): 1}
+    flow = np.array([[weights.get((a, b), 0) for a in names] for b in names], dtype=float)
+    flow = np.where(flow.sum(axis=0) > 0, flow / np.maximum(flow.sum(axis=0), 1), 1 / len(names))
+    exact = np.linalg.solve(np.eye(6) - 0.85 * flow, np.full(6, 0.15 / 6))
+    assert np.allclose([got[n]["influence"] for n in names], exact, atol=1e-9)
+    assert got["hub"]["n_mentioned_by"] == 3 and got["named"]["party"] is None and got["a"]["party"] == "A"
+    again = {r["handle"]: r["influence"] for r in account_influence(make_posts(spark, rows + rows[:3])).collect()}
+    assert all(abs(again[n] - got[n]["influence"]) < 1e-12 for n in names)

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from civicpulse.functions import text as T
-from civicpulse.operators.lexicon import clean_lexicon
+from civicpulse.operators.lexicon import clean_lexicon, expanded_sentences
 from civicpulse.operators.scoring import LexiconScorer, band, longest_class, mean_score, weighted_score, with_scores
 from tests.helpers import contractions, lexicon
 
@@ -143,3 +143,12 @@ def test_text_without_case(spark):
     pairs = [("straße", "STRASSE"), ("ﬁn", "FIN"), ("ŉ", "ʼN"), ("i̇stanbul", "İSTANBUL"), ("οδος", "ΟΔΟΣ"), ("Ärger", "ÄRGER")]
     rows = spark.createDataFrame(pairs, "a string, b string").select(T.fold_case(F.col("a")).alias("a"), T.fold_case(F.col("b")).alias("b"))
     assert all(r["a"] == r["b"] for r in rows.collect())
+
+
+def test_contractions_of_any_size(spark):
+    # Made-up sentences; with room for one entry only, the table is joined to the tokens.
+    rows = spark.createDataFrame([(1, "im Haus, zum Tor"), (2, "Im im"), (3, ""), (3, "Tor")], "id int, sentence string")
+    table = contractions(spark, {"im": ["in", "dem"], "zum": ["zu", "dem"]})
+    inline, joined = (sorted(map(tuple, expanded_sentences(rows, table, max_entries=n).collect())) for n in (10, 1))
+    assert inline == joined
+    assert inline[0] == (1, ["in", "dem", "Haus", ",", "zu", "dem", "Tor"], 2) and (3, [], 0) in inline
