@@ -106,17 +106,22 @@ def _spread(words: list[str]) -> np.ndarray:
     out = np.zeros((CLASSES ** 3, len(words)), dtype=np.float32)
     for t, w in _triples(codes):
         np.add.at(out, (t, np.arange(len(words))[:, None]), w)
-    return out / _lengths(codes).astype(np.float32)
+    out /= _lengths(codes).astype(np.float32)
+    return out
 
 
 def _fit_svm(z: np.ndarray, y: np.ndarray, cost: np.ndarray, ridge: float = 1e-2, steps: int = 25) -> np.ndarray:
     """Squared-hinge linear SVM by Newton steps; the last weight is the bias."""
-    z = np.c_[z, np.ones(len(z))]
-    theta = np.zeros(z.shape[1])
+    theta = np.zeros(z.shape[1] + 1)
     for _ in range(steps):
-        inside = y * (z @ theta) < 1
-        zi = z[inside] * cost[inside, None]
-        new = np.linalg.solve(zi.T @ z[inside] + ridge * np.eye(z.shape[1]), zi.T @ y[inside])
+        left, right = ridge * np.eye(len(theta)), np.zeros(len(theta))
+        for i in range(0, len(z), 2048):  # in blocks, so that the strings' features are never copied whole
+            part = np.c_[z[i:i + 2048], np.ones(len(z[i:i + 2048]))].astype(np.float64)
+            inside = y[i:i + 2048] * (part @ theta) < 1
+            weighed = (part[inside] * cost[i:i + 2048][inside, None]).T
+            left += weighed @ part[inside]
+            right += weighed @ y[i:i + 2048][inside]
+        new = np.linalg.solve(left, right)
         if np.allclose(new, theta, atol=1e-6):
             break
         theta = new
@@ -194,7 +199,7 @@ def train(texts: list[str], labels: list[int], landmarks: int = 256, rounds: int
         root = vectors / np.sqrt(np.maximum(values, 1e-3)) @ vectors.T
         spelt = [w for w in _variants(known, rng) if w not in in_clean]
         words = known + spelt + others
-        z = np.zeros((len(words), len(marks)))
+        z = np.zeros((len(words), len(marks)), dtype=np.float32)
         for i in range(0, len(words), 200):
             codes = _codes(words[i:i + 200])
             part = sum(np.einsum("blm,bl->bm", spread[t], w) for t, w in _triples(codes))
