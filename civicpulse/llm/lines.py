@@ -1,17 +1,16 @@
 """Near-identical lines across a corpus, found by MinHash and removed but for one.
 
 A line's signature is made of the smallest hashes of its character shingles,
-one shingle per word start.  Any two lines that agree in a band of the
-signature are compared; the exact share of common 5-character shingles
-decides.  Bands that many lines share, as those of a template do, are
-compared block by block.  Links join lines into components, and of each
+one shingle per word start.  Lines that agree in a band of the signature are
+candidates; the exact share of common 5-character shingles decides.  First
+every line of a band meets the band's smallest one.  Only lines that differ
+from it then meet the rest of the band, so a large group of near copies costs
+one comparison a line.  Links join lines into components, and of each
 component only the first line of the corpus stays.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,14 +18,20 @@ from civicpulse.llm.components import components
 from civicpulse.llm.tables import small, stored
 
 BANDS, ROWS = 6, 4
-FEW = 8
-BLOCK = 400
-COLUMNS = 2000
+#: Characters of a signed shingle: a word's start and a little of what follows.
+SIGNED = 7
+#: Signature rows of 24 in which alike lines agree at least: 12 to 24 are usual, unlike lines have 0 to 7.
+AGREED = 8
+_SPACE = " \t\r\x0b\x0c"
+
+
+def _trimmed(line: str | Column) -> Column:
+    return F.btrim(line, F.lit(_SPACE))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
     """Every line that is not blank, with its position and a hash of its normalised text."""
-    line = F.trim(F.lower("line"))
+    line = _trimmed(F.lower("line"))
     return (docs.select("id", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
             .select("id", "pos", line.alias("line"), F.xxhash64(line).alias("key")).where("line <> ''"))
 
@@ -37,38 +42,21 @@ def _shingles(line: str | Column) -> Column:
     return F.array_distinct(F.when(F.length(line) < 5, F.array(line)).otherwise(runs))
 
 
-def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """(key, component, keep): for every line with copies or near copies, its group and the id that keeps it.
+def _signatures(docs: DataFrame) -> DataFrame:
+    """(key, m0, m1, ..., first, copies) for every different line.
 
-    ``docs`` has id and text.  ``key`` is the hash of a line's trimmed,
-    lower-cased text, ``keep`` the smallest id that holds a line of the group.
+    Each shingle is hashed once.  Row i of the signature holds the hash nearest
+    to the i-th of evenly spread numbers, nearness being the exclusive or; any
+    shingle is equally likely to be nearest, as with a hash function per row.
     """
-    # The signature of a line is aggregated where the line is read; copies of a line merge before any shuffle.
-    starts = F.regexp_extract_all("line", F.lit(r"(?s)(?<!\S)(?=(\S.{0,4}))"), F.lit(1))
-    least = [F.min(F.hash("shingle", F.lit(i))).alias(f"m{i}") for i in range(BANDS * ROWS)]
-    signed = stored(
-        _lines(docs).select("id", "key", F.posexplode(starts).alias("nth", "shingle"))
-        .select("id", "key", "nth", F.xxhash64("shingle").alias("shingle")).groupBy("key")
-        .agg(*least, F.min("id").alias("first"), F.count_if(F.col("nth") == 0).alias("copies")), "line-signatures")
-    bands = [F.xxhash64(F.lit(b), *[f"m{b * ROWS + r}" for r in range(ROWS)]) for b in range(BANDS)]
-    banded = signed.select("key", F.explode(F.array(*bands)).alias("band"))
-    sizes = stored(banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "line-bands")
-    members = stored(banded.join(small(sizes, sizes.count(), 24), "band"), "band-members")
-    few = members.where(F.col("n") <= FEW).groupBy("band").agg(F.collect_list("key").alias("keys"))
-    pairs = stored(few.select("keys", F.explode("keys").alias("head"))
-                   .select("head", F.explode(F.filter("keys", lambda k: k > F.col("head"))).alias("key")).distinct(), "line-pairs")
-    many = members.where(F.col("n") > FEW)
-
-    compared = stored(pairs.select("key").union(pairs.select("head")).union(many.select("key")).distinct(), "compared-lines")
-    texts = stored(_lines(docs).join(small(compared, compared.count(), 16), "key").select("key", "line").dropDuplicates(["key"]), "line-texts")
-    both = pairs.join(texts, "key").join(texts.select(F.col("key").alias("head"), F.col("line").alias("other")), "head")
-    links = both.where(_alike(_shingles("line"), _shingles("other"), percent)).select("key", "head").union(_block_links(many, texts, percent))
-
-    joined = stored(components(links, "key", "head"), "line-components").withColumnRenamed("id", "_key")
-    placed = signed.join(small(joined, joined.count(), 24), F.col("key") == F.col("_key"), "left")
-    # A line that occurs once and has no near copy needs no entry.
-    several = placed.where("copies > 1 or component is not null").select("key", F.coalesce("component", "key").alias("component"), "first")
-    return several.join(several.groupBy("component").agg(F.min("first").alias("keep")), "component").select("key", "component", "keep")
+    starts = F.regexp_extract_all("line", F.lit(rf"(?s)(?<!\S)(?=(\S.{{0,{SIGNED - 1}}}))"), F.lit(1))
+    n = BANDS * ROWS
+    marks = [(i * (1 << 32) // n + i * 0x9E3779 % (1 << 26)) - (1 << 31) for i in range(n)]
+    least = [F.min(F.col("hash").bitwiseXOR(F.lit(mark).cast("int"))).alias(f"m{i}") for i, mark in enumerate(marks)]
+    # Aggregated where the line is read: copies of a line merge before any shuffle.
+    return (_lines(docs).select("id", "key", F.posexplode(starts).alias("nth", "shingle"))
+            .select("id", "key", "nth", F.hash("shingle").alias("hash")).groupBy("key")
+            .agg(*least, F.min("id").alias("first"), F.count_if(F.col("nth") == 0).alias("copies")))
 
 
 def _alike(a: Column, b: Column, percent: int) -> Column:
@@ -78,44 +66,53 @@ def _alike(a: Column, b: Column, percent: int) -> Column:
     return F.exists(sizes, lambda n: 100 * n["both"] >= percent * (n["all"] - n["both"]))
 
 
-def _block_links(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """(key, head) links among all lines of each band; the blocks of a large band meet pairwise."""
-    blocks = F.ceil(F.col("n") / BLOCK)
-    cells = (members.select("band", "key", blocks.alias("blocks"), F.pmod(F.xxhash64("key"), blocks).alias("own"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-             .select("band", "key", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y")))
-
-    def compare(table: pa.Table) -> pa.Table:
-        keys = table["key"].to_numpy()
-        return pa.table({"key": keys, "head": _least_alike(keys, table["line"].to_pylist(), percent)})
-
-    return cells.join(texts, "key").groupBy("band", "x", "y").applyInArrow(compare, "key long, head long").where("key <> head").distinct()
-
-
-def _least_alike(keys: np.ndarray, lines: list[str], percent: int) -> np.ndarray:
-    """For every line the smallest key that it reaches over lines that are alike."""
-    numbers: dict[str, int] = {}
-    sets = [{numbers.setdefault(line[i:i + 5], len(numbers)) for i in range(max(1, len(line) - 4))} for line in lines]
-    size = np.array([len(s) for s in sets])
-    row, column = np.repeat(np.arange(len(sets)), size), np.fromiter((c for s in sets for c in s), dtype=np.int64, count=size.sum())
-    shared = np.bincount(column)[column] > 1
-    row, column = row[shared], np.unique(column[shared], return_inverse=True)[1]
-    order = np.argsort(column, kind="stable")
-    row, column = row[order], column[order]
-    both = np.zeros((len(sets), len(sets)), dtype=np.float32)
-    for start in range(0, int(column.max(initial=-1)) + 1, COLUMNS):
-        part = slice(*np.searchsorted(column, [start, start + COLUMNS]))
-        held = np.zeros((len(sets), min(COLUMNS, int(column[-1]) + 1 - start)), dtype=np.float32)
-        held[row[part], column[part] - start] = 1
-        both += held @ held.T
-    near = 100 * both >= percent * (size[:, None] + size[None, :] - both)
-    np.fill_diagonal(near, True)
-    least = keys
-    while True:
-        new = np.where(near, least[None, :], np.iinfo(np.int64).max).min(axis=1)
-        if (new == least).all():
-            return least
-        least = new
+def _links(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """The (key, head) pairs whose lines are alike; those that hardly agree in their signatures can't be."""
+    heads = texts.select(F.col("key").alias("head"), F.col("line").alias("other"), F.col("signature").alias("_signature"))
+    agreed = F.size(F.filter(F.zip_with("signature", "_signature", lambda a, b: a == b), lambda same: same))
+    both = pairs.join(texts, "key").join(heads, "head").where(agreed >= AGREED)
+    return both.where(_alike(_shingles("line"), _shingles("other"), percent)).select("key", "head")
+
+
+def _near_lines(docs: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
+    """(key, head) links that join all alike lines that share a band."""
+    bands = [F.xxhash64(F.lit(b), *[f"m{b * ROWS + r}" for r in range(ROWS)]) for b in range(BANDS)]
+    banded = signed.select("key", F.explode(F.array(*bands)).alias("band"))
+    shared = stored(banded.groupBy("band").agg(F.count("*").alias("n"), F.min("key").alias("head")).where("n > 1"), "line-bands")
+    members = stored(banded.join(small(shared, shared.count(), 32), "band"), "band-members")
+    keys = stored(members.select("key").distinct(), "compared-lines")
+    lines = _lines(docs).select("key", "line").join(small(keys, keys.count(), 16), "key").dropDuplicates(["key"])
+    signatures = signed.select("key", F.array(*[f"m{i}" for i in range(BANDS * ROWS)]).alias("signature"))
+    texts = stored(lines.join(signatures, "key"), "line-texts")
+
+    near = stored(_links(members.where("key <> head").select("key", "head").distinct(), texts, percent), "head-links")
+    # Lines known to be alike to one head are joined already and needn't meet.
+    label = near.groupBy("key").agg(F.min("head").alias("label"))
+    label = stored(label.join(label.select(F.col("key").alias("label"), F.col("label").alias("next")), "label", "left")
+                   .select("key", F.coalesce("next", "label").alias("label")), "line-labels")
+    labelled = stored(members.where("n > 2").join(small(label, label.count(), 24), "key", "left")
+                      .select("band", "key", "head", F.coalesce("label", "key").alias("label")), "labelled-members")
+    apart = labelled.where("key <> head").join(near, ["key", "head"], "left_anti")
+    rest = labelled.where("key <> head").select("band", F.col("key").alias("other"), F.col("label").alias("_label"))
+    pairs = (apart.join(rest, "band").where("key <> other and label <> _label")
+             .select(F.greatest("key", "other").alias("key"), F.least("key", "other").alias("head")).distinct())
+    return near.union(_links(stored(pairs, "line-pairs"), texts, percent))
+
+
+def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
+    """(key, component, keep): for every line with copies or near copies, its group and the id that keeps it.
+
+    ``docs`` has id and text.  ``key`` is the hash of a line's trimmed,
+    lower-cased text, ``keep`` the smallest id that holds a line of the group.
+    """
+    signed = stored(_signatures(docs), "line-signatures")
+    joined = stored(components(_near_lines(docs, signed, percent), "key", "head"), "line-components").withColumnRenamed("id", "_key")
+    placed = signed.join(small(joined, joined.count(), 24), F.col("key") == F.col("_key"), "left")
+    # A line that occurs once and has no near copy needs no entry.
+    several = stored(placed.where("copies > 1 or component is not null")
+                     .select("key", F.coalesce("component", "key").alias("component"), "first"), "several-lines")
+    keep = stored(several.groupBy("component").agg(F.min("first").alias("keep")), "kept-lines")
+    return several.join(small(keep, keep.count(), 24), "component").select("key", "component", "keep")
 
 
 def drop_repeated_lines(docs: DataFrame, percent: int = 80, text: str = "text", id_: str = "doc_id") -> DataFrame:
@@ -133,8 +130,8 @@ def drop_repeated_lines(docs: DataFrame, percent: int = 80, text: str = "text",
     places = stored(_lines(plain).select("id", "pos", "key").join(small(known, known.count(), 32), "key")
                     .select("id", "pos", "component", (F.col("id") == F.col("keep")).alias("here")), "line-places")
     # The document that keeps a group may hold several of its lines: the first stays.
-    first = places.where("here").groupBy("component").agg(F.min("pos").alias("at"))
-    gone = stored(places.join(first, "component").where("not here or pos <> at").groupBy("id").agg(F.collect_list("pos").alias("_gone")).withColumnRenamed("id", "_id"), "removed-lines")
+    first = stored(places.where("here").groupBy("component").agg(F.min("pos").alias("at")), "first-places")
+    gone = stored(places.join(small(first, first.count(), 24), "component").where("not here or pos <> at").groupBy("id").agg(F.collect_list("pos").alias("_gone")).withColumnRenamed("id", "_id"), "removed-lines")
     total = gone.agg(F.coalesce(F.sum(F.size("_gone") * 4 + 32), F.lit(0))).first()[0]
     lines = F.split(text, "\n")
     left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_gone"))
@@ -142,5 +139,5 @@ def drop_repeated_lines(docs: DataFrame, percent: int = 80, text: str = "text",
     rest = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
     return (docs.select(*rest, lines.alias("_lines")).join(small(gone, total, 1), F.col(id_) == F.col("_id"), "left")
             .select(*[F.when(F.col("_gone").isNull(), F.col(text)).otherwise(shorter).alias(text) if c == text else F.col(c) for c in rest],
-                    F.coalesce(F.size(F.filter("_lines", lambda x: F.trim(x) != "")), F.lit(0)).alias("n_lines"),
+                    F.coalesce(F.size(F.filter("_lines", lambda x: _trimmed(x) != "")), F.lit(0)).alias("n_lines"),
                     F.coalesce(F.size("_gone"), F.lit(0)).alias("n_removed")))

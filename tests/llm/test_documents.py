@@ -164,7 +164,19 @@ def test_repeated_lines_stay_once(spark, none):
     assert drop_repeated_lines(none).count() == 0
 
 
-def test_most_lines_with_one_changed_word_are_found(spark):
+def test_space_around_a_line_does_not_matter(spark):
+    rows = [(1, "Read more\nshort"), (2, "\tshort\n\t\nRead more\r\nown words"), (3, "read MORE ")]
+    got = {r["doc_id"]: (r["text"], r["n_lines"], r["n_removed"]) for r in drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: (rows[0][1], 2, 0), 2: ("\t\nown words", 3, 2), 3: ("", 1, 1)}
+
+
+def test_line_deduplication_runs_without_python(spark, docs, capsys):
+    drop_repeated_lines(docs).explain()
+    plan = capsys.readouterr().out
+    assert "Scan" in plan and "Python" not in plan and "Arrow" not in plan
+
+
+def test_one_changed_word_in_a_line_of_thirty(spark):
     rows = []
     for i in range(60):
         own = words(30, 500 + i).split()
