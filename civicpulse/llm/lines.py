@@ -4,8 +4,8 @@ A line's signature is made of the smallest hashes of its character shingles,
 one shingle per word start.  Lines that agree in a band of the signature are
 candidates; the exact share of common 5-character shingles decides.  First
 every line of a band meets the band's smallest one.  Only lines that differ
-from it then meet the rest of the band, so a large group of near copies costs
-one comparison a line.  Links join lines into components, and of each
+from it then meet those of the band that nothing joins them to yet, so a large
+group of near copies costs few comparisons a line.  Links join lines into components, and of each
 component only the first line of the corpus stays.
 """
 
@@ -20,26 +20,26 @@ from civicpulse.llm.tables import small, stored
 BANDS, ROWS = 6, 4
 #: Characters of a signed shingle: a word's start and a little of what follows.
 SIGNED = 7
-#: Signature rows of 24 in which alike lines agree at least: 12 to 24 are usual, unlike lines have 0 to 7.
-AGREED = 8
+#: Rows of 24 in which two signatures must agree; of 6,000 alike pairs of lines none agreed in fewer than 11.
+AGREED = 10
 _SPACE = " \t\r\x0b\x0c"
 
 
-def _trimmed(line: str | Column) -> Column:
-    return F.btrim(line, F.lit(_SPACE))
+def _split(text: str | Column) -> Column:
+    """The lines of a text without the white space around them."""
+    return F.split(F.btrim(text, F.lit(_SPACE)), rf"[{_SPACE}]*\n[{_SPACE}]*")
 
 
 def _lines(docs: DataFrame) -> DataFrame:
     """Every line that is not blank, with its position and a hash of its normalised text."""
-    line = _trimmed(F.lower("line"))
-    return (docs.select("id", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
-            .select("id", "pos", line.alias("line"), F.xxhash64(line).alias("key")).where("line <> ''"))
+    return (docs.select("id", F.posexplode(_split(F.lower("text"))).alias("pos", "line")).where("line <> ''")
+            .select("id", "pos", "line", F.xxhash64("line").alias("key")))
 
 
 def _shingles(line: str | Column) -> Column:
-    """Distinct runs of 5 characters; a shorter line is one run."""
+    """Distinct runs of 5 characters, as 64-bit hashes; a shorter line is one run."""
     runs = F.regexp_extract_all(line, F.lit("(?s)(?=(.{5}))"), F.lit(1))
-    return F.array_distinct(F.when(F.length(line) < 5, F.array(line)).otherwise(runs))
+    return F.array_distinct(F.transform(F.when(F.length(line) < 5, F.array(line)).otherwise(runs), lambda run: F.xxhash64(run)))
 
 
 def _signatures(docs: DataFrame) -> DataFrame:
@@ -66,37 +66,49 @@ def _alike(a: Column, b: Column, percent: int) -> Column:
     return F.exists(sizes, lambda n: 100 * n["both"] >= percent * (n["all"] - n["both"]))
 
 
-def _links(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The (key, head) pairs whose lines are alike; those that hardly agree in their signatures can't be."""
-    heads = texts.select(F.col("key").alias("head"), F.col("line").alias("other"), F.col("signature").alias("_signature"))
+def _links(pairs: DataFrame, texts: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
+    """The (key, head) pairs whose lines are alike; only those whose signatures mostly agree need their texts."""
     agreed = F.size(F.filter(F.zip_with("signature", "_signature", lambda a, b: a == b), lambda same: same))
-    both = pairs.join(texts, "key").join(heads, "head").where(agreed >= AGREED)
+    close = stored(pairs.join(signatures, "key").join(signatures.select(F.col("key").alias("head"), F.col("signature").alias("_signature")), "head")
+                   .where(agreed >= AGREED).select("key", "head"), "close-pairs")
+    both = close.join(texts, "key").join(texts.select(F.col("key").alias("head"), F.col("line").alias("other")), "head")
     return both.where(_alike(_shingles("line"), _shingles("other"), percent)).select("key", "head")
 
 
+def _band(first: int, rows: int) -> Column:
+    """One number for ``rows`` signature rows from ``first`` on, around the end."""
+    return F.xxhash64(F.lit(first), *[F.col("signature")[(first + r) % (BANDS * ROWS)] for r in range(rows)])
+
+
+def _heads(banded: DataFrame, name: str) -> DataFrame:
+    """Members of bands with several lines: (band, key, n, head), the head being the band's smallest key."""
+    shared = stored(banded.groupBy("band").agg(F.count("*").alias("n"), F.min("key").alias("head")).where("n > 1"), name)
+    return banded.join(small(shared, shared.count(), 32), "band")
+
+
 def _near_lines(docs: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
     """(key, head) links that join all alike lines that share a band."""
-    bands = [F.xxhash64(F.lit(b), *[f"m{b * ROWS + r}" for r in range(ROWS)]) for b in range(BANDS)]
-    banded = signed.select("key", F.explode(F.array(*bands)).alias("band"))
-    shared = stored(banded.groupBy("band").agg(F.count("*").alias("n"), F.min("key").alias("head")).where("n > 1"), "line-bands")
-    members = stored(banded.join(small(shared, shared.count(), 32), "band"), "band-members")
+    signed = signed.select("key", F.array(*[f"m{i}" for i in range(BANDS * ROWS)]).alias("signature"))
+    members = stored(_heads(signed.select("key", F.explode(F.array(*[_band(b * ROWS, ROWS) for b in range(BANDS)])).alias("band")), "line-bands"), "band-members")
     keys = stored(members.select("key").distinct(), "compared-lines")
-    lines = _lines(docs).select("key", "line").join(small(keys, keys.count(), 16), "key").dropDuplicates(["key"])
-    signatures = signed.select("key", F.array(*[f"m{i}" for i in range(BANDS * ROWS)]).alias("signature"))
-    texts = stored(lines.join(signatures, "key"), "line-texts")
-
-    near = stored(_links(members.where("key <> head").select("key", "head").distinct(), texts, percent), "head-links")
-    # Lines known to be alike to one head are joined already and needn't meet.
-    label = near.groupBy("key").agg(F.min("head").alias("label"))
-    label = stored(label.join(label.select(F.col("key").alias("label"), F.col("label").alias("next")), "label", "left")
-                   .select("key", F.coalesce("next", "label").alias("label")), "line-labels")
-    labelled = stored(members.where("n > 2").join(small(label, label.count(), 24), "key", "left")
-                      .select("band", "key", "head", F.coalesce("label", "key").alias("label")), "labelled-members")
-    apart = labelled.where("key <> head").join(near, ["key", "head"], "left_anti")
-    rest = labelled.where("key <> head").select("band", F.col("key").alias("other"), F.col("label").alias("_label"))
-    pairs = (apart.join(rest, "band").where("key <> other and label <> _label")
+    compared = small(keys, keys.count(), 16)
+    texts = stored(_lines(docs).select("key", "line").join(compared, "key").dropDuplicates(["key"]), "line-texts")
+    signatures = stored(signed.join(compared, "key"), "compared-signatures")
+    signatures = small(signatures, keys.count(), 8 + 4 * BANDS * ROWS)
+
+    # Bands of twice the rows hold little but near copies: their heads join most of a group at once.
+    sharp = _heads(signatures.select("key", F.explode(F.array(*[_band(b * ROWS, 2 * ROWS) for b in range(BANDS)])).alias("band")), "sharp-bands")
+    met = stored(members.select("key", "head").union(sharp.select("key", "head")).where("key <> head").distinct(), "head-pairs")
+    near = stored(_links(met, texts, signatures, percent), "head-links")
+    # Lines that are joined already needn't meet.
+    joined = stored(components(near, "key", "head").select(F.col("id").alias("key"), "component"), "head-components")
+    placed = stored(members.where("n > 2").join(small(joined, joined.count(), 24), "key", "left")
+                    .select("band", "key", "head", F.coalesce("component", "key").alias("component")), "placed-members")
+    apart = placed.where("key <> head").join(near, ["key", "head"], "left_anti")
+    rest = placed.where("key <> head").select("band", F.col("key").alias("other"), F.col("component").alias("_component"))
+    pairs = (apart.join(rest, "band").where("component <> _component")
              .select(F.greatest("key", "other").alias("key"), F.least("key", "other").alias("head")).distinct())
-    return near.union(_links(stored(pairs, "line-pairs"), texts, percent))
+    return near.union(_links(pairs, texts, signatures, percent))
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -139,5 +151,5 @@ def drop_repeated_lines(docs: DataFrame, percent: int = 80, text: str = "text",
     rest = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
     return (docs.select(*rest, lines.alias("_lines")).join(small(gone, total, 1), F.col(id_) == F.col("_id"), "left")
             .select(*[F.when(F.col("_gone").isNull(), F.col(text)).otherwise(shorter).alias(text) if c == text else F.col(c) for c in rest],
-                    F.coalesce(F.size(F.filter("_lines", lambda x: _trimmed(x) != "")), F.lit(0)).alias("n_lines"),
+                    F.coalesce(F.size(F.filter(_split(text), lambda x: x != "")), F.lit(0)).alias("n_lines"),
                     F.coalesce(F.size("_gone"), F.lit(0)).alias("n_removed")))
