@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicpulse.llm.tables import stored
+from civicpulse.llm.tables import forget, stored
 
 
 def _hang(links: DataFrame, both_ways: bool) -> DataFrame:
@@ -41,6 +41,7 @@ def components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
         if state == before or state[0] == 0:
             break
         before = state
-        now = stored(_hang(_hang(now, both_ways=True), both_ways=False), "links")
+        last, now = now, stored(_hang(_hang(now, both_ways=True), both_ways=False), "links")
+        forget(last)
     roots = now.select(F.col("parent").alias("id"), F.col("parent").alias("component")).distinct()
     return now.select(F.col("child").alias("id"), F.col("parent").alias("component")).union(roots)

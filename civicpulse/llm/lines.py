@@ -3,10 +3,10 @@
 A line's signature is made of the smallest hashes of its character shingles,
 one shingle per word start.  Lines that agree in a band of the signature are
 candidates; the exact share of common 5-character shingles decides.  First
-every line of a band meets the band's smallest one.  Only lines that differ
-from it then meet those of the band that nothing joins them to yet, so a large
-group of near copies costs few comparisons a line.  Links join lines into components, and of each
-component only the first line of the corpus stays.
+every line meets one other: of the smallest lines of its bands, the one whose
+signature agrees most.  Only lines of a band that nothing joins yet then meet,
+so a large group of near copies costs few comparisons a line.  Links join lines
+into components, and of each component only the first line of the corpus stays.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicpulse.llm.components import components
-from civicpulse.llm.tables import small, stored
+from civicpulse.llm.tables import forget, small, stored
 
 BANDS, ROWS = 6, 4
 #: Characters of a signed shingle: a word's start and a little of what follows.
@@ -25,14 +25,15 @@ AGREED = 10
 _SPACE = " \t\r\x0b\x0c"
 
 
-def _split(text: str | Column) -> Column:
-    """The lines of a text without the white space around them."""
-    return F.split(F.btrim(text, F.lit(_SPACE)), rf"[{_SPACE}]*\n[{_SPACE}]*")
+def _trimmed(line: str | Column) -> Column:
+    """A line without the white space around it."""
+    return F.btrim(line, F.lit(_SPACE))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
     """Every line that is not blank, with its position and a hash of its normalised text."""
-    return (docs.select("id", F.posexplode(_split(F.lower("text"))).alias("pos", "line")).where("line <> ''")
+    return (docs.select("id", F.posexplode(F.split(F.lower("text"), "\n")).alias("pos", "line"))
+            .select("id", "pos", _trimmed("line").alias("line")).where("line <> ''")
             .select("id", "pos", "line", F.xxhash64("line").alias("key")))
 
 
@@ -49,7 +50,7 @@ def _signatures(docs: DataFrame) -> DataFrame:
     to the i-th of evenly spread numbers, nearness being the exclusive or; any
     shingle is equally likely to be nearest, as with a hash function per row.
     """
-    starts = F.regexp_extract_all("line", F.lit(rf"(?s)(?<!\S)(?=(\S.{{0,{SIGNED - 1}}}))"), F.lit(1))
+    starts = F.regexp_extract_all("line", F.lit(rf"(?s)(?=(\S.{{0,{SIGNED - 1}}}))\S++"), F.lit(1))
     n = BANDS * ROWS
     marks = [(i * (1 << 32) // n + i * 0x9E3779 % (1 << 26)) - (1 << 31) for i in range(n)]
     least = [F.min(F.col("hash").bitwiseXOR(F.lit(mark).cast("int"))).alias(f"m{i}") for i, mark in enumerate(marks)]
@@ -66,49 +67,50 @@ def _alike(a: Column, b: Column, percent: int) -> Column:
     return F.exists(sizes, lambda n: 100 * n["both"] >= percent * (n["all"] - n["both"]))
 
 
-def _links(pairs: DataFrame, texts: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
-    """The (key, head) pairs whose lines are alike; only those whose signatures mostly agree need their texts."""
-    agreed = F.size(F.filter(F.zip_with("signature", "_signature", lambda a, b: a == b), lambda same: same))
-    close = stored(pairs.join(signatures, "key").join(signatures.select(F.col("key").alias("head"), F.col("signature").alias("_signature")), "head")
-                   .where(agreed >= AGREED).select("key", "head"), "close-pairs")
-    both = close.join(texts, "key").join(texts.select(F.col("key").alias("head"), F.col("line").alias("other")), "head")
-    return both.where(_alike(_shingles("line"), _shingles("other"), percent)).select("key", "head")
-
+def _agreed() -> Column:
+    """The number of rows in which two signatures agree."""
+    return F.size(F.filter(F.zip_with("signature", "_signature", lambda a, b: a == b), lambda same: same))
 
-def _band(first: int, rows: int) -> Column:
-    """One number for ``rows`` signature rows from ``first`` on, around the end."""
-    return F.xxhash64(F.lit(first), *[F.col("signature")[(first + r) % (BANDS * ROWS)] for r in range(rows)])
 
-
-def _heads(banded: DataFrame, name: str) -> DataFrame:
-    """Members of bands with several lines: (band, key, n, head), the head being the band's smallest key."""
-    shared = stored(banded.groupBy("band").agg(F.count("*").alias("n"), F.min("key").alias("head")).where("n > 1"), name)
-    return banded.join(small(shared, shared.count(), 32), "band")
+def _links(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """The (key, head) pairs whose lines are alike."""
+    both = pairs.join(texts, "key").join(texts.select(F.col("key").alias("head"), F.col("line").alias("other")), "head")
+    return both.where(_alike(_shingles("line"), _shingles("other"), percent)).select("key", "head")
 
 
 def _near_lines(docs: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
     """(key, head) links that join all alike lines that share a band."""
     signed = signed.select("key", F.array(*[f"m{i}" for i in range(BANDS * ROWS)]).alias("signature"))
-    members = stored(_heads(signed.select("key", F.explode(F.array(*[_band(b * ROWS, ROWS) for b in range(BANDS)])).alias("band")), "line-bands"), "band-members")
+    bands = F.array(*[F.xxhash64(F.lit(b), *[F.col("signature")[b * ROWS + r] for r in range(ROWS)]) for b in range(BANDS)])
+    banded = signed.select("key", F.explode(bands).alias("band"))
+    shared = banded.groupBy("band").agg(F.count("*").alias("n"), F.min("key").alias("head")).where("n > 1")
+    # Every band of several lines, its head being the smallest key.
+    members = stored(banded.join(shared.drop("n"), "band"), "band-members")
     keys = stored(members.select("key").distinct(), "compared-lines")
     compared = small(keys, keys.count(), 16)
     texts = stored(_lines(docs).select("key", "line").join(compared, "key").dropDuplicates(["key"]), "line-texts")
     signatures = stored(signed.join(compared, "key"), "compared-signatures")
-    signatures = small(signatures, keys.count(), 8 + 4 * BANDS * ROWS)
 
-    # Bands of twice the rows hold little but near copies: their heads join most of a group at once.
-    sharp = _heads(signatures.select("key", F.explode(F.array(*[_band(b * ROWS, 2 * ROWS) for b in range(BANDS)])).alias("band")), "sharp-bands")
-    met = stored(members.select("key", "head").union(sharp.select("key", "head")).where("key <> head").distinct(), "head-pairs")
-    near = stored(_links(met, texts, signatures, percent), "head-links")
+    heads = signatures.select(F.col("key").alias("head"), F.col("signature").alias("_signature"))
+    met = members.where("key <> head").select("key", "head").distinct().join(signatures, "key").join(heads, "head")
+    best = stored(met.select("key", "head", _agreed().alias("agreed")).where(F.col("agreed") >= AGREED)
+                  .groupBy("key").agg(F.max(F.struct("agreed", "head"))["head"].alias("head")), "best-heads")
+    near = stored(_links(best, texts, percent), "head-links")
     # Lines that are joined already needn't meet.
     joined = stored(components(near, "key", "head").select(F.col("id").alias("key"), "component"), "head-components")
-    placed = stored(members.where("n > 2").join(small(joined, joined.count(), 24), "key", "left")
-                    .select("band", "key", "head", F.coalesce("component", "key").alias("component")), "placed-members")
-    apart = placed.where("key <> head").join(near, ["key", "head"], "left_anti")
-    rest = placed.where("key <> head").select("band", F.col("key").alias("other"), F.col("component").alias("_component"))
-    pairs = (apart.join(rest, "band").where("component <> _component")
+    placed = (members.join(joined, "key", "left").withColumn("component", F.coalesce("component", "key"))
+              .join(joined.select(F.col("key").alias("head"), F.col("component").alias("_component")), "head", "left")
+              .select("band", "key", "component", F.coalesce("_component", "head").alias("joined")).join(signatures, "key"))
+    # Of two lines in different components, one at least is apart from the band's head.
+    apart = placed.where("component <> joined")
+    rest = placed.select("band", F.col("key").alias("other"), F.col("component").alias("_component"), F.col("signature").alias("_signature"))
+    # Signatures travel with the bands, once a line, not with the far more numerous pairs.
+    pairs = (apart.join(rest, "band").where((F.col("component") != F.col("_component")) & (_agreed() >= AGREED))
              .select(F.greatest("key", "other").alias("key"), F.least("key", "other").alias("head")).distinct())
-    return near.union(_links(pairs, texts, signatures, percent))
+    close = stored(pairs.join(best, ["key", "head"], "left_anti"), "close-pairs")
+    links = stored(near.union(_links(close, texts, percent)), "line-links")
+    forget(members, keys, texts, signatures, best, near, joined, close)
+    return links
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -118,13 +120,12 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     lower-cased text, ``keep`` the smallest id that holds a line of the group.
     """
     signed = stored(_signatures(docs), "line-signatures")
-    joined = stored(components(_near_lines(docs, signed, percent), "key", "head"), "line-components").withColumnRenamed("id", "_key")
-    placed = signed.join(small(joined, joined.count(), 24), F.col("key") == F.col("_key"), "left")
+    joined = components(_near_lines(docs, signed, percent), "key", "head").withColumnRenamed("id", "key")
     # A line that occurs once and has no near copy needs no entry.
-    several = stored(placed.where("copies > 1 or component is not null")
+    several = stored(signed.select("key", "first", "copies").join(joined, "key", "left").where("copies > 1 or component is not null")
                      .select("key", F.coalesce("component", "key").alias("component"), "first"), "several-lines")
-    keep = stored(several.groupBy("component").agg(F.min("first").alias("keep")), "kept-lines")
-    return several.join(small(keep, keep.count(), 24), "component").select("key", "component", "keep")
+    forget(signed)
+    return several.join(several.groupBy("component").agg(F.min("first").alias("keep")), "component").select("key", "component", "keep")
 
 
 def drop_repeated_lines(docs: DataFrame, percent: int = 80, text: str = "text", id_: str = "doc_id") -> DataFrame:
@@ -139,17 +140,19 @@ def drop_repeated_lines(docs: DataFrame, percent: int = 80, text: str = "text",
     """
     plain = docs.select(F.col(id_).alias("id"), F.col(text).alias("text"))
     known = stored(repeated_lines(plain, percent), "repeated-lines")
-    places = stored(_lines(plain).select("id", "pos", "key").join(small(known, known.count(), 32), "key")
+    places = stored(_lines(plain).select("id", "pos", "key").join(known, "key")
                     .select("id", "pos", "component", (F.col("id") == F.col("keep")).alias("here")), "line-places")
     # The document that keeps a group may hold several of its lines: the first stays.
-    first = stored(places.where("here").groupBy("component").agg(F.min("pos").alias("at")), "first-places")
-    gone = stored(places.join(small(first, first.count(), 24), "component").where("not here or pos <> at").groupBy("id").agg(F.collect_list("pos").alias("_gone")).withColumnRenamed("id", "_id"), "removed-lines")
+    first = places.where("here").groupBy("component").agg(F.min("pos").alias("at"))
+    gone = stored(places.join(first, "component").where("not here or pos <> at").groupBy("id").agg(F.collect_list("pos").alias("_gone"))
+                  .withColumnRenamed("id", "_id"), "removed-lines")
+    forget(known, places)
     total = gone.agg(F.coalesce(F.sum(F.size("_gone") * 4 + 32), F.lit(0))).first()[0]
-    lines = F.split(text, "\n")
-    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_gone"))
+    # Texts are split after the join, so that each moves once at most.
+    left = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_gone"))
     shorter = F.array_join(F.transform(left, lambda i: F.get(F.col("_lines"), i)), "\n")
     rest = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
-    return (docs.select(*rest, lines.alias("_lines")).join(small(gone, total, 1), F.col(id_) == F.col("_id"), "left")
+    return (docs.select(*rest).join(small(gone, total, 1), F.col(id_) == F.col("_id"), "left").withColumn("_lines", F.split(text, "\n"))
             .select(*[F.when(F.col("_gone").isNull(), F.col(text)).otherwise(shorter).alias(text) if c == text else F.col(c) for c in rest],
-                    F.coalesce(F.size(F.filter(_split(text), lambda x: x != "")), F.lit(0)).alias("n_lines"),
+                    F.coalesce(F.size(F.filter("_lines", lambda line: _trimmed(line) != "")), F.lit(0)).alias("n_lines"),
                     F.coalesce(F.size("_gone"), F.lit(0)).alias("n_removed")))

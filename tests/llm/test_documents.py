@@ -1,5 +1,6 @@
 """Document operators against plain Python on small made-up rows."""
 
+import itertools
 import os
 
 import numpy as np
@@ -7,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from civicpulse.llm import substrings
+from civicpulse.llm import substrings, tables
 from civicpulse.llm.components import components
 from civicpulse.llm.contamination import find_leaks, nearest
 from civicpulse.llm.licences import find_licences
@@ -291,3 +292,13 @@ def test_most_lines_with_one_changed_word_are_found(spark):
     gone = {r["doc_id"] for r in drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).where("n_removed > 0").collect()}
     found = {n: (sum(i in gone for i in ids), len(ids)) for n, ids in alike.items()}
     assert all(total >= 50 and hits >= 0.9 * total for hits, total in found.values()), found
+
+
+def test_line_deduplication_leaves_little_on_disk(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "scratch_path", lambda _, name: f"{tmp_path}/{name}-{len(list(tmp_path.iterdir()))}-{next(number)}")
+    number = itertools.count()
+    rows = [(i, f"{words(20, i % 40)}\n{words(20, 900 + i)}") for i in range(80)]
+    out = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    left = {p.name.split("-")[0] + "-" + p.name.split("-")[1] for p in tmp_path.iterdir()}
+    assert "removed-lines" in left and not left & {"line-signatures", "line-texts", "compared-signatures", "band-members"}
+    assert out.where("n_removed = 1").count() == 40
