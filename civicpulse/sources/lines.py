@@ -25,17 +25,20 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def raw_lines(spark: SparkSession, root: str, glob: str = "*.jsonl", stream: bool = False,
-              max_files_per_trigger: int | None = None) -> DataFrame:
+              max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None) -> DataFrame:
     """Lines under ``root`` (recursively) with their file path and block start.
 
     A line ends at a line feed only, so a carriage return stays part of it.
     With ``stream`` the folder is read as a stream of arriving files, at most
-    ``max_files_per_trigger`` files per micro-batch when given.
+    ``max_files_per_trigger`` files, or else files of about
+    ``max_bytes_per_trigger``, per micro-batch when given.
     """
     reader = (spark.readStream if stream else spark.read).format("text") \
         .option("recursiveFileLookup", "true").option("pathGlobFilter", glob).option("lineSep", "\n")
     if stream and max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    elif stream and max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     df = reader.load(root)
     return df.select(
         F.col("_metadata.file_path").alias("path"),

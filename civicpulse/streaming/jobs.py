@@ -18,6 +18,8 @@ from civicpulse.sources.posts import POSTS_SCHEMA, SCORING_FIELDS, schema_of
 
 #: Finished versions of the running totals that stay readable while newer ones are written.
 KEPT_VERSIONS = 3
+#: Bytes of crawl files that one micro-batch takes up, however many files hold them.
+BATCH_BYTES = 256 << 20
 
 
 def _trigger(writer, available_now: bool, interval: str | None):
@@ -159,25 +161,27 @@ def read_daily_means(spark: SparkSession, store: str) -> DataFrame:
 
 def start_line_ingest(spark: SparkSession, source: str, accepted: str, quarantine: str, checkpoint: str,
                       glob: str = "*.jsonl", available_now: bool = True, interval: str | None = None,
-                      max_files_per_trigger: int | None = None) -> StreamingQuery:
+                      max_files_per_trigger: int | None = None, max_bytes_per_trigger: int = BATCH_BYTES) -> StreamingQuery:
     """Ingest crawl files as they arrive into the posts and quarantine tables.
 
-    A file is read whole within one micro-batch, so line numbers are rebuilt
-    per batch.  Each batch writes its own folder in both tables, and readers
+    A micro-batch takes up files of about ``max_bytes_per_trigger`` in all, so
+    the number of batches grows with the data and not with the number of
+    files; ``max_files_per_trigger`` limits their number instead.  A file is
+    read whole within one micro-batch, so line numbers are rebuilt per batch.  Each batch writes its own folder in both tables, and readers
     use one attempt per batch, so no line appears twice after a restart.
     """
-    raw = raw_lines(spark, source, glob, stream=True, max_files_per_trigger=max_files_per_trigger)
+    raw = raw_lines(spark, source, glob, stream=True, max_files_per_trigger=max_files_per_trigger, max_bytes_per_trigger=max_bytes_per_trigger)
     root = qualified(spark, source)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        # Kept as parsed: each line is parsed once for both tables and for the filters between them.
+        lines = I.parsed(number_lines(batch, root)).persist()
         try:
-            lines = number_lines(batch, root)
-            good, bad = I.ingest(lines)
+            good, bad = I.split(lines)
             good.write.parquet(batch_folder(accepted, batch_id))
             bad.write.parquet(batch_folder(quarantine, batch_id))
         finally:
-            batch.unpersist()
+            lines.unpersist()
 
     writer = raw.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()
