@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from civicpulse.functions import text as T
 from civicpulse.functions.lookup import InlineLookup, inline_lookup
 from civicpulse.operators.scoring import LexiconScorer
+from civicpulse.session import reuse
 
 DEFAULT_VOCAB_SIZE = 1 << 16
 
@@ -74,6 +75,7 @@ def label_stage(labels: list[float]) -> SQLTransformer:
 
 def _fitted(training: DataFrame, vocab_size: int) -> tuple[PipelineModel, list[float], bool]:
     """The model on label indices, the labels that these stand for, and whether words share counters."""
+    training = reuse(training)  # several passes follow; texts are split into words once
     labels = sorted(r[0] for r in training.select("label").distinct().collect())
     index = F.array_position(F.array(*[F.lit(v) for v in labels]), F.col("label")) - 1
     shared = training.select(F.explode("words")).distinct().limit(vocab_size + 1).count() > vocab_size
