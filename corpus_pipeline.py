@@ -17,7 +17,7 @@ from civicpulse.llm.jobs import SEQUENCE_TOKENS, TOXIC_FROM, word_tokenizer
 from civicpulse.llm.lines import drop_repeated_lines
 from civicpulse.llm.packing import pack
 from civicpulse.llm.shingle_join import similar_documents
-from civicpulse.llm.tables import small, stored, table
+from civicpulse.llm.tables import forget, small, stored, table
 from civicpulse.llm.toxicity import labelled_sample, train, with_toxicity
 
 
@@ -66,7 +66,9 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the documents in ``folder``, each written to the shared folder and read again."""
-    docs = table(spark, folder, "documents")
+    docs, written = table(spark, folder, "documents"), []
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, folder), name.replace(" ", "-"))
+        forget(*written)  # the stage before is read no more
+        written = [docs]
     return docs
