@@ -2,11 +2,15 @@
 
 A line's signature is made of the smallest hashes of its character shingles,
 one shingle per word start.  Lines that agree in a band of the signature are
-candidates; the exact share of common 5-character shingles decides.  First
-every line meets one other: of the smallest lines of its bands, the one whose
-signature agrees most.  Only lines of a band that nothing joins yet then meet,
-so a large group of near copies costs few comparisons a line.  Links join lines
-into components, and of each component only the first line of the corpus stays.
+candidates; the exact share of common 5-character shingles decides.  Links join
+lines into components, and of each component only the first line of the corpus
+stays.
+
+Comparing texts is dear, so a large group of near copies gets by with few
+comparisons a line.  Every line first meets the heads of its bands, then, if it
+is still apart from a band's main component, the most alike of a few lines of
+it.  Only lines that nothing joins yet then meet all others of their bands, and
+of these pairs only those that small sketches of the lines don't rule out.
 """
 
 from __future__ import annotations
@@ -20,8 +24,10 @@ from civicpulse.llm.tables import forget, small, stored
 BANDS, ROWS = 6, 4
 #: Characters of a signed shingle: a word's start and a little of what follows.
 SIGNED = 7
-#: Rows of 24 in which two signatures must agree; of 6,000 alike pairs of lines none agreed in fewer than 11.
-AGREED = 10
+#: Lines of a band's main component that a line outside it meets before it meets all.
+WITNESSES = 8
+#: 64-bit words of a sketch.
+SKETCH_WORDS = 16
 _SPACE = " \t\r\x0b\x0c"
 
 
@@ -67,50 +73,96 @@ def _alike(a: Column, b: Column, percent: int) -> Column:
     return F.exists(sizes, lambda n: 100 * n["both"] >= percent * (n["all"] - n["both"]))
 
 
-def _agreed() -> Column:
-    """The number of rows in which two signatures agree."""
-    return F.size(F.filter(F.zip_with("signature", "_signature", lambda a, b: a == b), lambda same: same))
+def _sketches(texts: DataFrame) -> DataFrame:
+    """(key, size, s0, s1, ...): how many shingles a line has, and for each of 1,024 classes of them whether their number is odd."""
+    words = range(SKETCH_WORDS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("run").bitwiseAND(63).cast("int"))
+    runs = texts.select("key", F.explode(_shingles("line")).alias("run")).select("key", bit.alias("bit"), F.pmod(F.shiftright("run", 6), F.lit(SKETCH_WORDS)).alias("word"))
+    return runs.groupBy("key").agg(F.count("*").alias("size"), *[F.bit_xor(F.when(F.col("word") == i, F.col("bit")).otherwise(0)).alias(f"s{i}") for i in words])
+
+
+def _other(sketches: DataFrame, key: str) -> DataFrame:
+    """Sketches under the names that the second line of a pair has."""
+    return sketches.select(F.col("key").alias(key), *[F.col(c).alias(f"_{c}") for c in sketches.columns if c != "key"])
+
+
+def _apart() -> Column:
+    """The least number of shingles that only one of two lines has: every class that is odd in one alone holds such a shingle."""
+    return sum((F.bit_count(F.col(f"s{i}").bitwiseXOR(F.col(f"_s{i}"))) for i in range(1, SKETCH_WORDS)), F.bit_count(F.col("s0").bitwiseXOR(F.col("_s0"))))
+
+
+def _may_be_alike(percent: int) -> Column:
+    """False only where two sketches prove that less than ``percent`` of the union is in common."""
+    return _apart() * (100 + percent) <= (F.col("size") + F.col("_size")) * (100 - percent)
 
 
 def _links(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The (key, head) pairs whose lines are alike."""
+    """The pairs of (key, head) whose lines are alike, with all their columns."""
     both = pairs.join(texts, "key").join(texts.select(F.col("key").alias("head"), F.col("line").alias("other")), "head")
-    return both.where(_alike(_shingles("line"), _shingles("other"), percent)).select("key", "head")
+    return both.where(_alike(_shingles("line"), _shingles("other"), percent)).select(pairs.columns)
+
+
+def _merged(joined: DataFrame, links: DataFrame) -> DataFrame:
+    """(key, component) after links between components; a line that no link joined before is its own component."""
+    bridges = stored(components(links, "component", "_component"), "component-links")
+    every = joined.union(bridges.select("id", "id")).distinct()
+    wider = bridges.select(F.col("id").alias("component"), F.col("component").alias("least"))
+    out = stored(every.join(wider, "component", "left").select("key", F.coalesce("least", "component").alias("component")), "line-components")
+    forget(bridges)
+    return out
+
+
+def _placed(members: DataFrame, heads: DataFrame, joined: DataFrame) -> DataFrame:
+    """(band, key, component, outside) for every line of a band; outside: not in the component of the band's head."""
+    main = heads.join(joined.select(F.col("key").alias("head"), F.col("component").alias("main")), "head", "left").select("band", F.coalesce("main", "head").alias("main"))
+    return (members.join(main, "band").join(joined, "key", "left").withColumn("component", F.coalesce("component", "key"))
+            .select("band", "key", "component", (F.col("component") != F.col("main")).alias("outside")))
+
+
+def _witnessed(placed: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """For lines outside, the most alike of a few lines of their bands' main components."""
+    some = F.array(*[F.max_by("key", F.xxhash64("key", F.lit(i))) for i in range(WITNESSES)])
+    inside = (placed.where("not outside").groupBy("band").agg(F.array_distinct(some).alias("some"), F.first("component").alias("_component"))
+              .select("band", "_component", F.explode("some").alias("head")).join(_other(sketches, "head"), "head"))
+    met = placed.where("outside").join(sketches, "key").join(inside, "band").where(_may_be_alike(percent))
+    best = met.groupBy("key", "component").agg(F.min(F.struct((_apart() / (F.col("size") + F.col("_size"))).alias("apart"), "head", "_component")).alias("best"))
+    return best.select("key", "best.head", "component", "best._component")
+
+
+def _unmet(placed: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """All pairs of lines that share a band, are in different components and may be alike."""
+    full = placed.join(sketches, "key")
+    rest = full.select("band", *[F.col(c).alias(f"_{c}") for c in full.columns if c != "band"])
+    # Of two lines in different components, one at least is outside that of the band's head.
+    once = ~F.col("_outside") | (F.col("key") > F.col("_key"))
+    return (full.where("outside").join(rest, "band").where((F.col("component") != F.col("_component")) & once & _may_be_alike(percent))
+            .select("key", F.col("_key").alias("head"), "component", "_component").distinct())
 
 
 def _near_lines(docs: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
-    """(key, head) links that join all alike lines that share a band."""
-    signed = signed.select("key", F.array(*[f"m{i}" for i in range(BANDS * ROWS)]).alias("signature"))
-    bands = F.array(*[F.xxhash64(F.lit(b), *[F.col("signature")[b * ROWS + r] for r in range(ROWS)]) for b in range(BANDS)])
+    """(key, component) for all lines that are joined to others by alike lines sharing a band."""
+    bands = F.array(*[F.xxhash64(F.lit(b), *[f"m{b * ROWS + r}" for r in range(ROWS)]) for b in range(BANDS)])
     banded = signed.select("key", F.explode(bands).alias("band"))
-    shared = banded.groupBy("band").agg(F.count("*").alias("n"), F.min("key").alias("head")).where("n > 1")
-    # Every band of several lines, its head being the smallest key.
-    members = stored(banded.join(shared.drop("n"), "band"), "band-members")
-    keys = stored(members.select("key").distinct(), "compared-lines")
-    compared = small(keys, keys.count(), 16)
-    texts = stored(_lines(docs).select("key", "line").join(compared, "key").dropDuplicates(["key"]), "line-texts")
-    signatures = stored(signed.join(compared, "key"), "compared-signatures")
-
-    heads = signatures.select(F.col("key").alias("head"), F.col("signature").alias("_signature"))
-    met = members.where("key <> head").select("key", "head").distinct().join(signatures, "key").join(heads, "head")
-    best = stored(met.select("key", "head", _agreed().alias("agreed")).where(F.col("agreed") >= AGREED)
-                  .groupBy("key").agg(F.max(F.struct("agreed", "head"))["head"].alias("head")), "best-heads")
-    near = stored(_links(best, texts, percent), "head-links")
-    # Lines that are joined already needn't meet.
-    joined = stored(components(near, "key", "head").select(F.col("id").alias("key"), "component"), "head-components")
-    placed = (members.join(joined, "key", "left").withColumn("component", F.coalesce("component", "key"))
-              .join(joined.select(F.col("key").alias("head"), F.col("component").alias("_component")), "head", "left")
-              .select("band", "key", "component", F.coalesce("_component", "head").alias("joined")).join(signatures, "key"))
-    # Of two lines in different components, one at least is apart from the band's head.
-    apart = placed.where("component <> joined")
-    rest = placed.select("band", F.col("key").alias("other"), F.col("component").alias("_component"), F.col("signature").alias("_signature"))
-    # Signatures travel with the bands, once a line, not with the far more numerous pairs.
-    pairs = (apart.join(rest, "band").where((F.col("component") != F.col("_component")) & (_agreed() >= AGREED))
-             .select(F.greatest("key", "other").alias("key"), F.least("key", "other").alias("head")).distinct())
-    close = stored(pairs.join(best, ["key", "head"], "left_anti"), "close-pairs")
-    links = stored(near.union(_links(close, texts, percent)), "line-links")
-    forget(members, keys, texts, signatures, best, near, joined, close)
-    return links
+    shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    members = stored(banded.join(shared, "band"), "band-members")
+    keys = stored(members.groupBy("key").agg(F.sum("n").alias("met")), "compared-lines")
+    compared = small(keys, keys.count(), 64)
+    texts = stored(_lines(docs).select("key", "line").join(compared.select("key"), "key").dropDuplicates(["key"]), "line-texts")
+    sketches = stored(_sketches(texts), "line-sketches")
+
+    # A band's head is the line that meets most others: of near copies the least changed, alike to most of them.
+    heads = stored(members.join(compared, "key").groupBy("band").agg(F.max(F.struct("met", "key"))["key"].alias("head")), "band-heads")
+    met = members.join(heads, "band").where("key <> head").select("key", "head").distinct()
+    first = stored(met.join(sketches, "key").join(_other(sketches, "head"), "head").where(_may_be_alike(percent)).select("key", "head"), "head-pairs")
+    joined = stored(components(_links(first, texts, percent), "key", "head").select(F.col("id").alias("key"), "component"), "head-components")
+    used = [members, keys, texts, sketches, heads, first, joined]
+    for meet in (_witnessed, _unmet):  # a large group is one component before all that is left meets
+        placed = stored(_placed(members, heads, joined), "placed-lines")
+        pairs = stored(meet(placed, sketches, percent), "close-pairs")
+        joined = _merged(joined, _links(pairs, texts, percent))
+        used += [placed, pairs, joined]
+    forget(*used[:-1])
+    return joined
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -120,11 +172,11 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     lower-cased text, ``keep`` the smallest id that holds a line of the group.
     """
     signed = stored(_signatures(docs), "line-signatures")
-    joined = components(_near_lines(docs, signed, percent), "key", "head").withColumnRenamed("id", "key")
+    joined = _near_lines(docs, signed, percent)
     # A line that occurs once and has no near copy needs no entry.
     several = stored(signed.select("key", "first", "copies").join(joined, "key", "left").where("copies > 1 or component is not null")
                      .select("key", F.coalesce("component", "key").alias("component"), "first"), "several-lines")
-    forget(signed)
+    forget(signed, joined)
     return several.join(several.groupBy("component").agg(F.min("first").alias("keep")), "component").select("key", "component", "keep")
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from civicpulse.llm import substrings, tables
+from civicpulse.llm import lines, substrings, tables
 from civicpulse.llm.components import components
 from civicpulse.llm.contamination import find_leaks, nearest
 from civicpulse.llm.licences import find_licences
@@ -302,3 +302,18 @@ def test_line_deduplication_leaves_little_on_disk(spark, tmp_path, monkeypatch):
     left = {p.name.split("-")[0] + "-" + p.name.split("-")[1] for p in tmp_path.iterdir()}
     assert "removed-lines" in left and not left & {"line-signatures", "line-texts", "compared-signatures", "band-members"}
     assert out.where("n_removed = 1").count() == 40
+
+
+def test_a_large_group_of_near_lines_needs_few_comparisons(spark, monkeypatch):
+    # Made-up versions of one line, each with two or three words of its own: any two are near the limit.
+    rng = np.random.default_rng(8)
+    base, texts = words(60, 77).split(), []
+    for i in range(600):
+        own = list(base)
+        for at, word in zip(rng.choice(60, 2 + i % 2, replace=False), words(3, 90_000 + i).split()):
+            own[at] = word
+        texts.append(" ".join(own))
+    compared, links = [], lines._links
+    monkeypatch.setattr(lines, "_links", lambda pairs, *rest: compared.append(pairs.count()) or links(pairs, *rest))
+    drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert 0 < sum(compared) < 8 * len(texts), compared
