@@ -208,7 +208,10 @@ def train(texts: list[str], labels: list[int], landmarks: int = 256, rounds: int
         share = len(others) / (2 * len(known))
         cost = np.r_[[share * min(picked[w], 20) / 5 for w in known], np.full(len(spelt), share / 5), np.ones(len(others))]
         theta = _fit_svm(z, y, cost)
-        model = ToxicityModel(spread @ (root @ theta[:-1]), float(theta[-1]), np.zeros(3))
+        toward = root @ theta[:-1]
+        # In blocks, as the product widens what it reads; the landmarks go before the next are spread.
+        model = ToxicityModel(np.concatenate([spread[i:i + 4096] @ toward for i in range(0, len(spread), 4096)]), float(theta[-1]), np.zeros(3))
+        del spread
         names = list(dict.fromkeys([*lean, *in_clean]))
         scored: dict[str, float] = {}
         for i in range(0, len(names), 20_000):
