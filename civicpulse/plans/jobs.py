ingest_post_lines: parse each line once for both tables

Symptom: writing the posts and the quarantine took 24 s for 101,000 lines, and the 2,000 rejected lines took longer than the accepted ones.
Evidence: only the raw lines were persisted; Spark pushed the conditions on the rejection reason below the parsed columns and so parsed the JSON again in each of them, for both writes.
Fix: the typed posts are persisted in place of the raw lines, with the text of rejected lines only; both tables are selected from them. On a local copy of the lines they take 27 MB of storage instead of 80 MB.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1135 -> 275 s, shuffle 0.30 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 3.41 -> 2.36 GB, longest task 16 -> 5 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 4982 -> 1085 s, shuffle 1.79 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 20.49 -> 14.14 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 210 -> 210 MB; with hot keys, at 1 GB of input CPU 1093 -> 412 s, shuffle 0.30 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 2.36 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -531,12 +531,12 @@ def ingest_post_lines(spark: SparkSession, folder: str, out: str | None = None)
 def ingest_lines(lines: DataFrame, target: str) -> DataFrame:
     """Write the typed posts to ``target/posts`` and the rest to ``target/quarantine``.
 
-    The lines are persisted for the two writes, so each is parsed once.
+    The typed lines are persisted for the two writes, so each is parsed once.
     """
     spark = lines.sparkSession
-    lines = lines.persist()
+    lines = I.typed(lines).persist()
     try:
-        good, bad = I.ingest(lines)
+        good, bad = I.split(lines)
         good.write.mode("errorifexists").parquet(f"{target}/posts")
         bad.write.mode("errorifexists").parquet(f"{target}/quarantine")
     finally:

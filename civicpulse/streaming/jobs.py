@@ -174,8 +174,8 @@ def start_line_ingest(spark: SparkSession, source: str, accepted: str, quarantin
     root = qualified(spark, source)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # Kept as parsed: each line is parsed once for both tables and for the filters between them.
-        lines = I.parsed(number_lines(batch, root)).persist()
+        # Kept as typed posts: each line is parsed once for both tables and for the filters between them.
+        lines = I.typed(number_lines(batch, root)).persist()
         try:
             good, bad = I.split(lines)
             good.write.parquet(batch_folder(accepted, batch_id))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from civicpulse.operators import ingest as I
 from civicpulse.operators.scoring import LexiconScorer
+from civicpulse.plans import jobs
 from civicpulse.sources.lines import read_lines
 from tests.helpers import lexicon
 
@@ -102,6 +103,28 @@ def test_quarantine_accounts_for_every_non_blank_line(spark, lines):
     assert counts["blank"] == (2, 13) and counts["bad_date"] == (3, 8)
 
 
+def test_both_tables_are_written_from_lines_parsed_once(spark, lines, scratch, monkeypatch):
+    plans, split = [], I.split
+
+    def watched(held):
+        tables = split(held)
+        plans.extend(df._jdf.queryExecution().optimizedPlan().toString() for df in tables)
+        return tables
+
+    monkeypatch.setattr(I, "split", watched)
+    odd = spark.createDataFrame([("g.jsonl", 1, None), (None, 2, LINES[0]), ("f.jsonl", 1, LINES[0]), ("f.jsonl", 4, LINES[3])], lines.schema)
+    good = jobs.ingest_lines(lines.union(odd), f"{scratch}/out")
+    bad = spark.read.parquet(f"{scratch}/out/quarantine")
+    assert len(plans) == 2
+    for plan in plans:
+        above, _, below = plan.partition("InMemoryRelation")
+        assert "from_json" in below and "from_json" not in above
+    assert sorted((r["file"] or "", r["line_no"]) for r in good.collect()) == [("", 2), ("f.jsonl", 1)] + [("f.jsonl", i) for i in (1, 2, 3, 5, 6, 7, 16)]
+    assert sorted((r["line_no"], r["reason"]) for r in bad.collect()) == [
+        (4, "no_id"), (4, "no_id"), (8, "bad_date"), (9, "bad_date"), (10, "bad_date"), (11, "malformed"), (12, "not_object"), (15, "malformed")]
+    assert all(r["value"] == LINES[r["line_no"] - 1] for r in bad.collect())
+
+
 def test_typed_decoding_reads_ids_written_as_text(spark, lines):
     rows = {r["line_no"]: r for r in I.decode_typed(lines).collect()}
     assert sorted(rows) == [1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 16]
