op7_cover_tree_search: build cover trees with few passes over the vectors

Symptom: the search used 1,666 CPU seconds a GB, nearly all of it in Python.
Evidence: a profile of the search of four blocks spent 72% of 9.5 CPU seconds in building trees. Where vectors are scattered, almost every vector becomes a centre, and each centre read all vectors left over to compute its distances.
Fix: distances are computed for 32 centres at once as one matrix product. The centres are chosen in the same order and by the same rule, and subtrees are built after the vectors of their parent are let go.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 221 -> 165 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 11303 -> 1434 s, shuffle 0.58 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 973 -> 107 s, peak JVM execution memory of a task 308 -> 308 MB; with hot keys, at 0.6 GB of input CPU 212 -> 156 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from civicpulse.llm.tables import stored
 
 LEAF = 128
+#: Centres whose distances to all vectors of a node are computed at once.
+CENTRES = 32
 NOTHING = np.iinfo(np.int64).min
 
 
@@ -44,20 +46,34 @@ def cover_tree(points: np.ndarray, rows: np.ndarray | None = None) -> Node:
     node = Node(np.arange(len(points)) if rows is None else rows, points)
     if len(node.rows) <= LEAF or node.radius == 0:
         return node
-    rest, scattered = node.rows, []
+    rest, groups, scattered = node.rows, [], []
+    around = points[rest] - node.centre
     while len(rest):
-        near = ((points[rest] - points[rest[0]]) ** 2).sum(axis=1) <= (node.radius / 2) ** 2
-        group, rest = rest[near], rest[~near]
-        if len(group) >= LEAF // 4:
-            node.children.append(cover_tree(points, group))
-        else:
-            scattered.append(group)
+        near = within(around, around[:CENTRES], node.radius / 2)
+        free = np.ones(len(rest), dtype=bool)
+        for i, covered in enumerate(near):
+            if free[i]:
+                group = rest[free & covered]
+                free &= ~covered
+                (groups if len(group) >= LEAF // 4 else scattered).append(group)
+        rest, around = rest[free], around[free]
+    node.children = [cover_tree(points, group) for group in groups]
     if scattered:
         loose = np.concatenate(scattered)
         node.children += [Node(loose[i:i + LEAF], points) for i in range(0, len(loose), LEAF)]
     return node
 
 
+def within(points: np.ndarray, centres: np.ndarray, reach: float) -> np.ndarray:
+    """For each centre, which points lie no further away than ``reach``; the centres are the first of the points."""
+    lengths = np.einsum("ij,ij->i", points, points)
+    products = centres @ points.T
+    products -= lengths / 2
+    near = products >= (lengths[:len(centres), None] - reach ** 2) / 2
+    np.fill_diagonal(near, True)
+    return near
+
+
 def leaves(node: Node) -> Iterator[Node]:
     if node.children:
         for child in node.children:

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from civicpulse.llm.neighbours import top_inner_products
+from civicpulse.llm.neighbours import LEAF, cover_tree, leaves, top_inner_products
 from civicpulse.llm.pages import extract_main_text
 
 
@@ -34,3 +34,27 @@ def test_top_inner_products_are_exact(spark):
     assert [tuple(r) for r in got] == expected
     assert top_inner_products(table.limit(0), table.limit(0), 3).count() == 0
     assert top_inner_products(table.limit(2), table.limit(1), 3).count() == 1
+
+
+def test_scattered_vectors_are_not_read_again_for_every_centre():
+    class Watched(np.ndarray):
+        reads = 0
+
+        def __getitem__(self, key):
+            Watched.reads += 1
+            return np.asarray(self)[key]
+
+    rng = np.random.default_rng(3)
+    scattered = rng.integers(-90, 91, (1200, 24)).astype(float)
+    groups = np.repeat(scattered[:3], 300, axis=0) + rng.integers(0, 2, (900, 24))
+    far = np.full((400, 24), 1e8) + np.eye(24)[np.arange(400) % 24]
+    for points, split in ((scattered, False), (groups, True), (np.repeat(scattered[:1], 900, axis=0), False), (far, False)):
+        Watched.reads = 0
+        found = list(leaves(cover_tree(points.view(Watched))))
+        assert sorted(np.concatenate([x.rows for x in found])) == list(range(len(points)))
+        assert Watched.reads < len(points) / 8
+        for x in found:
+            assert np.sqrt(((points[x.rows] - x.centre) ** 2).sum(axis=1)).max() <= x.radius * (1 + 1e-9)
+            assert len(x.rows) <= LEAF or x.radius == 0
+        if split:
+            assert all(len({*(x.rows // 300)}) == 1 for x in found)
