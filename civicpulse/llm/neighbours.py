op7_cover_tree_search: order only the scores that can be among the best

Symptom: with cheaper trees, the search still used 495 Python CPU seconds a GB.
Evidence: a profile put 72% of the rest in the search itself; a leaf's scores were sorted in full by score and id, 2.5 ms for 128 by 148 of them, though 20 a query are kept.
Fix: a query group meets one leaf, then two, up to eight at once, and only scores that reach a query's 20th are sorted. Equal vectors are dealt over leaves of the usual size, so a very common vector no longer makes one large table of scores.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 221 -> 165 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 11303 -> 1434 s, shuffle 0.58 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 973 -> 107 s, peak JVM execution memory of a task 308 -> 308 MB; with hot keys, at 0.6 GB of input CPU 212 -> 156 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -23,6 +23,8 @@ from civicpulse.llm.tables import stored
 LEAF = 128
 #: Centres whose distances to all vectors of a node are computed at once.
 CENTRES = 32
+#: Vectors that a group of queries meets at once, after smaller meetings have raised its k-th scores.
+MEETING = 8 * LEAF
 NOTHING = np.iinfo(np.int64).min
 
 
@@ -40,13 +42,16 @@ class Node:
 def cover_tree(points: np.ndarray, rows: np.ndarray | None = None) -> Node:
     """Split vectors by centres further apart than half the parent's radius.
 
-    Centres that cover only a few vectors share a leaf, and equal vectors are
-    never split, so the tree stays shallow whatever the data.
+    Centres that cover only a few vectors share leaves, and so do equal
+    vectors, so the tree stays shallow whatever the data.  No leaf has more
+    than LEAF vectors.
     """
     node = Node(np.arange(len(points)) if rows is None else rows, points)
-    if len(node.rows) <= LEAF or node.radius == 0:
+    if len(node.rows) <= LEAF:
         return node
     rest, groups, scattered = node.rows, [], []
+    if node.radius == 0:
+        rest, scattered = rest[:0], [rest]
     around = points[rest] - node.centre
     while len(rest):
         near = within(around, around[:CENTRES], node.radius / 2)
@@ -88,6 +93,24 @@ def bound(a: Node, b: Node) -> float:
     return most + 1e-6 * (1 + abs(most))
 
 
+def highest(scores: np.ndarray, names: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The k highest scores of every row with their names, from the best down, ties by the smaller name.
+
+    Only what can be among them is put in order: scores above a row's k-th
+    highest and, where many are equal to it, those with the k smallest names.
+    """
+    least = np.partition(scores, -k, axis=1)[:, -k, None]
+    reached = scores >= least
+    if np.count_nonzero(reached) > 2 * reached.shape[0] * k:
+        tied = np.where(scores == least, names, np.iinfo(np.int64).max)
+        reached &= (scores > least) | (names <= np.partition(tied, k - 1, axis=1)[:, k - 1, None])
+    row, column = np.nonzero(reached)
+    scores, names = scores[row, column], names[row, column]
+    order = np.lexsort((names, ~scores, row))
+    order = order[np.searchsorted(row, np.arange(len(least)))[:, None] + np.arange(k)]
+    return scores[order], names[order]
+
+
 def search(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, points: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids and scores of every query's k best rows, its own left out; missing ones score NOTHING."""
     exact = max(1.0, float(np.abs(queries).max())) * max(1.0, float(np.abs(points).max())) * queries.shape[1] < 2 ** 53
@@ -99,22 +122,23 @@ def search(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, points:
     for group in leaves(cover_tree(q)):
         rows = group.rows
         open_ = [(-bound(group, root), 0, root)]
-        serial = 1
-        while open_:
-            most, _, node = heappop(open_)
-            if -most < best[rows, -1].min():
-                break
-            if node.children:
+        serial, room = 1, LEAF
+        while open_ and -open_[0][0] >= best[rows, -1].min():
+            near = []
+            while open_ and len(near) * LEAF < room and -open_[0][0] >= best[rows, -1].min():
+                node = heappop(open_)[2]
+                if not node.children:
+                    near.append(node.rows)
                 for child in node.children:
                     heappush(open_, (-bound(group, child), serial, child))
                     serial += 1
-                continue
-            scores = (queries[rows].astype(kind) @ points[node.rows].astype(kind).T).astype(np.int64)
-            scores[query_ids[rows][:, None] == ids[node.rows][None, :]] = NOTHING
-            scores = np.concatenate([best[rows], scores], axis=1)
-            names = np.concatenate([who[rows], np.broadcast_to(ids[node.rows], (len(rows), len(node.rows)))], axis=1)
-            order = np.lexsort((names, -np.maximum(scores, NOTHING + 1)), axis=-1)[:, :k]
-            best[rows], who[rows] = np.take_along_axis(scores, order, 1), np.take_along_axis(names, order, 1)
+            if near:
+                found = np.concatenate(near)
+                scores = (queries[rows].astype(kind) @ points[found].astype(kind).T).astype(np.int64)
+                scores[query_ids[rows][:, None] == ids[found]] = NOTHING
+                names = np.broadcast_to(ids[found], scores.shape)
+                best[rows], who[rows] = highest(np.hstack([best[rows], scores]), np.hstack([who[rows], names]), k)
+                room = min(2 * room, MEETING)
     return who, best
 
 

@@ -1,8 +1,9 @@
 """Page text and vector search against plain Python."""
 
 import numpy as np
+import pytest
 
-from civicpulse.llm.neighbours import LEAF, cover_tree, leaves, top_inner_products
+from civicpulse.llm.neighbours import LEAF, NOTHING, cover_tree, leaves, search, top_inner_products
 from civicpulse.llm.pages import extract_main_text
 
 
@@ -55,6 +56,26 @@ def test_scattered_vectors_are_not_read_again_for_every_centre():
         assert Watched.reads < len(points) / 8
         for x in found:
             assert np.sqrt(((points[x.rows] - x.centre) ** 2).sum(axis=1)).max() <= x.radius * (1 + 1e-9)
-            assert len(x.rows) <= LEAF or x.radius == 0
+            assert len(x.rows) <= LEAF
         if split:
             assert all(len({*(x.rows // 300)}) == 1 for x in found)
+
+
+@pytest.mark.parametrize("kind", ["scattered", "one common vector", "all equal", "few values", "large numbers", "fewer rows than asked for"])
+def test_search_breaks_ties_by_id(kind):
+    rng = np.random.default_rng(4)
+    points = rng.integers(-9, 10, (12 if kind.startswith("fewer") else 1500, 6))
+    if kind == "one common vector":
+        points[rng.random(len(points)) < 0.3] = 0
+    elif kind == "all equal":
+        points[:] = points[0]
+    elif kind == "few values":
+        points = rng.integers(0, 2, points.shape)
+    elif kind == "large numbers":
+        points = points * 200_000_003
+    ids = rng.permutation(len(points)) // 2  # every id comes twice
+    asked = ids % 7 == 0
+    who, best = search(ids[asked], points[asked], ids, points, 15)
+    for x, v, names, scores in zip(ids[asked], points[asked], who, best):
+        expected = sorted((-int(s), int(i)) for i, s in zip(ids, points @ v) if i != x)[:15]
+        assert [(-int(s), int(i)) for i, s in zip(names, scores) if s != NOTHING] == expected
