stream_ingest_post_lines: read arriving files and the written table once

Symptom: for 101,000 lines the stream and the reading of its result took in 613,664 rows and shuffled 47 MB.
Evidence: in the plans, each micro-batch scanned its files twice, to count the lines of a block and to number them; reading the table scanned all its rows once more only to find one attempt of each batch, then joined them.
Fix: lines are parsed and persisted before they are numbered, so counting reads the persisted table. The attempts to read are chosen from the names of their folders, without a scan or a join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 494 -> 451 s, shuffle 0.47 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 4.89 -> 1.84 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 1406 -> 1420 s, shuffle 2.81 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 29.32 -> 11.00 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 210 -> 210 MB; with hot keys, at 1 GB of input CPU 476 -> 488 s, shuffle 0.47 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 4.89 -> 1.84 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -48,12 +48,13 @@ def raw_lines(spark: SparkSession, root: str, glob: str = "*.jsonl", stream: boo
 
 
 def number_lines(raw: DataFrame, root_uri: str) -> DataFrame:
-    """(file, line_no, value) from raw lines; ``file`` is relative to ``root_uri``.
+    """file and line_no of raw lines beside their other columns; ``file`` is relative to ``root_uri``.
 
     ``raw`` must come straight from a scan (path, block, value), so that each
-    task's rows are in file order.  The lines are read twice: once to count
-    each block, once to number its lines.  Only the counts move, one short row
-    per block, so the lines themselves are never shuffled.
+    task's rows are in file order; columns may have been added or replaced.
+    The lines are read twice: once to count each block, once to number its
+    lines.  Persist them before to read the files once.  Only the counts move,
+    one short row per block, so the lines themselves are never shuffled.
     """
     with_rid = raw.withColumn("_rid", F.monotonically_increasing_id())
     blocks = with_rid.groupBy("path", "block").agg(
@@ -66,7 +67,7 @@ def number_lines(raw: DataFrame, root_uri: str) -> DataFrame:
     return with_rid.join(offsets, ["path", "block"]).select(
         rel.alias("file"),
         (F.col("_offset") + F.col("_rid") - F.col("_first") + 1).alias("line_no"),
-        F.col("value"),
+        *[c for c in raw.columns if c not in ("path", "block")],
     )
 
 

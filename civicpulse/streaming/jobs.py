@@ -43,10 +43,11 @@ def read_batches(spark: SparkSession, table: str) -> DataFrame:
     Only committed attempts have visible files, so a failed attempt adds
     nothing; of several committed attempts the smallest name is used.
     """
-    rows = spark.read.option("basePath", table).parquet(f"{table.rstrip('/')}/batch=*/attempt=*")
-    rows = rows.withColumn("_batch", F.col("batch")).withColumn("_attempt", F.col("attempt").cast("string"))
-    chosen = rows.groupBy("_batch").agg(F.min("_attempt").alias("_attempt"))
-    return rows.join(chosen, ["_batch", "_attempt"]).drop("_batch", "_attempt", "batch", "attempt")
+    rows = spark.read.parquet(f"{table.rstrip('/')}/batch=*/attempt=*")
+    chosen: dict[str, str] = {}
+    for batch, attempt in sorted({tuple(file.split("/")[-3:-1]) for file in rows.inputFiles()}):
+        chosen.setdefault(batch, attempt)
+    return spark.read.schema(rows.schema).parquet(*[f"{table.rstrip('/')}/{batch}/{attempt}" for batch, attempt in chosen.items()])
 
 
 def posts_stream(spark: SparkSession, source: str, fmt: str = "parquet", fields=None,
@@ -174,10 +175,10 @@ def start_line_ingest(spark: SparkSession, source: str, accepted: str, quarantin
     root = qualified(spark, source)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # Kept as typed posts: each line is parsed once for both tables and for the filters between them.
-        lines = I.typed(number_lines(batch, root)).persist()
+        # Kept as typed posts: each line is read and parsed once, for its number and for both tables.
+        lines = I.typed(batch).persist()
         try:
-            good, bad = I.split(lines)
+            good, bad = I.split(number_lines(lines, root))
             good.write.parquet(batch_folder(accepted, batch_id))
             bad.write.parquet(batch_folder(quarantine, batch_id))
         finally:

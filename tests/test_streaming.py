@@ -72,6 +72,38 @@ def test_line_ingest_stream_matches_batch(spark, scratch):
         map(tuple, bad.collect()))
 
 
+def test_streamed_files_are_read_once(spark, scratch, monkeypatch):
+    # Made-up crawl lines, some of them broken or blank, in files of several blocks.
+    kinds = ['{"id": %d, "date": "2021-01-02", "tweet": "Hallo."}', "", "{bad %d", '{"id": %d}', '{"id": %d, "date": "2021-01-04"}\r']
+    texts = {f"{name}.jsonl": [k % i if "%d" in k else k for i in range(90) for k in kinds] for name in "abc"}
+    src, out = os.path.join(scratch, "crawl"), os.path.join(scratch, "out")
+    os.makedirs(src)
+    for name, rows in texts.items():
+        with open(os.path.join(src, name), "w", newline="") as fh:
+            fh.write("\n".join(rows) + "\n")
+    held, number = [], SJ.number_lines
+
+    def watched(raw, root):
+        held.append(raw.storageLevel.useMemory)
+        return number(raw, root)
+
+    monkeypatch.setattr(SJ, "number_lines", watched)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+        SJ.start_line_ingest(spark, src, f"{out}/posts", f"{out}/quarantine", f"{out}/cp").awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert held == [True]
+    posts, rejected = (SJ.read_batches(spark, f"{out}/{t}") for t in ("posts", "quarantine"))
+    assert sorted((r["file"], r["line_no"], r["id"]) for r in posts.collect()) == [
+        (name, 5 * i + n, i) for name in sorted(texts) for i in range(90) for n in (1, 5)]
+    assert sorted((r["file"], r["line_no"], r["value"], r["reason"]) for r in rejected.collect()) == [
+        (name, 5 * i + n, texts[name][5 * i + n - 1], reason) for name in sorted(texts) for i in range(90) for n, reason in ((3, "malformed"), (4, "bad_date"))]
+    plan = posts._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+
+
 def test_replayed_batch_is_read_once(spark, scratch):
     table = os.path.join(scratch, "t")
     rows = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
